@@ -2,8 +2,8 @@
 DataFrame with the job's published columns.
 
 Jobs that produce a stage table (clean episodes, deaths, questionnaires, registry tables, the working
-table and linked tables) write it under a fresh folder in the session's ``spark.checkpoint.dir`` and return
-the table read back from storage.
+table and linked tables) write it (to ``out_dir`` when given, else under a fresh folder of the session's
+``spark.checkpoint.dir``) and return the table read back from storage.
 """
 
 from __future__ import annotations
@@ -30,54 +30,74 @@ from arthrolink.sources.tables import Sources, export_csv, new_run_dir, write_st
 # ------------------------------------------------------------------------------------------------ shared
 
 class Study:
-    """All cleaned stages of one data folder, built lazily and shared by the jobs of one call."""
+    """All cleaned stages of one data folder, built lazily and shared by the jobs of one call.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    Stages that several parts of a job reuse (registry tables, deaths, questionnaires, the episode
+    cohort, chains and working table, linked tables, outcomes) are written once under a fresh folder of
+    the session's ``spark.checkpoint.dir`` and read back, which computes them once and cuts the lineage;
+    with ``store=False`` everything stays lazy.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, store: bool = True):
         self.spark = spark
         self.src = Sources(spark, data_dir)
+        self.store = store
         self._m = None
+        self._kept: dict[str, DataFrame] = {}
+
+    def stage(self, name: str, df: DataFrame) -> DataFrame:
+        """Store ``df`` as a stage table of this run (or keep it lazy without storage)."""
+        return write_stage(df, new_run_dir(self.spark, name)) if self.store else df
+
+    def _keep(self, name: str, build) -> DataFrame:
+        if name not in self._kept:
+            self._kept[name] = self.stage(name, build())
+        return self._kept[name]
 
     @property
     def episodes(self) -> ep.EpisodeModel:
         if self._m is None:
-            self._m = ep.EpisodeModel(self.src.apc_episodes, self.src.code_groups)
+            self._m = ep.EpisodeModel(self.src.apc_episodes, self.src.code_groups, stage=self.stage)
         return self._m
 
     def primaries(self) -> DataFrame:
-        return rg.clean_primaries(self.src.joint_primaries)
+        return self._keep("primaries", lambda: rg.clean_primaries(self.src.joint_primaries))
 
     def revisions(self) -> DataFrame:
-        return rg.reason(rg.clean_revisions(self.src.joint_revisions))
+        return self._keep("revisions", lambda: rg.reason(rg.clean_revisions(self.src.joint_revisions)))
 
     def sequenced(self) -> DataFrame:
-        return rg.revision_sequence(self.revisions(), self.primaries())
+        return self._keep("revision_sequence", lambda: rg.revision_sequence(self.revisions(), self.primaries()))
 
     def first_revisions(self) -> DataFrame:
         return rg.first_revision_cohort(self.sequenced())
 
     def deaths(self) -> DataFrame:
-        return clean_deaths(self.src.death_records)
+        return self._keep("deaths", lambda: clean_deaths(self.src.death_records))
 
     def proms(self) -> DataFrame:
-        return clean_proms(self.src.prom_records)
+        return self._keep("proms", lambda: clean_proms(self.src.prom_records))
 
     def working(self) -> DataFrame:
         return self.episodes.working_table()
 
     def linked_first_revision(self) -> DataFrame:
-        return lk.link(self.first_revisions(), ["revision_procedure_id"], self.deaths(), self.working(), self.proms())
+        return self._keep("linked_first_revision", lambda: lk.link(
+            self.first_revisions(), ["revision_procedure_id"], self.deaths(), self.working(), self.proms()
+        ))
 
     def linked_first_primary(self) -> DataFrame:
-        cohort = lk.first_primary_cohort(self.primaries())
-        return lk.link(cohort, ["primary_procedure_id"], self.deaths(), self.working(), self.proms())
+        return self._keep("linked_first_primary", lambda: lk.link(
+            lk.first_primary_cohort(self.primaries()), ["primary_procedure_id"], self.deaths(), self.working(), self.proms()
+        ))
 
     def outcome(self) -> DataFrame:
-        return oc.rerevision_outcome(self.first_revisions(), self.sequenced(), self.primaries(), self.deaths()).join(
-            self.revisions().select("revision_procedure_id", "reason_group"), ["revision_procedure_id"], "left"
-        )
+        return self._keep("rerevision_outcome", lambda: oc.rerevision_outcome(
+            self.first_revisions(), self.sequenced(), self.primaries(), self.deaths()
+        ).join(self.revisions().select("revision_procedure_id", "reason_group"), ["revision_procedure_id"], "left"))
 
     def partial_knees(self) -> DataFrame:
-        return oc.partial_knee_cohort(self.primaries(), self.sequenced(), self.deaths())
+        return self._keep("partial_knees", lambda: oc.partial_knee_cohort(self.primaries(), self.sequenced(), self.deaths()))
 
 
 LINK_COLS = ["nn_nid", "dod", "epikey", "day_diff", "cci", "los", "proms_serial_no", "change"]
@@ -208,8 +228,8 @@ def spells_simple_rule(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def episode_working_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write and return the analysis episode table."""
-    out_dir = out_dir or new_run_dir(spark, "working_table")
-    return write_stage(Study(spark, data_dir).working(), out_dir)
+    table = Study(spark, data_dir).working()
+    return write_stage(table, out_dir) if out_dir else table
 
 
 def episode_cohort_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -355,14 +375,14 @@ PRIMARY_COLS = [
 
 def registry_primaries_clean(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write and return the cleaned primaries table."""
-    out_dir = out_dir or new_run_dir(spark, "primaries")
-    return write_stage(Study(spark, data_dir).primaries(), out_dir).select(*PRIMARY_COLS)
+    table = Study(spark, data_dir).primaries()
+    return (write_stage(table, out_dir) if out_dir else table).select(*PRIMARY_COLS)
 
 
 def revision_sequence(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write and return revisions with numbering, collapse flag, link flag and capped revision number."""
-    out_dir = out_dir or new_run_dir(spark, "revisions")
-    written = write_stage(Study(spark, data_dir).sequenced(), out_dir)
+    table = Study(spark, data_dir).sequenced()
+    written = write_stage(table, out_dir) if out_dir else table
     return written.select("revision_procedure_id", "nn_nid", "joint", "side", "op_date", "collapsed", "seq", "linked", "revno")
 
 
@@ -436,15 +456,15 @@ def partial_knee_year_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def link_first_revision(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write and return the linked first-revision table."""
-    out_dir = out_dir or new_run_dir(spark, "linked_first_revision")
-    written = write_stage(Study(spark, data_dir).linked_first_revision(), out_dir)
+    table = Study(spark, data_dir).linked_first_revision()
+    written = write_stage(table, out_dir) if out_dir else table
     return written.select("revision_procedure_id", "joint", *LINK_COLS)
 
 
 def link_first_primary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write and return the linked first-primary table."""
-    out_dir = out_dir or new_run_dir(spark, "linked_first_primary")
-    written = write_stage(Study(spark, data_dir).linked_first_primary(), out_dir)
+    table = Study(spark, data_dir).linked_first_primary()
+    written = write_stage(table, out_dir) if out_dir else table
     return written.select("primary_procedure_id", "joint", *LINK_COLS)
 
 

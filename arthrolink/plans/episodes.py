@@ -9,7 +9,7 @@ partial ``min`` aggregate, so a group of many resubmitted copies collapses befor
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -369,30 +369,46 @@ def spells_simple(clean: DataFrame, gap_days: int = 2, transfer_method: int = 81
 # ----------------------------------------------------------------------------------------- working table
 
 class EpisodeModel:
-    """The episode stages of one extract, built lazily from the raw episodes and the code groups."""
+    """The episode stages of one extract, built lazily from the raw episodes and the code groups.
 
-    def __init__(self, raw: DataFrame, code_groups: DataFrame):
+    ``stage(name, df)`` decides what happens to a stage that several later stages reuse (replacement
+    type, cohort, look-back, look-forward, chains, working table).  The default keeps it lazy; a job
+    runner passes a writer that stores it once on shared storage and returns the stored table, so each
+    reused stage is computed once per run instead of once per branch of the plan.
+    """
+
+    def __init__(self, raw: DataFrame, code_groups: DataFrame,
+                 stage: Callable[[str, DataFrame], DataFrame] | None = None):
         self.raw = raw
         self.code_groups = code_groups
         self.clean = clean_episodes(raw)
         self.scored = with_row_quality(self.clean)
         self.prefixes = prefix_table(code_groups)
+        self._stage = stage or (lambda name, df: df)
+        self._kept: dict[str, DataFrame] = {}
+
+    def _keep(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        if name not in self._kept:
+            self._kept[name] = self._stage(name, build())
+        return self._kept[name]
 
     def best(self, extra: Sequence[str] = ()) -> DataFrame:
         return best_copy(self.scored, extra)
 
     def jr(self) -> DataFrame:
-        return replacement_type(self.clean, self.prefixes)
+        return self._keep("replacement_type", lambda: replacement_type(self.clean, self.prefixes))
 
     def cohort(self) -> DataFrame:
-        return replacement_cohort(self.clean, self.jr())
+        return self._keep("replacement_cohort", lambda: replacement_cohort(self.clean, self.jr()))
 
     def lookback(self, cohort: DataFrame | None = None) -> DataFrame:
-        cohort = cohort if cohort is not None else self.cohort()
+        if cohort is None:
+            return self._keep("lookback", lambda: self.lookback(self.cohort()))
         return window_groups(self.clean, cohort, self.prefixes, ["comorbidity", "frailty"], LOOKBACK_DAYS, 0)
 
     def lookforward(self, cohort: DataFrame | None = None) -> DataFrame:
-        cohort = cohort if cohort is not None else self.cohort()
+        if cohort is None:
+            return self._keep("lookforward", lambda: self.lookforward(self.cohort()))
         return window_groups(self.clean, cohort, self.prefixes, ["complication"], 0, LOOKFORWARD_DAYS)
 
     def custom_window(self, groups: DataFrame, before: int, after: int, cohort: DataFrame | None = None) -> DataFrame:
@@ -402,8 +418,9 @@ class EpisodeModel:
         return window_groups(self.clean, cohort, families, ["custom"], before, after)
 
     def index(self, cohort: DataFrame | None = None) -> DataFrame:
+        lookback = self.lookback(cohort)
         cohort = cohort if cohort is not None else self.cohort()
-        return weighted_index(cohort, self.lookback(cohort), self.code_groups)
+        return weighted_index(cohort, lookback, self.code_groups)
 
     def spells(self) -> DataFrame:
         return spells(self.clean)
@@ -412,10 +429,10 @@ class EpisodeModel:
         return spell_summary(self.spells())
 
     def cips(self) -> DataFrame:
-        return cips_summary(chained_spells(self.spell_summary()))
+        return self._keep("cips", lambda: cips_summary(chained_spells(self.spell_summary())))
 
     def working_table(self) -> DataFrame:
-        return working_table(self)
+        return self._keep("working_table", lambda: working_table(self))
 
 
 def working_table(m: EpisodeModel) -> DataFrame:
@@ -427,8 +444,8 @@ def working_table(m: EpisodeModel) -> DataFrame:
     best = m.best().select("epikey", "fyear").distinct()
     base = cohort.join(best, ["epikey", "fyear"], "left_semi")
     base = first_per_group(base, ["epikey", "fyear"], ["study_id", "epistart"], cols=["study_id"])
-    n_back = m.lookback(cohort).groupBy("epikey", "fyear").agg(F.count(F.lit(1)).cast("int").alias("n_lookback"))
-    n_fwd = m.lookforward(cohort).groupBy("epikey", "fyear").agg(F.count(F.lit(1)).cast("int").alias("n_complications"))
+    n_back = m.lookback().groupBy("epikey", "fyear").agg(F.count(F.lit(1)).cast("int").alias("n_lookback"))
+    n_fwd = m.lookforward().groupBy("epikey", "fyear").agg(F.count(F.lit(1)).cast("int").alias("n_complications"))
     chains = first_per_group(
         m.cips().select(F.col("first_epikey").alias("epikey"), F.col("first_fyear").alias("fyear"),
                         F.col("admidate").alias("cips_admidate"), F.col("disdate").alias("cips_disdate")),
@@ -436,7 +453,7 @@ def working_table(m: EpisodeModel) -> DataFrame:
     )
     out = (
         base.join(m.jr().select("epikey", "fyear", "jr"), ["epikey", "fyear"], "left")
-        .join(m.index(cohort).select("epikey", "fyear", "cci"), ["epikey", "fyear"], "left")
+        .join(m.index().select("epikey", "fyear", "cci"), ["epikey", "fyear"], "left")
         .join(n_back, ["epikey", "fyear"], "left")
         .join(n_fwd, ["epikey", "fyear"], "left")
         .join(chains, ["epikey", "fyear"], "left")

@@ -157,14 +157,13 @@ def baseline_table(linked: DataFrame) -> DataFrame:
         F.struct(F.lit(c).alias("variable"), F.col(c).alias("level")) for c in ("gender", "asa_grade", "cci_band")
     ]))).filter(F.col("level").isNotNull())
     counts = cat_rows.groupBy("grp", "variable", "level").agg(F.count(F.lit(1)).alias("n"))
-    counts = counts.withColumn("__pct", 100.0 * F.col("n") / F.sum("n").over(Window.partitionBy("grp", "variable")))
-    categorical = counts.select(
-        "grp", "variable", "level",
-        F.inline(F.array(
-            F.struct(F.lit("n").alias("stat"), F.col("n").cast("double").alias("value")),
-            F.struct(F.lit("pct").alias("stat"), F.col("__pct").alias("value")),
-        )),
+    totals = counts.groupBy("grp", "variable").agg(F.sum("n").alias("__total"))
+    counts = counts.join(totals, ["grp", "variable"])
+    n_cells = counts.select("grp", "variable", "level", F.lit("n").alias("stat"), F.col("n").cast("double").alias("value"))
+    pct_cells = counts.select(
+        "grp", "variable", "level", F.lit("pct").alias("stat"), (100.0 * F.col("n") / F.col("__total")).alias("value")
     )
+    categorical = n_cells.unionByName(pct_cells)
     return continuous.unionByName(categorical)
 
 

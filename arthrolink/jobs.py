@@ -24,7 +24,7 @@ from arthrolink.plans import registry as rg
 from arthrolink.plans.deaths import clean_deaths
 from arthrolink.plans.proms import clean_proms
 from arthrolink.sources.loads import load_years, year_counts
-from arthrolink.sources.tables import Sources, export_csv, new_run_dir, write_stage
+from arthrolink.sources.tables import Sources, configured_work_root, export_csv, new_run_dir, type_conflicts, types_by_part, write_stage
 
 
 # ------------------------------------------------------------------------------------------------ shared
@@ -35,13 +35,13 @@ class Study:
     Stages that several parts of a job reuse (registry tables, deaths, questionnaires, the episode
     cohort, chains and working table, linked tables, outcomes) are written once under a fresh folder of
     the session's ``spark.checkpoint.dir`` and read back, which computes them once and cuts the lineage;
-    with ``store=False`` everything stays lazy.
+    with ``store=False``, or when the session names no such folder, everything stays lazy.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, store: bool = True):
         self.spark = spark
         self.src = Sources(spark, data_dir)
-        self.store = store
+        self.store = store and configured_work_root(spark) is not None
         self._m = None
         self._kept: dict[str, DataFrame] = {}
 
@@ -105,12 +105,39 @@ LINK_COLS = ["nn_nid", "dod", "epikey", "day_diff", "cci", "los", "proms_serial_
 
 # ------------------------------------------------------------------------------------------------ episodes
 
+# Each distinct ethnicity code and its five-group label.
+ETHNIC_GROUP_SQL = r"""
+SELECT ethnos,
+    CASE WHEN trim(ethnos) IN ('A', 'B', 'C') THEN 'White'
+         WHEN trim(ethnos) IN ('D', 'E', 'F', 'G') THEN 'Mixed'
+         WHEN trim(ethnos) IN ('H', 'J', 'K', 'L') THEN 'Asian/Asian British'
+         WHEN trim(ethnos) IN ('M', 'N', 'P') THEN 'Black/Black British'
+         WHEN trim(ethnos) IN ('R', 'S') THEN 'Chinese/Other'
+         ELSE 'Not specified' END AS ethnic5
+FROM (SELECT DISTINCT ethnos FROM apc_episodes)
+"""
+
+
 def ethnic_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct ethnicity code with its five-group label."""
     codes = Sources(spark, data_dir).apc_episodes.select("ethnos").distinct()
     return codes.select("ethnos", _ethnic_group(F.col("ethnos")).alias("ethnic5"))
 
 
+# Each distinct deprivation decile text and its band.
+DEPRIVATION_BAND_SQL = r"""
+SELECT imd04_decile,
+    CASE WHEN imd04_decile IS NULL OR norm = 'Null' THEN 'Not specified'
+         WHEN norm IN ('Most deprived 10%', 'More deprived 40-50%') THEN 'Most deprived'
+         WHEN norm IN ('More deprived 20-30%', 'More deprived 30-40%') THEN 'More deprived'
+         WHEN norm IN ('More deprived 10-20%', 'Less deprived 40-50%') THEN 'Middle'
+         WHEN norm IN ('Less deprived 30-40%', 'Less deprived 20-30%') THEN 'Less deprived'
+         WHEN norm IN ('Less deprived 10-20%', 'Least deprived 10%') THEN 'Least deprived' END AS imd_band
+FROM (SELECT imd04_decile, upper(substr(trim(imd04_decile), 1, 1)) || lower(substr(trim(imd04_decile), 2)) AS norm
+      FROM (SELECT DISTINCT imd04_decile FROM apc_episodes))
+"""
+
+
 def deprivation_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct deprivation decile text with its band."""
     codes = Sources(spark, data_dir).apc_episodes.select("imd04_decile").distinct()
@@ -141,6 +168,15 @@ def episode_code_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     return ep.episode_tags(m.clean, m.prefixes)
 
 
+# Minimal trimmed prefixes per code group.
+CODE_LIST_NORMALISE_SQL = r"""
+WITH p AS (SELECT DISTINCT family, group_name, trim(code_prefix) AS code_prefix FROM code_groups WHERE trim(code_prefix) <> '')
+SELECT a.family, a.group_name, a.code_prefix FROM p a
+WHERE NOT EXISTS (SELECT 1 FROM p b WHERE b.family = a.family AND b.group_name = a.group_name
+                  AND b.code_prefix <> a.code_prefix AND starts_with(a.code_prefix, b.code_prefix))
+"""
+
+
 def code_list_normalise(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minimal trimmed prefixes per code group."""
     return normalise_prefixes(Sources(spark, data_dir).code_groups)
@@ -151,6 +187,12 @@ def joint_replacement_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return Study(spark, data_dir).episodes.jr()
 
 
+# Operated side from the last laterality code.
+EPISODE_LATERALITY_SQL = r"""
+SELECT DISTINCT epikey, fyear, side FROM (SELECT epikey, fyear, COALESCE(CASE trim(opertn_24) WHEN 'Z941' THEN 'bilateral' WHEN 'Z942' THEN 'right' WHEN 'Z943' THEN 'left' WHEN 'Z944' THEN 'unilateral' WHEN 'Z948' THEN 'other' WHEN 'Z949' THEN 'unspecified' WHEN 'Z94' THEN 'unspecified' END, CASE trim(opertn_23) WHEN 'Z941' THEN 'bilateral' WHEN 'Z942' THEN 'right' WHEN 'Z943' THEN 'left' WHEN 'Z944' THEN 'unilateral' WHEN 'Z948' THEN 'other' WHEN 'Z949' THEN 'unspecified' WHEN 'Z94' THEN 'unspecified' END, CASE trim(opertn_22) WHEN 'Z941' THEN 'bilateral' WHEN 'Z942' THEN 'right' WHEN 'Z943' THEN 'left' WHEN 'Z944' THEN 'unilateral' WHEN 'Z948' THEN 'other' WHEN 'Z949' THEN 'unspecified' WHEN 'Z94' THEN 'unspecified' END, CASE trim(opertn_21) WHEN 'Z941' THEN 'bilateral' WHEN 'Z942' THEN 'right' WHEN 'Z943' THEN 'left' WHEN 'Z944' THEN 'unilateral' WHEN 'Z948' THEN 'other' WHEN 'Z949' THEN 'unspecified' WHEN 'Z94' THEN 'unspecified' END, CASE trim(opertn_20) WHEN 'Z941' THEN 'bilateral' WHEN 'Z942' THEN 'right' WHEN 'Z943' THEN 'left' WHEN 'Z944' THEN 'unilateral' WHEN 'Z948' THEN 'other' WHEN 'Z949' THEN 'unspecified' WHEN 'Z94' THEN 'unspecified' END, CASE trim(opertn_19) WHEN 'Z941' THEN 'bilateral' WHEN 'Z942' THEN 'right' WHEN 'Z943' THEN 'left' WHEN 'Z944' THEN 'unilateral' WHEN 'Z948' THEN 'other' WHEN 'Z949' THEN 'unspecified' WHEN 'Z94' THEN 'unspecified' END, CASE trim(opertn_18) WHEN 'Z941' THEN 'bilateral' WHEN 'Z942' THEN 'right' WHEN 'Z943' THEN 'left' WHEN 'Z944' THEN 'unilateral' WHEN 'Z948' THEN 'other' WHEN 'Z949' THEN 'unspecified' WHEN 'Z94' THEN 'unspecified' END, CASE trim(opertn_17) WHEN 'Z941' THEN 'bilateral' WHEN 'Z942' THEN 'right' WHEN 'Z943' THEN 'left' WHEN 'Z944' THEN 'unilateral' WHEN 'Z948' THEN 'other' WHEN 'Z949' THEN 'unspecified' WHEN 'Z94' THEN 'unspecified' END, CASE trim(opertn_16) WHEN 'Z941' THEN 'bilateral' WHEN 'Z942' THEN 'right' WHEN 'Z943' THEN 'left' WHEN 'Z944' THEN 'unilateral' WHEN 'Z948' THEN 'other' WHEN 'Z949' THEN 'unspecified' WHEN 'Z94' THEN 'unspecified' END, CASE trim(opertn_15) WHEN 'Z941' THEN 'bilateral' WHEN 'Z942' THEN 'right' WHEN 'Z943' THEN 'left' WHEN 'Z944' THEN 'unilateral' WHEN 'Z948' THEN 'other' WHEN 'Z949' THEN 'unspecified' WHEN 'Z94' THEN 'unspecified' END, CASE trim(opertn_14) WHEN 'Z941' THEN 'bilateral' WHEN 'Z942' THEN 'right' WHEN 'Z943' THEN 'left' WHEN 'Z944' THEN 'unilateral' WHEN 'Z948' THEN 'other' WHEN 'Z949' THEN 'unspecified' WHEN 'Z94' THEN 'unspecified' END, CASE trim(opertn_13) WHEN 'Z941' THEN 'bilateral' WHEN 'Z942' THEN 'right' WHEN 'Z943' THEN 'left' WHEN 'Z944' THEN 'unilateral' WHEN 'Z948' THEN 'other' WHEN 'Z949' THEN 'unspecified' WHEN 'Z94' THEN 'unspecified' END, CASE trim(opertn_12) WHEN 'Z941' THEN 'bilateral' WHEN 'Z942' THEN 'right' WHEN 'Z943' THEN 'left' WHEN 'Z944' THEN 'unilateral' WHEN 'Z948' THEN 'other' WHEN 'Z949' THEN 'unspecified' WHEN 'Z94' THEN 'unspecified' END, CASE trim(opertn_11) WHEN 'Z941' THEN 'bilateral' WHEN 'Z942' THEN 'right' WHEN 'Z943' THEN 'left' WHEN 'Z944' THEN 'unilateral' WHEN 'Z948' THEN 'other' WHEN 'Z949' THEN 'unspecified' WHEN 'Z94' THEN 'unspecified' END, CASE trim(opertn_10) WHEN 'Z941' THEN 'bilateral' WHEN 'Z942' THEN 'right' WHEN 'Z943' THEN 'left' WHEN 'Z944' THEN 'unilateral' WHEN 'Z948' THEN 'other' WHEN 'Z949' THEN 'unspecified' WHEN 'Z94' THEN 'unspecified' END, CASE trim(opertn_09) WHEN 'Z941' THEN 'bilateral' WHEN 'Z942' THEN 'right' WHEN 'Z943' THEN 'left' WHEN 'Z944' THEN 'unilateral' WHEN 'Z948' THEN 'other' WHEN 'Z949' THEN 'unspecified' WHEN 'Z94' THEN 'unspecified' END, CASE trim(opertn_08) WHEN 'Z941' THEN 'bilateral' WHEN 'Z942' THEN 'right' WHEN 'Z943' THEN 'left' WHEN 'Z944' THEN 'unilateral' WHEN 'Z948' THEN 'other' WHEN 'Z949' THEN 'unspecified' WHEN 'Z94' THEN 'unspecified' END, CASE trim(opertn_07) WHEN 'Z941' THEN 'bilateral' WHEN 'Z942' THEN 'right' WHEN 'Z943' THEN 'left' WHEN 'Z944' THEN 'unilateral' WHEN 'Z948' THEN 'other' WHEN 'Z949' THEN 'unspecified' WHEN 'Z94' THEN 'unspecified' END, CASE trim(opertn_06) WHEN 'Z941' THEN 'bilateral' WHEN 'Z942' THEN 'right' WHEN 'Z943' THEN 'left' WHEN 'Z944' THEN 'unilateral' WHEN 'Z948' THEN 'other' WHEN 'Z949' THEN 'unspecified' WHEN 'Z94' THEN 'unspecified' END, CASE trim(opertn_05) WHEN 'Z941' THEN 'bilateral' WHEN 'Z942' THEN 'right' WHEN 'Z943' THEN 'left' WHEN 'Z944' THEN 'unilateral' WHEN 'Z948' THEN 'other' WHEN 'Z949' THEN 'unspecified' WHEN 'Z94' THEN 'unspecified' END, CASE trim(opertn_04) WHEN 'Z941' THEN 'bilateral' WHEN 'Z942' THEN 'right' WHEN 'Z943' THEN 'left' WHEN 'Z944' THEN 'unilateral' WHEN 'Z948' THEN 'other' WHEN 'Z949' THEN 'unspecified' WHEN 'Z94' THEN 'unspecified' END, CASE trim(opertn_03) WHEN 'Z941' THEN 'bilateral' WHEN 'Z942' THEN 'right' WHEN 'Z943' THEN 'left' WHEN 'Z944' THEN 'unilateral' WHEN 'Z948' THEN 'other' WHEN 'Z949' THEN 'unspecified' WHEN 'Z94' THEN 'unspecified' END, CASE trim(opertn_02) WHEN 'Z941' THEN 'bilateral' WHEN 'Z942' THEN 'right' WHEN 'Z943' THEN 'left' WHEN 'Z944' THEN 'unilateral' WHEN 'Z948' THEN 'other' WHEN 'Z949' THEN 'unspecified' WHEN 'Z94' THEN 'unspecified' END, CASE trim(opertn_01) WHEN 'Z941' THEN 'bilateral' WHEN 'Z942' THEN 'right' WHEN 'Z943' THEN 'left' WHEN 'Z944' THEN 'unilateral' WHEN 'Z948' THEN 'other' WHEN 'Z949' THEN 'unspecified' WHEN 'Z94' THEN 'unspecified' END) AS side FROM apc_episodes) WHERE side IS NOT NULL
+"""
+
+
 def episode_laterality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Operated side per episode from laterality codes."""
     return ep.laterality(Sources(spark, data_dir).apc_episodes)
@@ -193,6 +235,18 @@ def custom_code_window(
     return m.custom_window(table, before, after)
 
 
+# One row per coded diagnosis or procedure position.
+EPISODE_UNPIVOT_CODES_SQL = r"""
+SELECT epikey, fyear, kind, pos, trim(code) AS code FROM (
+    SELECT epikey, fyear, 'diag' AS kind, CAST(generate_subscripts(codes, 1) AS INTEGER) AS pos, unnest(codes) AS code
+    FROM (SELECT epikey, fyear, [diag_01, diag_02, diag_03, diag_04, diag_05, diag_06, diag_07, diag_08, diag_09, diag_10, diag_11, diag_12, diag_13, diag_14, diag_15, diag_16, diag_17, diag_18, diag_19, diag_20] AS codes FROM apc_episodes)
+    UNION ALL
+    SELECT epikey, fyear, 'proc' AS kind, CAST(generate_subscripts(codes, 1) AS INTEGER) AS pos, unnest(codes) AS code
+    FROM (SELECT epikey, fyear, [opertn_01, opertn_02, opertn_03, opertn_04, opertn_05, opertn_06, opertn_07, opertn_08, opertn_09, opertn_10, opertn_11, opertn_12, opertn_13, opertn_14, opertn_15, opertn_16, opertn_17, opertn_18, opertn_19, opertn_20, opertn_21, opertn_22, opertn_23, opertn_24] AS codes FROM apc_episodes))
+WHERE code IS NOT NULL AND trim(code) <> ''
+"""
+
+
 def episode_unpivot_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per coded diagnosis or procedure position."""
     return ep.unpivot_codes(Sources(spark, data_dir).apc_episodes)
@@ -279,8 +333,30 @@ def episode_year_reload(spark: SparkSession, data_dir: str, out_dir: str | None
     return year_counts(spark, out_dir)
 
 
+def schema_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns whose type differs between the yearly episode extracts, found before they are appended.
+
+    Each financial year is one extract.  A text reader types each column from that file's values alone,
+    so e.g. admission codes that are all digits in one year but hold '2A' in another come out as int and
+    string.  Reports every such column with the years holding each type.
+    """
+    raw = Sources(spark, data_dir).table("apc_episodes")
+    typed = types_by_part(raw, "fyear")
+    return type_conflicts(typed, "fyear").withColumnRenamed("parts", "years").withColumnRenamed("n_parts", "n_years")
+
+
 # ------------------------------------------------------------------------------------------ other sources
 
+# Best death record per linkable patient.
+DEATH_RECORDS_CLEAN_SQL = r"""
+SELECT study_id, dod, match_rank FROM (
+    SELECT *, row_number() OVER (PARTITION BY study_id ORDER BY
+        CASE match_rank WHEN 1 THEN 1 WHEN 8 THEN 2 WHEN 0 THEN 3 ELSE 4 END, dod NULLS LAST, death_id) AS rn
+    FROM (SELECT DISTINCT * FROM death_records WHERE length(study_id) < 12))
+WHERE rn = 1
+"""
+
+
 def death_records_clean(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write and return one death record per linkable patient (study_id unique, checked after writing)."""
     out_dir = out_dir or new_run_dir(spark, "deaths")
@@ -291,6 +367,12 @@ def death_records_clean(spark: SparkSession, data_dir: str, out_dir: str | None
     return written.select("study_id", "dod", "match_rank")
 
 
+# Distinct death rows.
+DEATH_EXACT_DEDUP_SQL = r"""
+SELECT DISTINCT * FROM death_records
+"""
+
+
 def death_exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Death rows without exact repeats."""
     return Sources(spark, data_dir).death_records.distinct()
@@ -305,6 +387,15 @@ def prom_records_clean(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
 
 
+# Null counts per questionnaire column.
+MISSINGNESS_PROFILE_SQL = r"""
+WITH counted AS (SELECT count(COLUMNS(*)) FROM prom_records),
+     total AS (SELECT count(*) AS rows FROM prom_records)
+SELECT column_name, rows, rows - not_null AS nulls, not_null, 100.0 * (rows - not_null) / rows AS pct_null
+FROM (UNPIVOT counted ON COLUMNS(*) INTO NAME column_name VALUE not_null), total
+"""
+
+
 def missingness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null and non-null counts per questionnaire column."""
     return missingness(Sources(spark, data_dir).prom_records)
@@ -327,12 +418,35 @@ def prom_bridge_link(spark: SparkSession, data_dir: str) -> DataFrame:
     return lk.questionnaire_yield_variants(st.src.prom_records, st.src.prom_bridge, st.working())
 
 
+# Questionnaires whose bridge rows disagree.
+LINKAGE_JOIN_CONFLICTS_SQL = r"""
+WITH j AS (SELECT r.proms_serial_no, r.epikey AS r_epikey, b.epikey AS b_epikey, r.fyear AS r_fyear, b.fyear AS b_fyear
+           FROM prom_records r JOIN prom_bridge b ON r.proms_serial_no = b.proms_serial_no)
+SELECT 'epikey' AS rule, count(DISTINCT proms_serial_no) AS n FROM j WHERE r_epikey <> b_epikey
+UNION ALL SELECT 'fyear', count(DISTINCT proms_serial_no) FROM j WHERE r_fyear <> b_fyear
+UNION ALL SELECT 'multiple_bridge', count(*) FROM (SELECT proms_serial_no FROM j GROUP BY proms_serial_no
+                                                   HAVING count(DISTINCT (b_epikey, b_fyear)) > 1)
+"""
+
+
 def linkage_join_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Questionnaires whose bridge rows disagree, per rule."""
     s = Sources(spark, data_dir)
     return lk.bridge_conflicts(s.prom_records, s.prom_bridge)
 
 
+# Distinct patient ids over all sources.
+ALL_PATIENT_IDS_SQL = r"""
+SELECT patient_id, bool_or(p) AS in_proms FROM (
+    SELECT study_id AS patient_id, false AS p FROM apc_episodes
+    UNION ALL SELECT study_id, false FROM death_records
+    UNION ALL SELECT nn_nid, false FROM joint_primaries
+    UNION ALL SELECT nn_nid, false FROM joint_revisions
+    UNION ALL SELECT study_id, true FROM prom_bridge)
+WHERE patient_id IS NOT NULL AND patient_id NOT IN ('NULL', '') GROUP BY patient_id
+"""
+
+
 def all_patient_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct patient id over the sources, flagged when it appears in the questionnaire bridge."""
     s = Sources(spark, data_dir)
@@ -350,6 +464,46 @@ def all_patient_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return ids.groupBy("patient_id").agg(F.max("p").alias("in_proms"))
 
 
+# Key checks of the source tables.
+KEY_UNIQUENESS_REPORT_SQL = r"""
+SELECT 'apc_episodes' AS table_name, count(*) AS rows,
+    (SELECT count(*) FROM (SELECT DISTINCT epikey, fyear FROM apc_episodes)) AS distinct_keys,
+    (SELECT count(*) FROM (SELECT epikey, fyear FROM apc_episodes GROUP BY epikey, fyear HAVING count(*) > 1)) AS duplicated,
+    (SELECT count(*) FROM (SELECT epikey, fyear FROM apc_episodes GROUP BY epikey, fyear HAVING count(*) > 1)) = 0 AS is_key
+FROM apc_episodes
+UNION ALL
+SELECT 'death_records' AS table_name, count(*) AS rows,
+    (SELECT count(*) FROM (SELECT DISTINCT study_id FROM death_records)) AS distinct_keys,
+    (SELECT count(*) FROM (SELECT study_id FROM death_records GROUP BY study_id HAVING count(*) > 1)) AS duplicated,
+    (SELECT count(*) FROM (SELECT study_id FROM death_records GROUP BY study_id HAVING count(*) > 1)) = 0 AS is_key
+FROM death_records
+UNION ALL
+SELECT 'prom_records' AS table_name, count(*) AS rows,
+    (SELECT count(*) FROM (SELECT DISTINCT proms_serial_no FROM prom_records)) AS distinct_keys,
+    (SELECT count(*) FROM (SELECT proms_serial_no FROM prom_records GROUP BY proms_serial_no HAVING count(*) > 1)) AS duplicated,
+    (SELECT count(*) FROM (SELECT proms_serial_no FROM prom_records GROUP BY proms_serial_no HAVING count(*) > 1)) = 0 AS is_key
+FROM prom_records
+UNION ALL
+SELECT 'prom_bridge' AS table_name, count(*) AS rows,
+    (SELECT count(*) FROM (SELECT DISTINCT proms_serial_no FROM prom_bridge)) AS distinct_keys,
+    (SELECT count(*) FROM (SELECT proms_serial_no FROM prom_bridge GROUP BY proms_serial_no HAVING count(*) > 1)) AS duplicated,
+    (SELECT count(*) FROM (SELECT proms_serial_no FROM prom_bridge GROUP BY proms_serial_no HAVING count(*) > 1)) = 0 AS is_key
+FROM prom_bridge
+UNION ALL
+SELECT 'joint_primaries' AS table_name, count(*) AS rows,
+    (SELECT count(*) FROM (SELECT DISTINCT primary_procedure_id FROM joint_primaries)) AS distinct_keys,
+    (SELECT count(*) FROM (SELECT primary_procedure_id FROM joint_primaries GROUP BY primary_procedure_id HAVING count(*) > 1)) AS duplicated,
+    (SELECT count(*) FROM (SELECT primary_procedure_id FROM joint_primaries GROUP BY primary_procedure_id HAVING count(*) > 1)) = 0 AS is_key
+FROM joint_primaries
+UNION ALL
+SELECT 'joint_revisions' AS table_name, count(*) AS rows,
+    (SELECT count(*) FROM (SELECT DISTINCT revision_procedure_id FROM joint_revisions)) AS distinct_keys,
+    (SELECT count(*) FROM (SELECT revision_procedure_id FROM joint_revisions GROUP BY revision_procedure_id HAVING count(*) > 1)) AS duplicated,
+    (SELECT count(*) FROM (SELECT revision_procedure_id FROM joint_revisions GROUP BY revision_procedure_id HAVING count(*) > 1)) = 0 AS is_key
+FROM joint_revisions
+"""
+
+
 def key_uniqueness_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether chosen key columns identify rows in each source table."""
     s = Sources(spark, data_dir)
@@ -386,11 +540,50 @@ def revision_sequence(spark: SparkSession, data_dir: str, out_dir: str | None =
     return written.select("revision_procedure_id", "nn_nid", "joint", "side", "op_date", "collapsed", "seq", "linked", "revno")
 
 
+# One reason per revision by flag priority.
+REVISION_REASON_SQL = r"""
+SELECT revision_procedure_id, reason, CAST(CASE reason WHEN 'Infection' THEN 1 WHEN 'Malalignment' THEN 2 WHEN 'Loosening/Lysis' THEN 3
+        WHEN 'Component Wear' THEN 4 WHEN 'Instability' THEN 5 WHEN 'Fracture' THEN 6 WHEN 'Progressive Arthritis' THEN 7
+        WHEN 'Stiffness' THEN 8 WHEN 'Unexplained pain' THEN 9 WHEN 'Other' THEN 10 ELSE 11 END AS INTEGER) AS reason_rank,
+    CASE reason WHEN 'Component Wear' THEN 'Loosening/Lysis' WHEN 'Not specified' THEN 'Other' ELSE reason END AS reason_group
+FROM (SELECT revision_procedure_id, CASE
+        WHEN ind_rev_other = '1' THEN 'Other'
+        WHEN ind_rev_pain = '1' THEN 'Unexplained pain'
+        WHEN ind_rev_stiffness = '1' THEN 'Stiffness'
+        WHEN ind_rev_progressive_arthritis = '1' THEN 'Progressive Arthritis'
+        WHEN ind_rev_periprosthetic_fracture = '1' THEN 'Fracture'
+        WHEN ind_rev_instability = '1' OR ind_rev_dislocation = '1' THEN 'Instability'
+        WHEN ind_rev_wear = '1' OR ind_rev_implant_fracture = '1' THEN 'Component Wear'
+        WHEN ind_rev_lysis = '1' OR ind_rev_aseptic_loosening = '1' THEN 'Loosening/Lysis'
+        WHEN ind_rev_malalignment = '1' THEN 'Malalignment'
+        WHEN ind_rev_infection = '1' THEN 'Infection'
+        ELSE 'Not specified' END AS reason FROM joint_revisions)
+"""
+
+
 def revision_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     """One reason per revision by the fixed priority, with its table rank and reporting group."""
     return Study(spark, data_dir).revisions().select("revision_procedure_id", "reason", "reason_rank", "reason_group")
 
 
+# Revisions per joint and reason with percentages.
+REVISION_REASON_FREQUENCY_SQL = r"""
+SELECT joint, reason, count(*) AS n, 100.0 * count(*) / sum(count(*)) OVER (PARTITION BY joint) AS pct
+FROM (SELECT joint, CASE
+        WHEN ind_rev_other = '1' THEN 'Other'
+        WHEN ind_rev_pain = '1' THEN 'Unexplained pain'
+        WHEN ind_rev_stiffness = '1' THEN 'Stiffness'
+        WHEN ind_rev_progressive_arthritis = '1' THEN 'Progressive Arthritis'
+        WHEN ind_rev_periprosthetic_fracture = '1' THEN 'Fracture'
+        WHEN ind_rev_instability = '1' OR ind_rev_dislocation = '1' THEN 'Instability'
+        WHEN ind_rev_wear = '1' OR ind_rev_implant_fracture = '1' THEN 'Component Wear'
+        WHEN ind_rev_lysis = '1' OR ind_rev_aseptic_loosening = '1' THEN 'Loosening/Lysis'
+        WHEN ind_rev_malalignment = '1' THEN 'Malalignment'
+        WHEN ind_rev_infection = '1' THEN 'Infection'
+        ELSE 'Not specified' END AS reason FROM joint_revisions) GROUP BY joint, reason
+"""
+
+
 def revision_reason_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revisions per joint and reason with percentages, in reason order."""
     r = Study(spark, data_dir).revisions()
@@ -428,6 +621,15 @@ def same_team_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return oc.same_team(st.first_revisions(), st.primaries())
 
 
+# Insert thickness from the implant text.
+BEARING_THICKNESS_SQL = r"""
+SELECT revision_procedure_id,
+    TRY_CAST(COALESCE(NULLIF(regexp_extract(meniscal_details01, '(?i)\b(?:insert|bearing|surface)\b.*?(\d+)mm', 1), ''),
+                      NULLIF(regexp_extract(meniscal_details01, '(\d+)mm', 1), '')) AS INTEGER) AS thickness_mm
+FROM joint_revisions WHERE meniscal_details01 IS NOT NULL AND meniscal_details01 <> 'NULL'
+"""
+
+
 def bearing_thickness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert thickness in millimetres from the free-text implant details."""
     r = Sources(spark, data_dir).joint_revisions
@@ -442,6 +644,20 @@ def bearing_thickness(spark: SparkSession, data_dir: str) -> DataFrame:
 IMPLANT_TERMS = {"sleeve": "(?i)sleeve", "cone": "(?i)cone", "wedge": "(?i)wedge", "stem": r"(?i)\bstem\b"}
 
 
+# Rows per text column and implant term.
+IMPLANT_TERMS_SEARCH_SQL = r"""
+WITH cells AS (UNPIVOT (SELECT * EXCLUDE (revision_procedure_id) FROM joint_revisions)
+               ON COLUMNS(*) INTO NAME column_name VALUE v)
+SELECT column_name, 'sleeve' AS term, count(*) AS rows FROM cells WHERE regexp_matches(v, '(?i)sleeve') GROUP BY column_name
+UNION ALL
+SELECT column_name, 'cone' AS term, count(*) AS rows FROM cells WHERE regexp_matches(v, '(?i)cone') GROUP BY column_name
+UNION ALL
+SELECT column_name, 'wedge' AS term, count(*) AS rows FROM cells WHERE regexp_matches(v, '(?i)wedge') GROUP BY column_name
+UNION ALL
+SELECT column_name, 'stem' AS term, count(*) AS rows FROM cells WHERE regexp_matches(v, '(?i)\bstem\b') GROUP BY column_name
+"""
+
+
 def implant_terms_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which revision text columns mention sleeve, cone, wedge or stem, with row counts."""
     return term_search(Sources(spark, data_dir).joint_revisions, IMPLANT_TERMS)

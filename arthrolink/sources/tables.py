@@ -11,7 +11,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -63,12 +63,18 @@ class Sources:
         raise AttributeError(name)
 
 
+def configured_work_root(spark: SparkSession) -> str | None:
+    """The shared work folder named by the session (``spark.checkpoint.dir``), or None."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return root.rstrip("/") if root else None
+
+
 def work_root(spark: SparkSession) -> str:
     """Shared work folder named by the session (``spark.checkpoint.dir``); error if none is set."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = configured_work_root(spark)
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder for stage outputs")
-    return root.rstrip("/")
+    return root
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
@@ -109,7 +115,7 @@ def export_csv(df: DataFrame, path: str, date_format: str = "yyyy-MM-dd") -> tup
     return rows_written, rows_read
 
 
-def schema_conflicts(spark: SparkSession, files: Iterable[str], fmt: str = "csv", **options) -> DataFrame:
+def file_schema_conflicts(spark: SparkSession, files: Iterable[str], fmt: str = "csv", **options) -> DataFrame:
     """Columns whose inferred type differs between files that are to be appended.
 
     Each file's schema is inferred on its own (for delimited text this reads the file); the per-file
@@ -129,3 +135,68 @@ def schema_conflicts(spark: SparkSession, files: Iterable[str], fmt: str = "csv"
         F.array_sort(F.collect_set("file")).alias("files"),
     )
     return per_col.withColumn("n_types", F.size("types")).filter(F.col("n_types") > 1)
+
+
+# Text patterns a delimited-text reader uses to type a column: whole numbers and decimals.
+_INT_TEXT = r"^[+-]?[0-9]+$"
+_DEC_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+# Longest digit string that still fits a 32-bit integer without overflow risk.
+_INT_DIGITS = 9
+
+
+def _text_type(nn: Column, ints: Column, decs: Column, width: Column) -> Column:
+    """Type a text reader infers from counts over one column's non-null values."""
+    return (
+        F.when(nn == 0, F.lit("null"))
+        .when(ints == nn, F.when(width <= _INT_DIGITS, F.lit("int")).otherwise(F.lit("bigint")))
+        .when(decs == nn, F.lit("double"))
+        .otherwise(F.lit("string"))
+    )
+
+
+def types_by_part(df: DataFrame, part: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Per value of ``part`` (e.g. the file year), the type each column's values would be read as.
+
+    Typed columns keep their type ('null' when a part holds no value).  Text columns get the type a
+    delimited-text reader would infer from that part's values alone: int, bigint, double, string or null.
+    One grouped aggregation over the table (partial aggregation before the shuffle on ``part``), then an
+    unpivot to rows of (part, column_name, type).
+    """
+    columns = [c for c in (columns or df.columns) if c != part]
+    types = dict(df.dtypes)
+    aggs = []
+    for i, c in enumerate(columns):
+        col = F.col(c)
+        aggs.append(F.count(col).alias(f"n{i}"))
+        if types[c] == "string":
+            aggs += [
+                F.count_if(col.rlike(_INT_TEXT)).alias(f"i{i}"),
+                F.count_if(col.rlike(_DEC_TEXT)).alias(f"d{i}"),
+                F.max(F.length(F.regexp_replace(col, "^[+-]?0*", ""))).alias(f"w{i}"),
+            ]
+    wide = df.groupBy(part).agg(*aggs)
+    cells = []
+    for i, c in enumerate(columns):
+        if types[c] == "string":
+            t = _text_type(F.col(f"n{i}"), F.col(f"i{i}"), F.col(f"d{i}"), F.col(f"w{i}"))
+        else:
+            t = F.when(F.col(f"n{i}") == 0, F.lit("null")).otherwise(F.lit(types[c]))
+        cells.append(F.struct(F.lit(c).alias("column_name"), t.alias("type")))
+    return wide.select(part, F.inline(F.array(*cells)))
+
+
+def type_conflicts(typed: DataFrame, part: str) -> DataFrame:
+    """Columns read with more than one non-null type across parts.
+
+    One row per (column_name, type) of a conflicting column: the parts holding that type, how many, and
+    the number of types of the column.  Parts where a column holds no value do not count as a type.
+    """
+    seen = typed.filter(F.col("type") != "null")
+    per_type = seen.groupBy("column_name", "type").agg(
+        F.array_sort(F.collect_set(part)).alias("parts"),
+    )
+    n_types = per_type.groupBy("column_name").agg(F.count(F.lit(1)).alias("n_types"))
+    return (
+        per_type.join(n_types.filter(F.col("n_types") > 1), ["column_name"])
+        .select("column_name", "type", F.size("parts").alias("n_parts"), "parts", "n_types")
+    )

@@ -152,16 +152,81 @@ def episode_clean_load(spark: SparkSession, data_dir: str, out_dir: str | None =
     return written.select(*ep.CLEAN_COLUMNS)
 
 
+# Quality flags and score per episode row.
+EPISODE_ROW_QUALITY_SQL = r"""
+WITH scored AS (
+    SELECT *, rq1 + rq2 + rq3 + rq4 + rq5 + rq6 + rq7 + rq8 + rq9 + rq10 + rq11 + rq12 + rq13 + rq14 AS rq FROM (
+        SELECT epikey, fyear, study_id, procode3, epistart, epiend,
+            CAST(admimeth_c IS NULL AS INTEGER) AS rq1, CAST(admisorc_c IS NULL AS INTEGER) AS rq2,
+            CAST(disdest_c IS NULL AS INTEGER) AS rq3,
+            CASE WHEN startage IS NULL OR NOT (startage > 18 AND startage < 105) THEN 1 ELSE 0 END AS rq4,
+            CASE WHEN admidate IS NULL OR NOT (admidate > DATE '1998-01-01' AND admidate < DATE '2022-01-01') THEN 1 ELSE 0 END AS rq5, CASE WHEN disdate IS NULL OR NOT (disdate > DATE '1998-01-01' AND disdate < DATE '2022-01-01') THEN 1 ELSE 0 END AS rq6,
+            CASE WHEN epistart IS NULL OR NOT (epistart > DATE '1998-01-01' AND epistart < DATE '2022-01-01') THEN 1 ELSE 0 END AS rq7, CASE WHEN epiend IS NULL OR NOT (epiend > DATE '1998-01-01' AND epiend < DATE '2022-01-01') THEN 1 ELSE 0 END AS rq8,
+            CAST(NOT (mainspef = '110' OR tretspef = '110') AS INTEGER) AS rq9,
+            CAST(opertn_01 IN ('', '-') AS INTEGER) AS rq10,
+            CAST(diag_01 = '' AS INTEGER) AS rq11, CAST(diag_02 = '' AS INTEGER) AS rq12, CAST(diag_03 = '' AS INTEGER) AS rq13,
+            CASE WHEN opdate_01 IS NULL OR NOT (opdate_01 > DATE '1998-01-01' AND opdate_01 < DATE '2022-01-01') THEN 1 ELSE 0 END AS rq14
+        FROM (SELECT * REPLACE (CASE WHEN epistart IN (DATE '1800-01-01', DATE '1801-01-01', DATE '1600-01-01', DATE '1582-10-15') THEN NULL ELSE epistart END AS epistart, CASE WHEN epiend IN (DATE '1800-01-01', DATE '1801-01-01', DATE '1600-01-01', DATE '1582-10-15') THEN NULL ELSE epiend END AS epiend, CASE WHEN admidate IN (DATE '1800-01-01', DATE '1801-01-01', DATE '1600-01-01', DATE '1582-10-15') THEN NULL ELSE admidate END AS admidate,
+                                CASE WHEN disdate IN (DATE '1800-01-01', DATE '1801-01-01', DATE '1600-01-01', DATE '1582-10-15') THEN NULL ELSE disdate END AS disdate, CASE WHEN opdate_01 IN (DATE '1800-01-01', DATE '1801-01-01', DATE '1600-01-01', DATE '1582-10-15') THEN NULL ELSE opdate_01 END AS opdate_01),
+                     CASE WHEN admimeth IN ('98', '99') THEN NULL ELSE TRY_CAST(CASE admimeth WHEN '2A' THEN '66' WHEN '2B' THEN '67' WHEN '2C' THEN '68' WHEN '2D' THEN '69' ELSE admimeth END AS INTEGER) END AS admimeth_c, CASE WHEN admisorc IN ('98', '99') THEN NULL ELSE TRY_CAST(admisorc AS INTEGER) END AS admisorc_c, CASE WHEN disdest IN ('98', '99') THEN NULL ELSE TRY_CAST(disdest AS INTEGER) END AS disdest_c
+              FROM apc_episodes)))
+SELECT epikey, fyear, rq4, rq9, rq10, rq14, rq FROM scored
+"""
+
+
 def episode_row_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality flags and score per episode row."""
     return Study(spark, data_dir).episodes.scored.select("epikey", "fyear", "rq4", "rq9", "rq10", "rq14", "rq")
 
 
+# Best-quality copy per patient, provider, start and end.
+EPISODE_BEST_COPY_SQL = r"""
+WITH scored AS (
+    SELECT *, rq1 + rq2 + rq3 + rq4 + rq5 + rq6 + rq7 + rq8 + rq9 + rq10 + rq11 + rq12 + rq13 + rq14 AS rq FROM (
+        SELECT epikey, fyear, study_id, procode3, epistart, epiend,
+            CAST(admimeth_c IS NULL AS INTEGER) AS rq1, CAST(admisorc_c IS NULL AS INTEGER) AS rq2,
+            CAST(disdest_c IS NULL AS INTEGER) AS rq3,
+            CASE WHEN startage IS NULL OR NOT (startage > 18 AND startage < 105) THEN 1 ELSE 0 END AS rq4,
+            CASE WHEN admidate IS NULL OR NOT (admidate > DATE '1998-01-01' AND admidate < DATE '2022-01-01') THEN 1 ELSE 0 END AS rq5, CASE WHEN disdate IS NULL OR NOT (disdate > DATE '1998-01-01' AND disdate < DATE '2022-01-01') THEN 1 ELSE 0 END AS rq6,
+            CASE WHEN epistart IS NULL OR NOT (epistart > DATE '1998-01-01' AND epistart < DATE '2022-01-01') THEN 1 ELSE 0 END AS rq7, CASE WHEN epiend IS NULL OR NOT (epiend > DATE '1998-01-01' AND epiend < DATE '2022-01-01') THEN 1 ELSE 0 END AS rq8,
+            CAST(NOT (mainspef = '110' OR tretspef = '110') AS INTEGER) AS rq9,
+            CAST(opertn_01 IN ('', '-') AS INTEGER) AS rq10,
+            CAST(diag_01 = '' AS INTEGER) AS rq11, CAST(diag_02 = '' AS INTEGER) AS rq12, CAST(diag_03 = '' AS INTEGER) AS rq13,
+            CASE WHEN opdate_01 IS NULL OR NOT (opdate_01 > DATE '1998-01-01' AND opdate_01 < DATE '2022-01-01') THEN 1 ELSE 0 END AS rq14
+        FROM (SELECT * REPLACE (CASE WHEN epistart IN (DATE '1800-01-01', DATE '1801-01-01', DATE '1600-01-01', DATE '1582-10-15') THEN NULL ELSE epistart END AS epistart, CASE WHEN epiend IN (DATE '1800-01-01', DATE '1801-01-01', DATE '1600-01-01', DATE '1582-10-15') THEN NULL ELSE epiend END AS epiend, CASE WHEN admidate IN (DATE '1800-01-01', DATE '1801-01-01', DATE '1600-01-01', DATE '1582-10-15') THEN NULL ELSE admidate END AS admidate,
+                                CASE WHEN disdate IN (DATE '1800-01-01', DATE '1801-01-01', DATE '1600-01-01', DATE '1582-10-15') THEN NULL ELSE disdate END AS disdate, CASE WHEN opdate_01 IN (DATE '1800-01-01', DATE '1801-01-01', DATE '1600-01-01', DATE '1582-10-15') THEN NULL ELSE opdate_01 END AS opdate_01),
+                     CASE WHEN admimeth IN ('98', '99') THEN NULL ELSE TRY_CAST(CASE admimeth WHEN '2A' THEN '66' WHEN '2B' THEN '67' WHEN '2C' THEN '68' WHEN '2D' THEN '69' ELSE admimeth END AS INTEGER) END AS admimeth_c, CASE WHEN admisorc IN ('98', '99') THEN NULL ELSE TRY_CAST(admisorc AS INTEGER) END AS admisorc_c, CASE WHEN disdest IN ('98', '99') THEN NULL ELSE TRY_CAST(disdest AS INTEGER) END AS disdest_c
+              FROM apc_episodes)))
+SELECT study_id, procode3, epistart, epiend, epikey, fyear, rq FROM (
+    SELECT *, row_number() OVER (PARTITION BY study_id, procode3, epistart, epiend ORDER BY rq NULLS LAST, epikey, fyear) AS rn
+    FROM scored WHERE length(study_id) < 12)
+WHERE rn = 1
+"""
+
+
 def episode_best_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best-quality copy per (study_id, procode3, epistart, epiend)."""
     return Study(spark, data_dir).episodes.best().select("study_id", "procode3", "epistart", "epiend", "epikey", "fyear", "rq")
 
 
+# Code groups hit per episode.
+EPISODE_CODE_TAGS_SQL = r"""
+WITH prefixes AS (SELECT DISTINCT family, group_name, trim(code_prefix) AS prefix FROM code_groups WHERE trim(code_prefix) <> ''),
+codes AS (
+    SELECT DISTINCT epikey, fyear, kind, left(trim(code), 4) AS code FROM (
+        SELECT epikey, fyear, 'diag' AS kind, unnest([diag_01, diag_02, diag_03, diag_04, diag_05, diag_06, diag_07, diag_08, diag_09, diag_10, diag_11, diag_12, diag_13, diag_14, diag_15, diag_16, diag_17, diag_18, diag_19, diag_20]) AS code FROM apc_episodes
+        UNION ALL
+        SELECT epikey, fyear, 'proc' AS kind, unnest([opertn_01, opertn_02, opertn_03, opertn_04, opertn_05, opertn_06, opertn_07, opertn_08, opertn_09, opertn_10, opertn_11, opertn_12, opertn_13, opertn_14, opertn_15, opertn_16, opertn_17, opertn_18, opertn_19, opertn_20, opertn_21, opertn_22, opertn_23, opertn_24]) AS code FROM apc_episodes)
+    WHERE code IS NOT NULL AND left(trim(code), 4) NOT IN ('', '-', '&', '.')),
+tags AS (
+    SELECT DISTINCT epikey, fyear, family, group_name FROM codes JOIN prefixes
+    ON starts_with(codes.code, prefixes.prefix)
+       AND ((codes.kind = 'diag' AND prefixes.family IN ('comorbidity', 'frailty', 'complication'))
+            OR (codes.kind = 'proc' AND prefixes.family = 'procedure')))
+SELECT * FROM tags
+"""
+
+
 def episode_code_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Code groups hit per episode."""
     m = Study(spark, data_dir).episodes
@@ -182,6 +247,29 @@ def code_list_normalise(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalise_prefixes(Sources(spark, data_dir).code_groups)
 
 
+# Joint replacement type per episode.
+JOINT_REPLACEMENT_TYPE_SQL = r"""
+WITH prefixes AS (SELECT DISTINCT family, group_name, trim(code_prefix) AS prefix FROM code_groups WHERE trim(code_prefix) <> ''),
+codes AS (
+    SELECT DISTINCT epikey, fyear, kind, left(trim(code), 4) AS code FROM (
+        SELECT epikey, fyear, 'diag' AS kind, unnest([diag_01, diag_02, diag_03, diag_04, diag_05, diag_06, diag_07, diag_08, diag_09, diag_10, diag_11, diag_12, diag_13, diag_14, diag_15, diag_16, diag_17, diag_18, diag_19, diag_20]) AS code FROM apc_episodes
+        UNION ALL
+        SELECT epikey, fyear, 'proc' AS kind, unnest([opertn_01, opertn_02, opertn_03, opertn_04, opertn_05, opertn_06, opertn_07, opertn_08, opertn_09, opertn_10, opertn_11, opertn_12, opertn_13, opertn_14, opertn_15, opertn_16, opertn_17, opertn_18, opertn_19, opertn_20, opertn_21, opertn_22, opertn_23, opertn_24]) AS code FROM apc_episodes)
+    WHERE code IS NOT NULL AND left(trim(code), 4) NOT IN ('', '-', '&', '.')),
+tags AS (
+    SELECT DISTINCT epikey, fyear, family, group_name FROM codes JOIN prefixes
+    ON starts_with(codes.code, prefixes.prefix)
+       AND ((codes.kind = 'diag' AND prefixes.family IN ('comorbidity', 'frailty', 'complication'))
+            OR (codes.kind = 'proc' AND prefixes.family = 'procedure'))),
+jr AS (
+    SELECT epikey, fyear, CASE WHEN bool_or(group_name = 'hip_primary') THEN 1 WHEN bool_or(group_name = 'knee_primary') THEN 3
+        WHEN bool_or(group_name = 'hip_revision') THEN 2 WHEN bool_or(group_name = 'knee_revision') THEN 4 ELSE 0 END AS jr
+    FROM tags WHERE family = 'procedure' GROUP BY epikey, fyear)
+SELECT epikey, fyear, jr, CASE jr WHEN 1 THEN 'Primary hip' WHEN 2 THEN 'Revision hip' WHEN 3 THEN 'Primary knee'
+    WHEN 4 THEN 'Revision knee' ELSE 'None' END AS jr_label FROM jr
+"""
+
+
 def joint_replacement_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Joint replacement type per episode with a procedure group."""
     return Study(spark, data_dir).episodes.jr()
@@ -308,6 +396,29 @@ def readmission_after_replacement(spark: SparkSession, data_dir: str) -> DataFra
     return ep.readmissions(m.working_table(), m.cips())
 
 
+# Duplicate number per episode row.
+EPISODE_DUPLICATE_NUMBERS_SQL = r"""
+WITH scored AS (
+    SELECT *, rq1 + rq2 + rq3 + rq4 + rq5 + rq6 + rq7 + rq8 + rq9 + rq10 + rq11 + rq12 + rq13 + rq14 AS rq FROM (
+        SELECT epikey, fyear, study_id, procode3, epistart, epiend,
+            CAST(admimeth_c IS NULL AS INTEGER) AS rq1, CAST(admisorc_c IS NULL AS INTEGER) AS rq2,
+            CAST(disdest_c IS NULL AS INTEGER) AS rq3,
+            CASE WHEN startage IS NULL OR NOT (startage > 18 AND startage < 105) THEN 1 ELSE 0 END AS rq4,
+            CASE WHEN admidate IS NULL OR NOT (admidate > DATE '1998-01-01' AND admidate < DATE '2022-01-01') THEN 1 ELSE 0 END AS rq5, CASE WHEN disdate IS NULL OR NOT (disdate > DATE '1998-01-01' AND disdate < DATE '2022-01-01') THEN 1 ELSE 0 END AS rq6,
+            CASE WHEN epistart IS NULL OR NOT (epistart > DATE '1998-01-01' AND epistart < DATE '2022-01-01') THEN 1 ELSE 0 END AS rq7, CASE WHEN epiend IS NULL OR NOT (epiend > DATE '1998-01-01' AND epiend < DATE '2022-01-01') THEN 1 ELSE 0 END AS rq8,
+            CAST(NOT (mainspef = '110' OR tretspef = '110') AS INTEGER) AS rq9,
+            CAST(opertn_01 IN ('', '-') AS INTEGER) AS rq10,
+            CAST(diag_01 = '' AS INTEGER) AS rq11, CAST(diag_02 = '' AS INTEGER) AS rq12, CAST(diag_03 = '' AS INTEGER) AS rq13,
+            CASE WHEN opdate_01 IS NULL OR NOT (opdate_01 > DATE '1998-01-01' AND opdate_01 < DATE '2022-01-01') THEN 1 ELSE 0 END AS rq14
+        FROM (SELECT * REPLACE (CASE WHEN epistart IN (DATE '1800-01-01', DATE '1801-01-01', DATE '1600-01-01', DATE '1582-10-15') THEN NULL ELSE epistart END AS epistart, CASE WHEN epiend IN (DATE '1800-01-01', DATE '1801-01-01', DATE '1600-01-01', DATE '1582-10-15') THEN NULL ELSE epiend END AS epiend, CASE WHEN admidate IN (DATE '1800-01-01', DATE '1801-01-01', DATE '1600-01-01', DATE '1582-10-15') THEN NULL ELSE admidate END AS admidate,
+                                CASE WHEN disdate IN (DATE '1800-01-01', DATE '1801-01-01', DATE '1600-01-01', DATE '1582-10-15') THEN NULL ELSE disdate END AS disdate, CASE WHEN opdate_01 IN (DATE '1800-01-01', DATE '1801-01-01', DATE '1600-01-01', DATE '1582-10-15') THEN NULL ELSE opdate_01 END AS opdate_01),
+                     CASE WHEN admimeth IN ('98', '99') THEN NULL ELSE TRY_CAST(CASE admimeth WHEN '2A' THEN '66' WHEN '2B' THEN '67' WHEN '2C' THEN '68' WHEN '2D' THEN '69' ELSE admimeth END AS INTEGER) END AS admimeth_c, CASE WHEN admisorc IN ('98', '99') THEN NULL ELSE TRY_CAST(admisorc AS INTEGER) END AS admisorc_c, CASE WHEN disdest IN ('98', '99') THEN NULL ELSE TRY_CAST(disdest AS INTEGER) END AS disdest_c
+              FROM apc_episodes)))
+SELECT epikey, fyear, CAST(row_number() OVER (PARTITION BY study_id, epistart, procode3 ORDER BY epikey, fyear, rq NULLS LAST) AS INTEGER) AS dup_no
+FROM scored WHERE length(study_id) < 12
+"""
+
+
 def episode_duplicate_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Duplicate number per episode row within (study_id, epistart, procode3)."""
     return ep.duplicate_numbers(Study(spark, data_dir).episodes.scored)
@@ -378,6 +489,23 @@ def death_exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return Sources(spark, data_dir).death_records.distinct()
 
 
+# Cleaned questionnaires.
+PROM_RECORDS_CLEAN_SQL = r"""
+WITH proms AS (
+    SELECT *, CASE WHEN change >= 6 AND complete = '1' THEN 'Yes' WHEN change < 6 AND complete = '1' THEN 'No' ELSE '(Missing)' END AS mic01,
+        coalesce(proms_proc_code IN ('HR', 'KR') AND complete = '1' AND q2_success IS NOT NULL AND q2_success <> 9, false) AS cca
+    FROM (SELECT * REPLACE (CASE WHEN q1_completed_date BETWEEN DATE '2009-01-01' AND DATE '2022-07-01' THEN q1_completed_date END AS q1_completed_date),
+                 CASE WHEN coalesce(q1_item_01 = 9, false) OR coalesce(q1_item_02 = 9, false) OR coalesce(q1_item_03 = 9, false) OR coalesce(q1_item_04 = 9, false) OR coalesce(q1_item_05 = 9, false) OR coalesce(q1_item_06 = 9, false) OR coalesce(q1_item_07 = 9, false) OR coalesce(q1_item_08 = 9, false) OR coalesce(q1_item_09 = 9, false) OR coalesce(q1_item_10 = 9, false) OR coalesce(q1_item_11 = 9, false) OR coalesce(q1_item_12 = 9, false) OR coalesce(q2_item_01 = 9, false) OR coalesce(q2_item_02 = 9, false) OR coalesce(q2_item_03 = 9, false) OR coalesce(q2_item_04 = 9, false) OR coalesce(q2_item_05 = 9, false) OR coalesce(q2_item_06 = 9, false) OR coalesce(q2_item_07 = 9, false) OR coalesce(q2_item_08 = 9, false) OR coalesce(q2_item_09 = 9, false) OR coalesce(q2_item_10 = 9, false) OR coalesce(q2_item_11 = 9, false) OR coalesce(q2_item_12 = 9, false) THEN '0' ELSE '1' END AS complete,
+                 q2_score - q1_score AS change,
+                 CASE WHEN q2_satisfaction < 4 THEN 'Yes' WHEN q2_satisfaction IN (4, 5) THEN 'No' ELSE '(Missing)' END AS satisfied,
+                 CASE WHEN q2_success < 3 THEN 'Yes' WHEN q2_success IN (3, 4, 5) THEN 'No' ELSE '(Missing)' END AS success,
+                 CASE WHEN q1_eq5d_health_scale <> 999 AND q2_eq5d_health_scale <> 999
+                      THEN q2_eq5d_health_scale - q1_eq5d_health_scale END AS eq_vas_change
+          FROM prom_records))
+SELECT proms_serial_no, epikey, q1_completed_date, complete, cca, change, mic01, satisfied, success, eq_vas_change FROM proms
+"""
+
+
 def prom_records_clean(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write and return the cleaned questionnaire table."""
     out_dir = out_dir or new_run_dir(spark, "proms")
@@ -401,6 +529,25 @@ def missingness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return missingness(Sources(spark, data_dir).prom_records)
 
 
+# Questionnaire counts by procedure.
+PROM_COUNTS_SQL = r"""
+WITH proms AS (
+    SELECT *, CASE WHEN change >= 6 AND complete = '1' THEN 'Yes' WHEN change < 6 AND complete = '1' THEN 'No' ELSE '(Missing)' END AS mic01,
+        coalesce(proms_proc_code IN ('HR', 'KR') AND complete = '1' AND q2_success IS NOT NULL AND q2_success <> 9, false) AS cca
+    FROM (SELECT * REPLACE (CASE WHEN q1_completed_date BETWEEN DATE '2009-01-01' AND DATE '2022-07-01' THEN q1_completed_date END AS q1_completed_date),
+                 CASE WHEN coalesce(q1_item_01 = 9, false) OR coalesce(q1_item_02 = 9, false) OR coalesce(q1_item_03 = 9, false) OR coalesce(q1_item_04 = 9, false) OR coalesce(q1_item_05 = 9, false) OR coalesce(q1_item_06 = 9, false) OR coalesce(q1_item_07 = 9, false) OR coalesce(q1_item_08 = 9, false) OR coalesce(q1_item_09 = 9, false) OR coalesce(q1_item_10 = 9, false) OR coalesce(q1_item_11 = 9, false) OR coalesce(q1_item_12 = 9, false) OR coalesce(q2_item_01 = 9, false) OR coalesce(q2_item_02 = 9, false) OR coalesce(q2_item_03 = 9, false) OR coalesce(q2_item_04 = 9, false) OR coalesce(q2_item_05 = 9, false) OR coalesce(q2_item_06 = 9, false) OR coalesce(q2_item_07 = 9, false) OR coalesce(q2_item_08 = 9, false) OR coalesce(q2_item_09 = 9, false) OR coalesce(q2_item_10 = 9, false) OR coalesce(q2_item_11 = 9, false) OR coalesce(q2_item_12 = 9, false) THEN '0' ELSE '1' END AS complete,
+                 q2_score - q1_score AS change,
+                 CASE WHEN q2_satisfaction < 4 THEN 'Yes' WHEN q2_satisfaction IN (4, 5) THEN 'No' ELSE '(Missing)' END AS satisfied,
+                 CASE WHEN q2_success < 3 THEN 'Yes' WHEN q2_success IN (3, 4, 5) THEN 'No' ELSE '(Missing)' END AS success,
+                 CASE WHEN q1_eq5d_health_scale <> 999 AND q2_eq5d_health_scale <> 999
+                      THEN q2_eq5d_health_scale - q1_eq5d_health_scale END AS eq_vas_change
+          FROM prom_records))
+SELECT proms_proc_code, count(*) AS rows, count(DISTINCT (epikey, fyear)) AS distinct_episodes, count(epikey) AS with_epikey,
+    count(*) FILTER (WHERE cca) AS cca
+FROM proms GROUP BY proms_proc_code
+"""
+
+
 def prom_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Questionnaire counts by procedure."""
     p = clean_proms(Sources(spark, data_dir).prom_records)
@@ -527,6 +674,18 @@ PRIMARY_COLS = [
 ]
 
 
+# Cleaned registry primaries.
+REGISTRY_PRIMARIES_CLEAN_SQL = r"""
+SELECT primary_procedure_id, CASE WHEN nn_nid IN ('NULL', '', 'NA') THEN NULL ELSE nn_nid END AS nn_nid, CASE WHEN joint IN ('NULL', '', 'NA') THEN NULL ELSE joint END AS joint, CASE WHEN side IN ('NULL', '', 'NA') THEN NULL ELSE side END AS side,
+    TRY_CAST(TRY_STRPTIME(substr(CASE WHEN primary_op_date IN ('NULL', '', 'NA') THEN NULL ELSE primary_op_date END, 1, 10), '%Y-%m-%d') AS DATE) AS primary_op_date, TRY_CAST(TRY_STRPTIME(substr(CASE WHEN revision_date IN ('NULL', '', 'NA') THEN NULL ELSE revision_date END, 1, 10), '%Y-%m-%d') AS DATE) AS revision_date,
+    TRY_CAST(CASE WHEN age_at_primary IN ('NULL', '', 'NA') THEN NULL ELSE age_at_primary END AS INTEGER) AS age_at_primary,
+    CASE WHEN TRY_CAST(CASE WHEN primary_bmi IN ('NULL', '', 'NA') THEN NULL ELSE primary_bmi END AS DOUBLE) BETWEEN 13 AND 80 THEN TRY_CAST(CASE WHEN primary_bmi IN ('NULL', '', 'NA') THEN NULL ELSE primary_bmi END AS DOUBLE) END AS primary_bmi,
+    CASE WHEN primary_asa IN ('1', '2') THEN primary_asa ELSE '3+' END AS asa_grade,
+    CASE WHEN patient_gender IN ('NULL', '', 'NA') THEN NULL ELSE patient_gender END AS patient_gender
+FROM joint_primaries
+"""
+
+
 def registry_primaries_clean(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write and return the cleaned primaries table."""
     table = Study(spark, data_dir).primaries()
@@ -663,6 +822,21 @@ def implant_terms_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return term_search(Sources(spark, data_dir).joint_revisions, IMPLANT_TERMS)
 
 
+# Partial knee primaries per year and type, zero-filled.
+PARTIAL_KNEE_YEAR_BY_TYPE_SQL = r"""
+WITH k AS (
+    SELECT year(TRY_CAST(TRY_STRPTIME(substr(CASE WHEN primary_op_date IN ('NULL', '', 'NA') THEN NULL ELSE primary_op_date END, 1, 10), '%Y-%m-%d') AS DATE)) AS y,
+        CASE WHEN starts_with(primary_patient_procedure, 'Patellofemoral') THEN 'pfjr'
+             WHEN starts_with(primary_patient_procedure, 'Unicondylar') THEN 'ukr' END AS t
+    FROM joint_primaries),
+kk AS (SELECT * FROM k WHERE t IS NOT NULL AND y IS NOT NULL),
+years AS (SELECT range AS y FROM range((SELECT min(y) FROM kk), (SELECT max(y) FROM kk) + 1))
+SELECT CAST(years.y AS VARCHAR) AS year, count(*) FILTER (WHERE t = 'pfjr') AS pfjr, count(*) FILTER (WHERE t = 'ukr') AS ukr,
+    count(t) AS total
+FROM years LEFT JOIN kk ON years.y = kk.y GROUP BY years.y
+"""
+
+
 def partial_knee_year_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Partial knee primaries per year and unit type, zero-filled."""
     return oc.partial_knee_years(Study(spark, data_dir).primaries())

@@ -3,8 +3,8 @@
 A group is a list of code prefixes; a cleaned data code (trimmed, cut to four characters) is in the group
 when one of the group's trimmed prefixes is a prefix of it.
 
-Plan: each row's codes are turned into the distinct set of their leading substrings (lengths 1..4),
-exploded, and equi-joined to the prefix table, which is small and broadcast after a size check.  That is a
+Plan: each row's codes are unpivoted, expanded into their leading substrings (lengths 1..4) and
+equi-joined to the prefix table, which is small and broadcast after a size check.  That is a
 hash lookup per candidate instead of a prefix comparison against every group, keeps the work in the scan
 stage (no shuffle), and handles any number of groups.
 """
@@ -55,14 +55,6 @@ def normalise_prefixes(groups: DataFrame, keys: Sequence[str] = ("family", "grou
     return norm.join(covered, [*keys, prefix], "left_anti")
 
 
-def _candidates(code_cols: Sequence[str], width: int) -> Column:
-    """Distinct leading substrings (1..width chars) of the row's cleaned, informative codes."""
-    codes = F.array(*[clean_code(F.col(c), width) for c in code_cols])
-    codes = F.filter(codes, lambda c: c.isNotNull() & ~c.isin(list(IGNORED_CODES)))
-    subs = F.transform(codes, lambda c: F.array(*[F.substring(c, 1, k) for k in range(1, width + 1)]))
-    return F.array_distinct(F.flatten(subs))
-
-
 def tag_rows(
     df: DataFrame,
     keep: Sequence[str],
@@ -75,15 +67,22 @@ def tag_rows(
     ``prefixes`` has columns ``kind``, ``family``, ``group_name``, ``code_prefix`` (already normalised);
     ``kinds`` maps each kind (e.g. ``'diag'``) to the code columns it searches.  Rows of ``df`` sharing the
     kept columns may give repeated hits; callers de-duplicate at the grain they need.
-    """
-    def tagged(kind: str):
-        return lambda p: F.struct(F.lit(kind).alias("kind"), p.alias("code_prefix"))
 
-    parts = [F.transform(_candidates(cols, width), tagged(kind)) for kind, cols in kinds.items()]
-    cand = parts[0] if len(parts) == 1 else F.concat(*parts)
-    exploded = df.select(*keep, F.explode(cand).alias("__c")).select(*keep, "__c.kind", "__c.code_prefix")
+    The wide code columns are unpivoted with ``inline`` and each informative code is expanded into its
+    leading substrings with ``explode``: both are plain generators, so the scan, the expansion and the
+    broadcast lookup run in one whole-stage-generated pipeline with no shuffle.
+    """
+    cells = [
+        F.struct(F.lit(kind).alias("kind"), clean_code(F.col(c), width).alias("__code"))
+        for kind, cols in kinds.items() for c in cols
+    ]
+    codes = df.select(*keep, F.inline(F.array(*cells))).filter(
+        F.col("__code").isNotNull() & ~F.col("__code").isin(list(IGNORED_CODES))
+    )
+    heads = F.array(*[F.when(F.length("__code") >= k, F.substring("__code", 1, k)) for k in range(1, width + 1)])
+    cand = codes.select(*keep, "kind", F.explode(heads).alias("code_prefix")).filter(F.col("code_prefix").isNotNull())
     lookup = broadcast_if_small(prefixes.select("kind", "code_prefix", "family", "group_name"))
-    return exploded.join(lookup, ["kind", "code_prefix"], "inner").select(*keep, "family", "group_name")
+    return cand.join(lookup, ["kind", "code_prefix"], "inner").select(*keep, "family", "group_name")
 
 
 def groups_table(spark: SparkSession, groups: Mapping[str, Iterable[str]], family: str, kind: str = "diag") -> DataFrame:

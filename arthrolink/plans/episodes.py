@@ -383,10 +383,13 @@ class EpisodeModel:
         self.code_groups = code_groups
         self.clean = clean_episodes(raw)
         self.scored = with_row_quality(self.clean)
-        self.prefixes = prefix_table(code_groups)
         self._stage = stage or (lambda name, df: df)
         self._kept: dict[str, DataFrame] = {}
 
+    @property
+    def prefixes(self) -> DataFrame:
+        return self._keep("code_prefixes", lambda: prefix_table(self.code_groups))
+
     def _keep(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         if name not in self._kept:
             self._kept[name] = self._stage(name, build())

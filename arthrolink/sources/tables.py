@@ -137,11 +137,11 @@ def file_schema_conflicts(spark: SparkSession, files: Iterable[str], fmt: str =
     return per_col.withColumn("n_types", F.size("types")).filter(F.col("n_types") > 1)
 
 
-# Text patterns a delimited-text reader uses to type a column: whole numbers and decimals.
-_INT_TEXT = r"^[+-]?[0-9]+$"
-_DEC_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
-# Longest digit string that still fits a 32-bit integer without overflow risk.
+# Longest digit string that a 32-bit integer always holds.
 _INT_DIGITS = 9
+# What is left of a number's text once its digits are removed.
+_INT_REST = ("", "-", "+")
+_DEC_REST = ("", "-", "+", ".", "-.", "+.")
 
 
 def _text_type(nn: Column, ints: Column, decs: Column, width: Column) -> Column:
@@ -158,31 +158,42 @@ def types_by_part(df: DataFrame, part: str, columns: Sequence[str] | None = None
     """Per value of ``part`` (e.g. the file year), the type each column's values would be read as.
 
     Typed columns keep their type ('null' when a part holds no value).  Text columns get the type a
-    delimited-text reader would infer from that part's values alone: int, bigint, double, string or null.
-    One grouped aggregation over the table (partial aggregation before the shuffle on ``part``), then an
-    unpivot to rows of (part, column_name, type).
+    delimited-text reader would infer from that part's values alone: int for signed digit strings of up
+    to nine digits, bigint for longer ones, double for digits with one decimal point, else string (null
+    when the part has no value).
+
+    Text cells are unpivoted to (part, column, value) and counted per (part, column) with four small
+    aggregates, partially aggregated before the shuffle; digits are stripped with ``translate`` (a
+    character map, no regular expression).  Typed columns only need a non-null count per part.
     """
     columns = [c for c in (columns or df.columns) if c != part]
     types = dict(df.dtypes)
-    aggs = []
-    for i, c in enumerate(columns):
-        col = F.col(c)
-        aggs.append(F.count(col).alias(f"n{i}"))
-        if types[c] == "string":
-            aggs += [
-                F.count_if(col.rlike(_INT_TEXT)).alias(f"i{i}"),
-                F.count_if(col.rlike(_DEC_TEXT)).alias(f"d{i}"),
-                F.max(F.length(F.regexp_replace(col, "^[+-]?0*", ""))).alias(f"w{i}"),
-            ]
-    wide = df.groupBy(part).agg(*aggs)
-    cells = []
-    for i, c in enumerate(columns):
-        if types[c] == "string":
-            t = _text_type(F.col(f"n{i}"), F.col(f"i{i}"), F.col(f"d{i}"), F.col(f"w{i}"))
-        else:
-            t = F.when(F.col(f"n{i}") == 0, F.lit("null")).otherwise(F.lit(types[c]))
-        cells.append(F.struct(F.lit(c).alias("column_name"), t.alias("type")))
-    return wide.select(part, F.inline(F.array(*cells)))
+    text = [c for c in columns if types[c] == "string"]
+    typed = [c for c in columns if types[c] != "string"]
+    out = None
+    if text:
+        cells = df.select(part, F.inline(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in text
+        ])))
+        rest = F.translate(F.col("value"), "0123456789", "")
+        digits = F.length("value") - F.length(rest)
+        counts = cells.groupBy(part, "column_name").agg(
+            F.count("value").alias("nn"),
+            F.count_if((digits > 0) & rest.isin(*_INT_REST)).alias("ints"),
+            F.count_if((digits > 0) & rest.isin(*_DEC_REST)).alias("decs"),
+            F.max(digits).alias("width"),
+        )
+        out = counts.select(part, "column_name", _text_type(F.col("nn"), F.col("ints"), F.col("decs"), F.col("width")).alias("type"))
+    if typed:
+        wide = df.groupBy(part).agg(*[F.count(c).alias(f"n{i}") for i, c in enumerate(typed)])
+        kinds = [
+            F.struct(F.lit(c).alias("column_name"),
+                     F.when(F.col(f"n{i}") == 0, F.lit("null")).otherwise(F.lit(types[c])).alias("type"))
+            for i, c in enumerate(typed)
+        ]
+        fixed = wide.select(part, F.inline(F.array(*kinds)))
+        out = fixed if out is None else out.unionByName(fixed)
+    return out
 
 
 def type_conflicts(typed: DataFrame, part: str) -> DataFrame:

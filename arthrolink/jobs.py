@@ -286,21 +286,161 @@ def episode_laterality(spark: SparkSession, data_dir: str) -> DataFrame:
     return ep.laterality(Sources(spark, data_dir).apc_episodes)
 
 
+# Comorbidity and frailty groups in the five years before each replacement episode.
+LOOKBACK_COMORBIDITY_SQL = r"""
+WITH prefixes AS (SELECT DISTINCT family, group_name, trim(code_prefix) AS prefix FROM code_groups WHERE trim(code_prefix) <> ''),
+hist AS (
+    SELECT epikey, fyear, study_id, epistart, diag_01, diag_02, diag_03, diag_04, diag_05, diag_06, diag_07, diag_08, diag_09, diag_10, diag_11, diag_12, diag_13, diag_14, diag_15, diag_16, diag_17, diag_18, diag_19, diag_20 FROM (
+        SELECT * REPLACE (CASE WHEN epistart IN (DATE '1800-01-01', DATE '1801-01-01', DATE '1600-01-01', DATE '1582-10-15') THEN NULL ELSE epistart END AS epistart) FROM apc_episodes)
+    WHERE length(study_id) < 12 AND epistart IS NOT NULL),
+hist_tags AS (
+    SELECT DISTINCT study_id, h_day, family, group_name FROM (
+        SELECT DISTINCT study_id, epistart AS h_day, left(trim(code), 4) AS code
+        FROM (SELECT study_id, epistart, unnest([diag_01, diag_02, diag_03, diag_04, diag_05, diag_06, diag_07, diag_08, diag_09, diag_10, diag_11, diag_12, diag_13, diag_14, diag_15, diag_16, diag_17, diag_18, diag_19, diag_20]) AS code FROM hist)
+        WHERE code IS NOT NULL AND left(trim(code), 4) NOT IN ('', '-', '&', '.')) c
+    JOIN prefixes ON starts_with(c.code, prefixes.prefix)
+    WHERE family IN ('comorbidity', 'frailty', 'complication')),
+proc_groups AS (
+    SELECT DISTINCT epikey, fyear, group_name FROM (
+        SELECT DISTINCT epikey, fyear, left(trim(code), 4) AS code
+        FROM (SELECT epikey, fyear, unnest([opertn_01, opertn_02, opertn_03, opertn_04, opertn_05, opertn_06, opertn_07, opertn_08, opertn_09, opertn_10, opertn_11, opertn_12, opertn_13, opertn_14, opertn_15, opertn_16, opertn_17, opertn_18, opertn_19, opertn_20, opertn_21, opertn_22, opertn_23, opertn_24]) AS code FROM apc_episodes)
+        WHERE code IS NOT NULL AND left(trim(code), 4) NOT IN ('', '-', '&', '.')) c
+    JOIN prefixes ON starts_with(c.code, prefixes.prefix) AND prefixes.family = 'procedure'),
+replacement AS (
+    SELECT epikey, fyear FROM proc_groups GROUP BY epikey, fyear
+    HAVING bool_or(group_name IN ('hip_primary', 'knee_primary', 'hip_revision', 'knee_revision'))),
+cohort AS (SELECT DISTINCT h.epikey, h.fyear, h.study_id, h.epistart FROM hist h JOIN replacement USING (epikey, fyear)),
+lookback AS (
+    SELECT DISTINCT c.epikey, c.fyear, t.group_name FROM cohort c JOIN hist_tags t
+    ON c.study_id = t.study_id AND t.h_day BETWEEN c.epistart - 1826 AND c.epistart
+    WHERE t.family IN ('comorbidity', 'frailty'))
+SELECT * FROM lookback
+"""
+
+
 def lookback_comorbidity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Comorbidity and frailty groups in the five years before each replacement episode."""
     return Study(spark, data_dir).episodes.lookback()
 
 
+# Complication groups in the 90 days after each replacement episode.
+LOOKFORWARD_COMPLICATIONS_SQL = r"""
+WITH prefixes AS (SELECT DISTINCT family, group_name, trim(code_prefix) AS prefix FROM code_groups WHERE trim(code_prefix) <> ''),
+hist AS (
+    SELECT epikey, fyear, study_id, epistart, diag_01, diag_02, diag_03, diag_04, diag_05, diag_06, diag_07, diag_08, diag_09, diag_10, diag_11, diag_12, diag_13, diag_14, diag_15, diag_16, diag_17, diag_18, diag_19, diag_20 FROM (
+        SELECT * REPLACE (CASE WHEN epistart IN (DATE '1800-01-01', DATE '1801-01-01', DATE '1600-01-01', DATE '1582-10-15') THEN NULL ELSE epistart END AS epistart) FROM apc_episodes)
+    WHERE length(study_id) < 12 AND epistart IS NOT NULL),
+hist_tags AS (
+    SELECT DISTINCT study_id, h_day, family, group_name FROM (
+        SELECT DISTINCT study_id, epistart AS h_day, left(trim(code), 4) AS code
+        FROM (SELECT study_id, epistart, unnest([diag_01, diag_02, diag_03, diag_04, diag_05, diag_06, diag_07, diag_08, diag_09, diag_10, diag_11, diag_12, diag_13, diag_14, diag_15, diag_16, diag_17, diag_18, diag_19, diag_20]) AS code FROM hist)
+        WHERE code IS NOT NULL AND left(trim(code), 4) NOT IN ('', '-', '&', '.')) c
+    JOIN prefixes ON starts_with(c.code, prefixes.prefix)
+    WHERE family IN ('comorbidity', 'frailty', 'complication')),
+proc_groups AS (
+    SELECT DISTINCT epikey, fyear, group_name FROM (
+        SELECT DISTINCT epikey, fyear, left(trim(code), 4) AS code
+        FROM (SELECT epikey, fyear, unnest([opertn_01, opertn_02, opertn_03, opertn_04, opertn_05, opertn_06, opertn_07, opertn_08, opertn_09, opertn_10, opertn_11, opertn_12, opertn_13, opertn_14, opertn_15, opertn_16, opertn_17, opertn_18, opertn_19, opertn_20, opertn_21, opertn_22, opertn_23, opertn_24]) AS code FROM apc_episodes)
+        WHERE code IS NOT NULL AND left(trim(code), 4) NOT IN ('', '-', '&', '.')) c
+    JOIN prefixes ON starts_with(c.code, prefixes.prefix) AND prefixes.family = 'procedure'),
+replacement AS (
+    SELECT epikey, fyear FROM proc_groups GROUP BY epikey, fyear
+    HAVING bool_or(group_name IN ('hip_primary', 'knee_primary', 'hip_revision', 'knee_revision'))),
+cohort AS (SELECT DISTINCT h.epikey, h.fyear, h.study_id, h.epistart FROM hist h JOIN replacement USING (epikey, fyear)),
+lookback AS (
+    SELECT DISTINCT c.epikey, c.fyear, t.group_name FROM cohort c JOIN hist_tags t
+    ON c.study_id = t.study_id AND t.h_day BETWEEN c.epistart - 1826 AND c.epistart
+    WHERE t.family IN ('comorbidity', 'frailty'))
+SELECT DISTINCT c.epikey, c.fyear, t.group_name FROM cohort c JOIN hist_tags t
+ON c.study_id = t.study_id AND t.h_day BETWEEN c.epistart AND c.epistart + 90
+WHERE t.family = 'complication'
+"""
+
+
 def lookforward_complications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complication groups in the 90 days after each replacement episode."""
     return Study(spark, data_dir).episodes.lookforward()
 
 
+# Weighted comorbidity index and band per replacement episode.
+WEIGHTED_COMORBIDITY_INDEX_SQL = r"""
+WITH prefixes AS (SELECT DISTINCT family, group_name, trim(code_prefix) AS prefix FROM code_groups WHERE trim(code_prefix) <> ''),
+hist AS (
+    SELECT epikey, fyear, study_id, epistart, diag_01, diag_02, diag_03, diag_04, diag_05, diag_06, diag_07, diag_08, diag_09, diag_10, diag_11, diag_12, diag_13, diag_14, diag_15, diag_16, diag_17, diag_18, diag_19, diag_20 FROM (
+        SELECT * REPLACE (CASE WHEN epistart IN (DATE '1800-01-01', DATE '1801-01-01', DATE '1600-01-01', DATE '1582-10-15') THEN NULL ELSE epistart END AS epistart) FROM apc_episodes)
+    WHERE length(study_id) < 12 AND epistart IS NOT NULL),
+hist_tags AS (
+    SELECT DISTINCT study_id, h_day, family, group_name FROM (
+        SELECT DISTINCT study_id, epistart AS h_day, left(trim(code), 4) AS code
+        FROM (SELECT study_id, epistart, unnest([diag_01, diag_02, diag_03, diag_04, diag_05, diag_06, diag_07, diag_08, diag_09, diag_10, diag_11, diag_12, diag_13, diag_14, diag_15, diag_16, diag_17, diag_18, diag_19, diag_20]) AS code FROM hist)
+        WHERE code IS NOT NULL AND left(trim(code), 4) NOT IN ('', '-', '&', '.')) c
+    JOIN prefixes ON starts_with(c.code, prefixes.prefix)
+    WHERE family IN ('comorbidity', 'frailty', 'complication')),
+proc_groups AS (
+    SELECT DISTINCT epikey, fyear, group_name FROM (
+        SELECT DISTINCT epikey, fyear, left(trim(code), 4) AS code
+        FROM (SELECT epikey, fyear, unnest([opertn_01, opertn_02, opertn_03, opertn_04, opertn_05, opertn_06, opertn_07, opertn_08, opertn_09, opertn_10, opertn_11, opertn_12, opertn_13, opertn_14, opertn_15, opertn_16, opertn_17, opertn_18, opertn_19, opertn_20, opertn_21, opertn_22, opertn_23, opertn_24]) AS code FROM apc_episodes)
+        WHERE code IS NOT NULL AND left(trim(code), 4) NOT IN ('', '-', '&', '.')) c
+    JOIN prefixes ON starts_with(c.code, prefixes.prefix) AND prefixes.family = 'procedure'),
+replacement AS (
+    SELECT epikey, fyear FROM proc_groups GROUP BY epikey, fyear
+    HAVING bool_or(group_name IN ('hip_primary', 'knee_primary', 'hip_revision', 'knee_revision'))),
+cohort AS (SELECT DISTINCT h.epikey, h.fyear, h.study_id, h.epistart FROM hist h JOIN replacement USING (epikey, fyear)),
+lookback AS (
+    SELECT DISTINCT c.epikey, c.fyear, t.group_name FROM cohort c JOIN hist_tags t
+    ON c.study_id = t.study_id AND t.h_day BETWEEN c.epistart - 1826 AND c.epistart
+    WHERE t.family IN ('comorbidity', 'frailty')),
+weights AS (SELECT group_name, max(weight) AS weight FROM code_groups WHERE family = 'comorbidity' GROUP BY group_name),
+scores AS (
+    SELECT l.epikey, l.fyear,
+        sum(CASE WHEN l.group_name = 'cm11' AND EXISTS (SELECT 1 FROM lookback m WHERE m.epikey = l.epikey
+                 AND m.fyear = l.fyear AND m.group_name = 'cm15') THEN 0 ELSE w.weight END) AS s
+    FROM lookback l JOIN weights w ON l.group_name = w.group_name GROUP BY l.epikey, l.fyear)
+SELECT c.epikey, c.fyear, CAST(greatest(coalesce(s, 0), 0) AS INTEGER) AS cci,
+    CASE WHEN greatest(coalesce(s, 0), 0) = 0 THEN '0' ELSE '1+' END AS cci_band
+FROM (SELECT DISTINCT epikey, fyear FROM cohort) c LEFT JOIN scores USING (epikey, fyear)
+"""
+
+
 def weighted_comorbidity_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighted comorbidity index and band per replacement episode."""
     return Study(spark, data_dir).episodes.index()
 
 
+# Any complication code in the year after each replacement episode (the default window).
+CUSTOM_CODE_WINDOW_SQL = r"""
+WITH prefixes AS (SELECT DISTINCT family, group_name, trim(code_prefix) AS prefix FROM code_groups WHERE trim(code_prefix) <> ''),
+hist AS (
+    SELECT epikey, fyear, study_id, epistart, diag_01, diag_02, diag_03, diag_04, diag_05, diag_06, diag_07, diag_08, diag_09, diag_10, diag_11, diag_12, diag_13, diag_14, diag_15, diag_16, diag_17, diag_18, diag_19, diag_20 FROM (
+        SELECT * REPLACE (CASE WHEN epistart IN (DATE '1800-01-01', DATE '1801-01-01', DATE '1600-01-01', DATE '1582-10-15') THEN NULL ELSE epistart END AS epistart) FROM apc_episodes)
+    WHERE length(study_id) < 12 AND epistart IS NOT NULL),
+hist_tags AS (
+    SELECT DISTINCT study_id, h_day, family, group_name FROM (
+        SELECT DISTINCT study_id, epistart AS h_day, left(trim(code), 4) AS code
+        FROM (SELECT study_id, epistart, unnest([diag_01, diag_02, diag_03, diag_04, diag_05, diag_06, diag_07, diag_08, diag_09, diag_10, diag_11, diag_12, diag_13, diag_14, diag_15, diag_16, diag_17, diag_18, diag_19, diag_20]) AS code FROM hist)
+        WHERE code IS NOT NULL AND left(trim(code), 4) NOT IN ('', '-', '&', '.')) c
+    JOIN prefixes ON starts_with(c.code, prefixes.prefix)
+    WHERE family IN ('comorbidity', 'frailty', 'complication')),
+proc_groups AS (
+    SELECT DISTINCT epikey, fyear, group_name FROM (
+        SELECT DISTINCT epikey, fyear, left(trim(code), 4) AS code
+        FROM (SELECT epikey, fyear, unnest([opertn_01, opertn_02, opertn_03, opertn_04, opertn_05, opertn_06, opertn_07, opertn_08, opertn_09, opertn_10, opertn_11, opertn_12, opertn_13, opertn_14, opertn_15, opertn_16, opertn_17, opertn_18, opertn_19, opertn_20, opertn_21, opertn_22, opertn_23, opertn_24]) AS code FROM apc_episodes)
+        WHERE code IS NOT NULL AND left(trim(code), 4) NOT IN ('', '-', '&', '.')) c
+    JOIN prefixes ON starts_with(c.code, prefixes.prefix) AND prefixes.family = 'procedure'),
+replacement AS (
+    SELECT epikey, fyear FROM proc_groups GROUP BY epikey, fyear
+    HAVING bool_or(group_name IN ('hip_primary', 'knee_primary', 'hip_revision', 'knee_revision'))),
+cohort AS (SELECT DISTINCT h.epikey, h.fyear, h.study_id, h.epistart FROM hist h JOIN replacement USING (epikey, fyear)),
+lookback AS (
+    SELECT DISTINCT c.epikey, c.fyear, t.group_name FROM cohort c JOIN hist_tags t
+    ON c.study_id = t.study_id AND t.h_day BETWEEN c.epistart - 1826 AND c.epistart
+    WHERE t.family IN ('comorbidity', 'frailty'))
+SELECT DISTINCT c.epikey, c.fyear, 'cx_any' AS group_name FROM cohort c JOIN hist_tags t
+ON c.study_id = t.study_id AND t.h_day BETWEEN c.epistart AND c.epistart + 365
+WHERE t.family = 'complication'
+"""
+
+
 def custom_code_window(
     spark: SparkSession, data_dir: str,
     groups: Mapping[str, Sequence[str]] | None = None, before: int = 0, after: int = 365,

@@ -50,6 +50,8 @@ LATERALITY_CODES = {
     "Z941": "bilateral", "Z942": "right", "Z943": "left", "Z944": "unilateral",
     "Z948": "other", "Z949": "unspecified", "Z94": "unspecified",
 }
+# Diagnosis code families searched in patient history.
+DIAG_FAMILIES = ("comorbidity", "frailty", "complication")
 # Chains of spells: longest gap in days between discharge and the next admission.
 CIPS_GAP_DAYS = 3
 # Stays longer than this many days are treated as implausible.
@@ -195,6 +197,25 @@ def replacement_cohort(clean: DataFrame, jr: DataFrame) -> DataFrame:
     return hist.join(jr.filter(F.col("jr").between(1, 4)).select("epikey", "fyear"), ["epikey", "fyear"], "left_semi").distinct()
 
 
+def history_tags(clean: DataFrame, prefixes: DataFrame, families: Sequence[str]) -> DataFrame:
+    """Distinct (study_id, h_day, family, group_name) of diagnosis groups coded in usable history rows."""
+    pf = prefixes.filter(F.col("family").isin(list(families)) & (F.col("kind") == "diag"))
+    hist = history(clean).select("study_id", F.col("epistart").alias("h_day"), *DIAG_COLS)
+    return tag_rows(hist, ["study_id", "h_day"], pf, {"diag": DIAG_COLS}).distinct()
+
+
+def window_hits(tags: DataFrame, cohort: DataFrame, families: Sequence[str], before: int, after: int) -> DataFrame:
+    """Distinct (epikey, fyear, group_name) of tagged history days within ``[-before, after]`` days of the cohort row.
+
+    The history is already reduced to distinct (patient, day, group), and the range join keys on patient
+    and day bucket, so a long history is spread over many join keys.
+    """
+    t = tags.filter(F.col("family").isin(list(families))).select("study_id", "h_day", "group_name")
+    probe = cohort.select("epikey", "fyear", "study_id", F.col("epistart").alias("c_day"))
+    pairs = range_join(probe, t, ["study_id"], "c_day", "h_day", -before, after)
+    return pairs.select("epikey", "fyear", "group_name").distinct()
+
+
 def window_groups(
     clean: DataFrame,
     cohort: DataFrame,
@@ -203,17 +224,8 @@ def window_groups(
     before: int,
     after: int,
 ) -> DataFrame:
-    """Distinct (epikey, fyear, group_name) of groups coded in the patient's history within the window.
-
-    History rows are tagged and reduced to distinct (patient, day, group) first, then range-joined to the
-    cohort on patient with ``history day - cohort day`` in ``[-before, after]``.
-    """
-    pf = prefixes.filter(F.col("family").isin(list(families)) & (F.col("kind") == "diag"))
-    hist = history(clean).select("study_id", F.col("epistart").alias("h_day"), *DIAG_COLS)
-    tags = tag_rows(hist, ["study_id", "h_day"], pf, {"diag": DIAG_COLS}).select("study_id", "h_day", "group_name").distinct()
-    probe = cohort.select("epikey", "fyear", "study_id", F.col("epistart").alias("c_day"))
-    pairs = range_join(probe, tags, ["study_id"], "c_day", "h_day", -before, after)
-    return pairs.select("epikey", "fyear", "group_name").distinct()
+    """Distinct (epikey, fyear, group_name) of groups coded in the patient's history within the window."""
+    return window_hits(history_tags(clean, prefixes, families), cohort, families, before, after)
 
 
 def weighted_index(cohort: DataFrame, lookback: DataFrame, code_groups: DataFrame,
@@ -404,15 +416,19 @@ class EpisodeModel:
     def cohort(self) -> DataFrame:
         return self._keep("replacement_cohort", lambda: replacement_cohort(self.clean, self.jr()))
 
+    def history_tags(self) -> DataFrame:
+        """Diagnosis groups per (patient, day) of usable history, tagged once for look-back and look-forward."""
+        return self._keep("history_tags", lambda: history_tags(self.clean, self.prefixes, DIAG_FAMILIES))
+
     def lookback(self, cohort: DataFrame | None = None) -> DataFrame:
         if cohort is None:
             return self._keep("lookback", lambda: self.lookback(self.cohort()))
-        return window_groups(self.clean, cohort, self.prefixes, ["comorbidity", "frailty"], LOOKBACK_DAYS, 0)
+        return window_hits(self.history_tags(), cohort, ["comorbidity", "frailty"], LOOKBACK_DAYS, 0)
 
     def lookforward(self, cohort: DataFrame | None = None) -> DataFrame:
         if cohort is None:
             return self._keep("lookforward", lambda: self.lookforward(self.cohort()))
-        return window_groups(self.clean, cohort, self.prefixes, ["complication"], 0, LOOKFORWARD_DAYS)
+        return window_hits(self.history_tags(), cohort, ["complication"], 0, LOOKFORWARD_DAYS)
 
     def custom_window(self, groups: DataFrame, before: int, after: int, cohort: DataFrame | None = None) -> DataFrame:
         """Window flags for a user prefix table (columns kind, family, group_name, code_prefix)."""

@@ -8,8 +8,10 @@ so it is never on a hot path.  The Wilson interval is a closed-form column expre
 from __future__ import annotations
 
 import math
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -80,6 +82,11 @@ def gamma_quantile(p: float, shape: float) -> float:
     return 0.5 * (lo + hi)
 
 
+# Python workers may not have this package installed (e.g. a job submitted without --py-files), so the UDF
+# ships the quantile code of this module with each task instead of importing it there.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 @F.pandas_udf(T.DoubleType())
 def gamma_quantile_col(p: pd.Series, shape: pd.Series) -> pd.Series:
     """Vectorised :func:`gamma_quantile` for a pair of columns."""

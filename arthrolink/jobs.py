@@ -144,6 +144,109 @@ def deprivation_band(spark: SparkSession, data_dir: str) -> DataFrame:
     return codes.select("imd04_decile", _deprivation_band(F.col("imd04_decile")).alias("imd_band"))
 
 
+# Cleaned episodes (sentinel dates nulled, admission codes recoded, transfer pattern, filled admission date,
+# validity and duration); the episode SQL below builds on it.
+_CLEAN_EPISODES_CTE = r"""
+coded AS (
+    SELECT epikey, fyear, study_id, procode3, provspnops, epiorder, epistat, dismeth, startage,
+        CASE WHEN epistart IN (DATE '1800-01-01', DATE '1801-01-01', DATE '1600-01-01', DATE '1582-10-15') THEN NULL ELSE epistart END AS epistart,
+        CASE WHEN epiend IN (DATE '1800-01-01', DATE '1801-01-01', DATE '1600-01-01', DATE '1582-10-15') THEN NULL ELSE epiend END AS epiend,
+        CASE WHEN admidate IN (DATE '1800-01-01', DATE '1801-01-01', DATE '1600-01-01', DATE '1582-10-15') THEN NULL ELSE admidate END AS admidate,
+        CASE WHEN disdate IN (DATE '1800-01-01', DATE '1801-01-01', DATE '1600-01-01', DATE '1582-10-15') THEN NULL ELSE disdate END AS disdate,
+        CASE WHEN admimeth IN ('98', '99') THEN NULL ELSE TRY_CAST(CASE admimeth WHEN '2A' THEN '66' WHEN '2B' THEN '67'
+             WHEN '2C' THEN '68' WHEN '2D' THEN '69' ELSE admimeth END AS INTEGER) END AS admimeth,
+        CASE WHEN admisorc IN ('98', '99') THEN NULL ELSE TRY_CAST(admisorc AS INTEGER) END AS admisorc,
+        CASE WHEN disdest IN ('98', '99') THEN NULL ELSE TRY_CAST(disdest AS INTEGER) END AS disdest
+    FROM apc_episodes),
+flags AS (
+    SELECT *, coalesce(admisorc IN (51, 52, 53), false) AS t_src, coalesce(admimeth IN (67, 81), false) AS t_meth,
+        coalesce(disdest IN (51, 52, 53), false) AS t_dst
+    FROM coded),
+clean AS (
+    SELECT * EXCLUDE (t_src, t_meth, t_dst),
+        CASE WHEN NOT t_src AND t_dst AND NOT t_meth THEN 1 WHEN (t_src OR t_meth) AND t_dst THEN 2
+             WHEN (t_src OR t_meth) AND NOT t_dst THEN 3 ELSE 0 END AS transit,
+        coalesce(admidate, CASE WHEN epiorder = 1 AND NOT t_meth AND NOT t_src THEN epistart END) AS admidate_filled,
+        (study_id IS NOT NULL AND admidate IS NOT NULL AND procode3 IS NOT NULL AND epikey IS NOT NULL
+         AND epistart IS NOT NULL AND epiend IS NOT NULL) AND epistat = 3 AS epi_valid,
+        CAST(date_diff('day', epistart, epiend) AS INTEGER) AS epidur
+    FROM flags)"""
+
+# Spells per (patient, provider): position of each row and of the row that opened its spell.
+_SPELLS_CTE = _CLEAN_EPISODES_CTE + r""",
+spell_base AS (
+    SELECT DISTINCT epikey, fyear, study_id, procode3, epistart, epiend, epiorder, transit, admidate, admidate_filled,
+        dismeth, disdate, disdest, admimeth, admisorc, epi_valid
+    FROM clean WHERE length(study_id) < 12),
+positioned AS (
+    SELECT *, row_number() OVER (PARTITION BY study_id, procode3 ORDER BY epistart NULLS LAST, epiend NULLS LAST,
+        epiorder NULLS LAST, transit NULLS LAST, epikey NULLS LAST, fyear NULLS LAST, admidate NULLS LAST, disdate NULLS LAST,
+        dismeth NULLS LAST, disdest NULLS LAST, admimeth NULLS LAST, admisorc NULLS LAST, epi_valid NULLS LAST) AS pos
+    FROM spell_base),
+valid_rows AS (
+    SELECT *, lag(admidate) OVER w AS p_adm, lag(epistart) OVER w AS p_start, lag(dismeth) OVER w AS p_dm,
+        lag(epiend) OVER w AS p_end, row_number() OVER w AS vn
+    FROM positioned WHERE epi_valid WINDOW w AS (PARTITION BY study_id, procode3 ORDER BY pos)),
+opened AS (
+    SELECT *, vn = 1 OR NOT coalesce(admidate = p_adm OR epistart = p_start OR (p_dm IN ('8', '9') AND epistart = p_end), false) AS opens
+    FROM valid_rows),
+spell_ids AS (
+    SELECT study_id, procode3, pos,
+        CAST(max(CASE WHEN opens THEN pos END) OVER (PARTITION BY study_id, procode3 ORDER BY pos
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS INTEGER) AS spell_id
+    FROM opened),
+spelled AS (
+    SELECT p.*, s.spell_id FROM positioned p LEFT JOIN spell_ids s USING (study_id, procode3, pos))"""
+
+# One row per spell: opening row, last row, episode count and latest end.
+_SPELL_SUMMARY_CTE = _SPELLS_CTE + r""",
+spell_agg AS (
+    SELECT study_id, procode3, spell_id, count(*) AS n_episodes, max(pos) AS last_pos, max(epiend) AS max_epiend
+    FROM spelled WHERE spell_id IS NOT NULL GROUP BY study_id, procode3, spell_id),
+spell_summary AS (
+    SELECT a.study_id, a.procode3, a.spell_id, o.epikey AS first_epikey, o.admidate_filled, o.admimeth, o.admisorc,
+        a.n_episodes, l.disdate, l.disdest, l.dismeth, a.max_epiend
+    FROM spell_agg a
+    JOIN spelled o ON o.study_id = a.study_id AND o.procode3 = a.procode3 AND o.pos = a.spell_id
+    JOIN spelled l ON l.study_id = a.study_id AND l.procode3 = a.procode3 AND l.pos = a.last_pos)"""
+
+# Continuous inpatient spells: spells chained by transfers within three days, one row per chain.
+_CIPS_CTE = _SPELL_SUMMARY_CTE + r""",
+chain_pos AS (
+    SELECT *, row_number() OVER (PARTITION BY study_id ORDER BY admidate_filled NULLS LAST, max_epiend NULLS LAST,
+        procode3 NULLS LAST, spell_id NULLS LAST) AS cpos
+    FROM spell_summary),
+chain_prev AS (
+    SELECT *, lag(disdate) OVER w AS p_dis, lag(disdest) OVER w AS p_dest
+    FROM chain_pos WINDOW w AS (PARTITION BY study_id ORDER BY cpos)),
+chain_open AS (
+    SELECT *, cpos = 1 OR NOT coalesce(date_diff('day', p_dis, admidate_filled) <= 3
+        AND (coalesce(p_dest IN (51, 52, 53), false) OR coalesce(admisorc IN (51, 52, 53), false)
+             OR coalesce(admimeth IN (67, 81), false)), false) AS opens
+    FROM chain_prev),
+chained AS (
+    SELECT *, CAST(max(CASE WHEN opens THEN cpos END) OVER (PARTITION BY study_id ORDER BY cpos
+        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS INTEGER) AS cips_id
+    FROM chain_open),
+chain_agg AS (
+    SELECT study_id, cips_id, count(*) AS n_spells, max(cpos) AS last_cpos, max(disdate) AS disdate
+    FROM chained GROUP BY study_id, cips_id),
+cips AS (
+    SELECT a.study_id, a.cips_id, f.admidate_filled AS admidate, f.procode3 AS first_procode3, l.procode3 AS last_procode3,
+        a.n_spells, a.disdate, f.first_epikey
+    FROM chain_agg a
+    JOIN chained f ON f.study_id = a.study_id AND f.cpos = a.cips_id
+    JOIN chained l ON l.study_id = a.study_id AND l.cpos = a.last_cpos)"""
+
+# Cleaned episode rows, repeats kept.
+EPISODE_CLEAN_LOAD_SQL = f"""
+WITH {_CLEAN_EPISODES_CTE}
+SELECT epikey, fyear, study_id, procode3, epistart, epiend, admidate, disdate, admimeth, admisorc, disdest, transit,
+    admidate_filled, epi_valid, epidur, epidur < 0 AS epi_bad
+FROM clean
+"""
+
+
 def episode_clean_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean raw episodes and write them partitioned by financial year; returns the written table."""
     out_dir = out_dir or new_run_dir(spark, "clean_episodes")
@@ -480,6 +583,13 @@ def episode_unpivot_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return ep.unpivot_codes(Sources(spark, data_dir).apc_episodes)
 
 
+# Spell id per linkable episode.
+EPISODE_SPELLS_SQL = f"""
+WITH {_SPELLS_CTE}
+SELECT epikey, fyear, study_id, procode3, spell_id FROM spelled
+"""
+
+
 def episode_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hospital spell id per linkable episode."""
     return Study(spark, data_dir).episodes.spells().select("epikey", "fyear", "study_id", "procode3", "spell_id")
@@ -491,11 +601,25 @@ SPELL_SUMMARY_COLS = [
 ]
 
 
+# One row per spell.
+SPELL_SUMMARY_SQL = f"""
+WITH {_SPELL_SUMMARY_CTE}
+SELECT * FROM spell_summary
+"""
+
+
 def spell_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per spell: opening episode, count, last discharge, latest end."""
     return Study(spark, data_dir).episodes.spell_summary().select(*SPELL_SUMMARY_COLS)
 
 
+# One row per continuous inpatient spell.
+CONTINUOUS_INPATIENT_SPELLS_SQL = f"""
+WITH {_CIPS_CTE}
+SELECT study_id, cips_id, admidate, first_procode3, last_procode3, n_spells, disdate FROM cips
+"""
+
+
 def continuous_inpatient_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chains of spells joined by transfers, one row per chain."""
     return Study(spark, data_dir).episodes.cips().select(
@@ -503,6 +627,32 @@ def continuous_inpatient_spells(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+# Spells by provider spell number and admission date, chains by a two-day gap and transfer admission.
+SPELLS_SIMPLE_RULE_SQL = f"""
+WITH {_CLEAN_EPISODES_CTE},
+base AS (SELECT DISTINCT epikey, fyear, study_id, provspnops, procode3, admidate, epistart, disdate, admimeth
+         FROM clean WHERE length(study_id) < 12),
+ordered AS (
+    SELECT *, row_number() OVER w AS pos, lag(provspnops) OVER w AS p_sp, lag(procode3) OVER w AS p_pc, lag(admidate) OVER w AS p_adm
+    FROM base WINDOW w AS (PARTITION BY study_id ORDER BY admidate NULLS LAST, epistart NULLS LAST, epikey NULLS LAST, fyear NULLS LAST,
+        procode3 NULLS LAST, provspnops NULLS LAST, disdate NULLS LAST, admimeth NULLS LAST)),
+rows AS (
+    SELECT *, CAST(sum(CASE WHEN pos = 1 OR NOT coalesce(provspnops = p_sp AND procode3 = p_pc AND admidate = p_adm, false) THEN 1 ELSE 0 END)
+        OVER (PARTITION BY study_id ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS INTEGER) AS spell_no
+    FROM ordered),
+per_spell AS (
+    SELECT r.study_id, r.spell_no, f.admidate AS s_adm, f.admimeth AS s_meth, r.spell_dis FROM (
+        SELECT study_id, spell_no, min(pos) AS first_pos, max(disdate) AS spell_dis FROM rows GROUP BY study_id, spell_no) r
+    JOIN rows f ON f.study_id = r.study_id AND f.pos = r.first_pos),
+chains AS (
+    SELECT study_id, spell_no, CAST(sum(CASE WHEN p_dis IS NULL AND spell_no = 1 THEN 1
+            WHEN coalesce(date_diff('day', p_dis, s_adm) <= 2 AND s_meth = 81, false) THEN 0 ELSE 1 END)
+        OVER (PARTITION BY study_id ORDER BY spell_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS INTEGER) AS chain_no
+    FROM (SELECT *, lag(spell_dis) OVER (PARTITION BY study_id ORDER BY spell_no) AS p_dis FROM per_spell))
+SELECT r.epikey, r.fyear, r.study_id, r.spell_no, c.chain_no FROM rows r JOIN chains c USING (study_id, spell_no)
+"""
+
+
 def spells_simple_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alternative spell and chain numbering by provider spell number and a two-day transfer gap."""
     return ep.spells_simple(Study(spark, data_dir).episodes.clean)
@@ -519,6 +669,17 @@ def episode_cohort_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
     return ep.cohort_attrition(Study(spark, data_dir).episodes)
 
 
+# Chains of the same patient admitted in the 90 days from each chain's admission.
+CIPS_IN_NEXT_90_DAYS_SQL = f"""
+WITH {_CIPS_CTE}
+SELECT a.study_id, a.cips_id, CAST(count(DISTINCT b.cips_id) AS BIGINT) AS n_cips_90d
+FROM cips a LEFT JOIN cips b ON b.study_id = a.study_id
+    AND ((a.admidate IS NULL AND b.admidate IS NULL)
+         OR (b.admidate BETWEEN a.admidate AND a.admidate + INTERVAL 90 DAY))
+GROUP BY a.study_id, a.cips_id
+"""
+
+
 def cips_in_next_90_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chains admitted in the 90 days from each chain's admission."""
     return ep.distinct_in_window(Study(spark, data_dir).episodes.cips(), 90)
@@ -564,6 +725,13 @@ def episode_duplicate_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     return ep.duplicate_numbers(Study(spark, data_dir).episodes.scored)
 
 
+# Spells and spells without a discharge date per provider.
+MISSING_DISCHARGE_COUNT_SQL = f"""
+WITH {_SPELL_SUMMARY_CTE}
+SELECT procode3, count(*) AS spells, count_if(disdate IS NULL) AS no_discharge FROM spell_summary GROUP BY procode3
+"""
+
+
 def missing_discharge_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spells and spells without a discharge date per provider."""
     s = Study(spark, data_dir).episodes.spell_summary()
@@ -832,6 +1000,45 @@ def registry_primaries_clean(spark: SparkSession, data_dir: str, out_dir: str |
     return (write_stage(table, out_dir) if out_dir else table).select(*PRIMARY_COLS)
 
 
+# Cleaned revisions numbered per joint, with staged-procedure collapse and the primary link; shared by the
+# registry SQL below.
+_REVISIONS_SEQUENCED_CTE = r"""
+rv AS (
+    SELECT revision_procedure_id, NULLIF(NULLIF(NULLIF(nn_nid, 'NULL'), ''), 'NA') AS nn_nid,
+        NULLIF(NULLIF(NULLIF(joint, 'NULL'), ''), 'NA') AS joint, NULLIF(NULLIF(NULLIF(side, 'NULL'), ''), 'NA') AS side,
+        TRY_CAST(TRY_STRPTIME(substr(NULLIF(NULLIF(NULLIF(op_date, 'NULL'), ''), 'NA'), 1, 10), '%Y-%m-%d') AS DATE) AS op_date,
+        procedure_type, TRY_CAST(NULLIF(NULLIF(NULLIF(age_at_revision, 'NULL'), ''), 'NA') AS INTEGER) AS age_at_revision
+    FROM joint_revisions),
+ordered AS (
+    SELECT *, lag(procedure_type) OVER w AS prev_type, lag(op_date) OVER w AS prev_date
+    FROM rv WINDOW w AS (PARTITION BY nn_nid, joint, side ORDER BY op_date NULLS LAST, revision_procedure_id)),
+flagged AS (
+    SELECT *, coalesce(contains(procedure_type, 'Stage 2 of 2') AND contains(prev_type, 'Stage 1 of 2')
+                       AND date_diff('day', prev_date, op_date) < 365, false)
+              OR coalesce(contains(procedure_type, 'Re-operation other than Revision'), false) AS collapsed
+    FROM ordered),
+numbered AS (
+    SELECT *, CASE WHEN NOT collapsed THEN CAST(sum(CASE WHEN collapsed THEN 0 ELSE 1 END) OVER (
+                  PARTITION BY nn_nid, joint, side ORDER BY op_date NULLS LAST, revision_procedure_id
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS INTEGER) END AS seq
+    FROM flagged),
+recorded AS (
+    SELECT DISTINCT revision_procedure_id, NULLIF(NULLIF(NULLIF(nn_nid, 'NULL'), ''), 'NA') AS nn_nid
+    FROM joint_primaries WHERE revision_procedure_id IS NOT NULL),
+linked AS (
+    SELECT n.*, bool_or(coalesce(n.seq = 1 AND r.revision_procedure_id IS NOT NULL, false))
+                OVER (PARTITION BY n.nn_nid, n.joint, n.side) AS linked
+    FROM numbered n LEFT JOIN recorded r ON r.revision_procedure_id = n.revision_procedure_id AND r.nn_nid = n.nn_nid),
+sequenced AS (
+    SELECT *, CASE WHEN seq IS NULL THEN NULL WHEN linked THEN least(seq, 3) ELSE 0 END AS revno FROM linked)"""
+
+# Revisions numbered per joint with collapse flag, primary link and capped revision number.
+REVISION_SEQUENCE_SQL = f"""
+WITH {_REVISIONS_SEQUENCED_CTE}
+SELECT revision_procedure_id, nn_nid, joint, side, op_date, collapsed, seq, linked, revno FROM sequenced
+"""
+
+
 def revision_sequence(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write and return revisions with numbering, collapse flag, link flag and capped revision number."""
     table = Study(spark, data_dir).sequenced()
@@ -890,11 +1097,34 @@ def revision_reason_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.orderBy("joint", "reason_rank").select("joint", "reason", "n", "pct")
 
 
+# First linked revision per patient and joint type in the cohort window, aged 18 to 105.
+FIRST_REVISION_COHORT_SQL = f"""
+WITH {_REVISIONS_SEQUENCED_CTE},
+reasons AS ({REVISION_REASON_SQL})
+SELECT nn_nid, joint, revision_procedure_id, side, op_date, reason FROM (
+    SELECT s.*, r.reason, row_number() OVER (PARTITION BY s.nn_nid, s.joint ORDER BY s.op_date, s.revision_procedure_id) AS rn
+    FROM sequenced s JOIN reasons r USING (revision_procedure_id)
+    WHERE s.revno = 1 AND s.op_date BETWEEN DATE '2009-01-01' AND DATE '2019-06-30' AND s.age_at_revision BETWEEN 18 AND 105)
+WHERE rn = 1
+"""
+
+
 def first_revision_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's first linked revision per joint type in the cohort window."""
     return Study(spark, data_dir).first_revisions().select("nn_nid", "joint", "revision_procedure_id", "side", "op_date", "reason")
 
 
+# Earliest second and third-or-later knee revision per patient and side in the cohort window.
+LATER_REVISION_COHORTS_SQL = f"""
+WITH {_REVISIONS_SEQUENCED_CTE}
+SELECT revision_procedure_id, nn_nid, side, cohort, op_date FROM (
+    SELECT *, row_number() OVER (PARTITION BY nn_nid, side, cohort ORDER BY op_date, revision_procedure_id) AS rn
+    FROM (SELECT *, CASE WHEN revno = 2 THEN 'second' ELSE 'third_plus' END AS cohort FROM sequenced
+          WHERE joint = 'knee' AND op_date BETWEEN DATE '2009-01-01' AND DATE '2019-06-30' AND revno IN (2, 3)))
+WHERE rn = 1
+"""
+
+
 def later_revision_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Second and third-or-later knee revision cohorts."""
     return rg.later_revision_cohorts(Study(spark, data_dir).sequenced()).select(
@@ -902,6 +1132,35 @@ def later_revision_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# Revisions left per joint after each cumulative step to the first-revision cohort.
+REGISTRY_ATTRITION_SQL = f"""
+WITH {_REVISIONS_SEQUENCED_CTE},
+firsts AS (
+    SELECT revision_procedure_id FROM (
+        SELECT *, row_number() OVER (PARTITION BY nn_nid, joint ORDER BY op_date, revision_procedure_id) AS rn FROM sequenced
+        WHERE revno = 1 AND op_date BETWEEN DATE '2009-01-01' AND DATE '2019-06-30' AND age_at_revision BETWEEN 18 AND 105)
+    WHERE rn = 1),
+steps AS (
+    SELECT s.joint,
+        count(*) AS s1,
+        count_if(NOT collapsed) AS s2,
+        count_if(NOT collapsed AND linked) AS s3,
+        count_if(NOT collapsed AND linked AND revno = 1) AS s4,
+        count_if(NOT collapsed AND linked AND revno = 1 AND op_date BETWEEN DATE '2009-01-01' AND DATE '2019-06-30') AS s5,
+        count_if(NOT collapsed AND linked AND revno = 1 AND op_date BETWEEN DATE '2009-01-01' AND DATE '2019-06-30'
+                 AND age_at_revision BETWEEN 18 AND 105) AS s6,
+        count_if(NOT collapsed AND linked AND revno = 1 AND op_date BETWEEN DATE '2009-01-01' AND DATE '2019-06-30'
+                 AND age_at_revision BETWEEN 18 AND 105 AND f.revision_procedure_id IS NOT NULL) AS s7
+    FROM sequenced s LEFT JOIN firsts f USING (revision_procedure_id) GROUP BY s.joint),
+long AS (
+    SELECT joint, CAST(substr(step, 2) AS INTEGER) AS step, CAST(remaining AS BIGINT) AS remaining
+    FROM steps UNPIVOT (remaining FOR step IN (s1, s2, s3, s4, s5, s6, s7)))
+SELECT joint, step, remaining,
+    CAST(coalesce(lag(remaining) OVER (PARTITION BY joint ORDER BY step) - remaining, 0) AS BIGINT) AS excluded
+FROM long
+"""
+
+
 def registry_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revisions left after each step to the first-revision cohort, per joint."""
     return rg.registry_attrition(Study(spark, data_dir).sequenced())

@@ -257,6 +257,11 @@ def weighted_index(cohort: DataFrame, lookback: DataFrame, code_groups: DataFram
 
 # ------------------------------------------------------------------------------------- spells and chains
 
+# Episode order within a patient's stay at one provider, then the remaining spell columns so that copies of an
+# episode that differ only in those columns always sort the same way.
+SPELL_ORDER = ["epistart", "epiend", "epiorder", "transit", "epikey", "fyear"]
+SPELL_TIE_BREAK = ["admidate", "disdate", "dismeth", "disdest", "admimeth", "admisorc", "epi_valid"]
+
 SPELL_COLUMNS = [
     "epikey", "fyear", "study_id", "procode3", "epistart", "epiend", "epiorder", "transit", "admidate",
     "admidate_filled", "dismeth", "disdate", "disdest", "admimeth", "admisorc", "epi_valid",
@@ -266,7 +271,7 @@ SPELL_COLUMNS = [
 def spells(clean: DataFrame) -> DataFrame:
     """Label hospital spells per (study_id, procode3); one row per distinct linkable episode.
 
-    Order: epistart, epiend, epiorder, transit, epikey, fyear (NULLs last).  A valid row continues the
+    Order: epistart, epiend, epiorder, transit, epikey, fyear, then the other columns (NULLs last).  A valid row continues the
     previous valid row's spell when the admission date is equal, or the start is equal, or the previous
     discharge method is 8/9 with this start on the previous end.  spell_id is the position of the opening
     row; invalid rows get NULL.  ``pos`` keeps each row's position.
@@ -282,7 +287,7 @@ def spells(clean: DataFrame) -> DataFrame:
 
     return islands(
         base, ["study_id", "procode3"],
-        ["epistart", "epiend", "epiorder", "transit", "epikey", "fyear"],
+        [*SPELL_ORDER, *SPELL_TIE_BREAK],
         ["admidate", "epistart", "dismeth", "epiend"], continues,
         valid=F.col("epi_valid"), out="spell_id", position="pos",
     )
@@ -350,8 +355,9 @@ def cips_summary(chained: DataFrame) -> DataFrame:
 def spells_simple(clean: DataFrame, gap_days: int = 2, transfer_method: int = 81) -> DataFrame:
     """Alternative numbering: spells by equal provider spell number, provider and admission date; chains by a
     gap of at most ``gap_days`` days and a transfer admission method.  Dense numbers per patient."""
-    base = clean.filter(linkable(F.col("study_id"))).dropDuplicates()
-    base = base.select("epikey", "fyear", "study_id", "provspnops", "procode3", "admidate", "epistart", "disdate", "admimeth")
+    base = clean.filter(linkable(F.col("study_id"))).select(
+        "epikey", "fyear", "study_id", "provspnops", "procode3", "admidate", "epistart", "disdate", "admimeth"
+    ).dropDuplicates()
 
     def same_spell(prev: Column) -> Column:
         return (
@@ -361,7 +367,7 @@ def spells_simple(clean: DataFrame, gap_days: int = 2, transfer_method: int = 81
         )
 
     rows = islands(
-        base, ["study_id"], ["admidate", "epistart", "epikey", "fyear"],
+        base, ["study_id"], ["admidate", "epistart", "epikey", "fyear", "procode3", "provspnops", "disdate", "admimeth"],
         ["provspnops", "procode3", "admidate"], same_spell, out="spell_no", numbering="dense", position="pos",
     )
     per_spell = rows.groupBy("study_id", "spell_no").agg(

@@ -205,7 +205,7 @@ spell_agg AS (
     FROM spelled WHERE spell_id IS NOT NULL GROUP BY study_id, procode3, spell_id),
 spell_summary AS (
     SELECT a.study_id, a.procode3, a.spell_id, o.epikey AS first_epikey, o.admidate_filled, o.admimeth, o.admisorc,
-        a.n_episodes, l.disdate, l.disdest, l.dismeth, a.max_epiend
+        a.n_episodes, l.disdate, l.disdest, l.dismeth, a.max_epiend, o.fyear AS first_fyear
     FROM spell_agg a
     JOIN spelled o ON o.study_id = a.study_id AND o.procode3 = a.procode3 AND o.pos = a.spell_id
     JOIN spelled l ON l.study_id = a.study_id AND l.procode3 = a.procode3 AND l.pos = a.last_pos)"""
@@ -233,7 +233,7 @@ chain_agg AS (
     FROM chained GROUP BY study_id, cips_id),
 cips AS (
     SELECT a.study_id, a.cips_id, f.admidate_filled AS admidate, f.procode3 AS first_procode3, l.procode3 AS last_procode3,
-        a.n_spells, a.disdate, f.first_epikey
+        a.n_spells, a.disdate, f.first_epikey, f.first_fyear
     FROM chain_agg a
     JOIN chained f ON f.study_id = a.study_id AND f.cpos = a.cips_id
     JOIN chained l ON l.study_id = a.study_id AND l.cpos = a.last_cpos)"""
@@ -255,9 +255,9 @@ def episode_clean_load(spark: SparkSession, data_dir: str, out_dir: str | None =
     return written.select(*ep.CLEAN_COLUMNS)
 
 
-# Quality flags and score per episode row.
-EPISODE_ROW_QUALITY_SQL = r"""
-WITH scored AS (
+# Episode rows with the fourteen quality flags and their NULL-propagating sum rq; shared by the SQL below.
+_SCORED_EPISODES_CTE = r"""
+scored AS (
     SELECT *, rq1 + rq2 + rq3 + rq4 + rq5 + rq6 + rq7 + rq8 + rq9 + rq10 + rq11 + rq12 + rq13 + rq14 AS rq FROM (
         SELECT epikey, fyear, study_id, procode3, epistart, epiend,
             CAST(admimeth_c IS NULL AS INTEGER) AS rq1, CAST(admisorc_c IS NULL AS INTEGER) AS rq2,
@@ -272,7 +272,12 @@ WITH scored AS (
         FROM (SELECT * REPLACE (CASE WHEN epistart IN (DATE '1800-01-01', DATE '1801-01-01', DATE '1600-01-01', DATE '1582-10-15') THEN NULL ELSE epistart END AS epistart, CASE WHEN epiend IN (DATE '1800-01-01', DATE '1801-01-01', DATE '1600-01-01', DATE '1582-10-15') THEN NULL ELSE epiend END AS epiend, CASE WHEN admidate IN (DATE '1800-01-01', DATE '1801-01-01', DATE '1600-01-01', DATE '1582-10-15') THEN NULL ELSE admidate END AS admidate,
                                 CASE WHEN disdate IN (DATE '1800-01-01', DATE '1801-01-01', DATE '1600-01-01', DATE '1582-10-15') THEN NULL ELSE disdate END AS disdate, CASE WHEN opdate_01 IN (DATE '1800-01-01', DATE '1801-01-01', DATE '1600-01-01', DATE '1582-10-15') THEN NULL ELSE opdate_01 END AS opdate_01),
                      CASE WHEN admimeth IN ('98', '99') THEN NULL ELSE TRY_CAST(CASE admimeth WHEN '2A' THEN '66' WHEN '2B' THEN '67' WHEN '2C' THEN '68' WHEN '2D' THEN '69' ELSE admimeth END AS INTEGER) END AS admimeth_c, CASE WHEN admisorc IN ('98', '99') THEN NULL ELSE TRY_CAST(admisorc AS INTEGER) END AS admisorc_c, CASE WHEN disdest IN ('98', '99') THEN NULL ELSE TRY_CAST(disdest AS INTEGER) END AS disdest_c
-              FROM apc_episodes)))
+              FROM apc_episodes)))"""
+
+
+# Quality flags and score per episode row.
+EPISODE_ROW_QUALITY_SQL = f"""
+WITH {_SCORED_EPISODES_CTE}
 SELECT epikey, fyear, rq4, rq9, rq10, rq14, rq FROM scored
 """
 
@@ -283,23 +288,8 @@ def episode_row_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Best-quality copy per patient, provider, start and end.
-EPISODE_BEST_COPY_SQL = r"""
-WITH scored AS (
-    SELECT *, rq1 + rq2 + rq3 + rq4 + rq5 + rq6 + rq7 + rq8 + rq9 + rq10 + rq11 + rq12 + rq13 + rq14 AS rq FROM (
-        SELECT epikey, fyear, study_id, procode3, epistart, epiend,
-            CAST(admimeth_c IS NULL AS INTEGER) AS rq1, CAST(admisorc_c IS NULL AS INTEGER) AS rq2,
-            CAST(disdest_c IS NULL AS INTEGER) AS rq3,
-            CASE WHEN startage IS NULL OR NOT (startage > 18 AND startage < 105) THEN 1 ELSE 0 END AS rq4,
-            CASE WHEN admidate IS NULL OR NOT (admidate > DATE '1998-01-01' AND admidate < DATE '2022-01-01') THEN 1 ELSE 0 END AS rq5, CASE WHEN disdate IS NULL OR NOT (disdate > DATE '1998-01-01' AND disdate < DATE '2022-01-01') THEN 1 ELSE 0 END AS rq6,
-            CASE WHEN epistart IS NULL OR NOT (epistart > DATE '1998-01-01' AND epistart < DATE '2022-01-01') THEN 1 ELSE 0 END AS rq7, CASE WHEN epiend IS NULL OR NOT (epiend > DATE '1998-01-01' AND epiend < DATE '2022-01-01') THEN 1 ELSE 0 END AS rq8,
-            CAST(NOT (mainspef = '110' OR tretspef = '110') AS INTEGER) AS rq9,
-            CAST(opertn_01 IN ('', '-') AS INTEGER) AS rq10,
-            CAST(diag_01 = '' AS INTEGER) AS rq11, CAST(diag_02 = '' AS INTEGER) AS rq12, CAST(diag_03 = '' AS INTEGER) AS rq13,
-            CASE WHEN opdate_01 IS NULL OR NOT (opdate_01 > DATE '1998-01-01' AND opdate_01 < DATE '2022-01-01') THEN 1 ELSE 0 END AS rq14
-        FROM (SELECT * REPLACE (CASE WHEN epistart IN (DATE '1800-01-01', DATE '1801-01-01', DATE '1600-01-01', DATE '1582-10-15') THEN NULL ELSE epistart END AS epistart, CASE WHEN epiend IN (DATE '1800-01-01', DATE '1801-01-01', DATE '1600-01-01', DATE '1582-10-15') THEN NULL ELSE epiend END AS epiend, CASE WHEN admidate IN (DATE '1800-01-01', DATE '1801-01-01', DATE '1600-01-01', DATE '1582-10-15') THEN NULL ELSE admidate END AS admidate,
-                                CASE WHEN disdate IN (DATE '1800-01-01', DATE '1801-01-01', DATE '1600-01-01', DATE '1582-10-15') THEN NULL ELSE disdate END AS disdate, CASE WHEN opdate_01 IN (DATE '1800-01-01', DATE '1801-01-01', DATE '1600-01-01', DATE '1582-10-15') THEN NULL ELSE opdate_01 END AS opdate_01),
-                     CASE WHEN admimeth IN ('98', '99') THEN NULL ELSE TRY_CAST(CASE admimeth WHEN '2A' THEN '66' WHEN '2B' THEN '67' WHEN '2C' THEN '68' WHEN '2D' THEN '69' ELSE admimeth END AS INTEGER) END AS admimeth_c, CASE WHEN admisorc IN ('98', '99') THEN NULL ELSE TRY_CAST(admisorc AS INTEGER) END AS admisorc_c, CASE WHEN disdest IN ('98', '99') THEN NULL ELSE TRY_CAST(disdest AS INTEGER) END AS disdest_c
-              FROM apc_episodes)))
+EPISODE_BEST_COPY_SQL = f"""
+WITH {_SCORED_EPISODES_CTE}
 SELECT study_id, procode3, epistart, epiend, epikey, fyear, rq FROM (
     SELECT *, row_number() OVER (PARTITION BY study_id, procode3, epistart, epiend ORDER BY rq NULLS LAST, epikey, fyear) AS rn
     FROM scored WHERE length(study_id) < 12)
@@ -389,9 +379,10 @@ def episode_laterality(spark: SparkSession, data_dir: str) -> DataFrame:
     return ep.laterality(Sources(spark, data_dir).apc_episodes)
 
 
-# Comorbidity and frailty groups in the five years before each replacement episode.
-LOOKBACK_COMORBIDITY_SQL = r"""
-WITH prefixes AS (SELECT DISTINCT family, group_name, trim(code_prefix) AS prefix FROM code_groups WHERE trim(code_prefix) <> ''),
+# Code-group history of linkable episodes, the replacement cohort (jr 1-4) and its look-back and look-forward
+# groups; shared by the episode SQL below.
+_REPLACEMENT_HISTORY_CTE = r"""
+prefixes AS (SELECT DISTINCT family, group_name, trim(code_prefix) AS prefix FROM code_groups WHERE trim(code_prefix) <> ''),
 hist AS (
     SELECT epikey, fyear, study_id, epistart, diag_01, diag_02, diag_03, diag_04, diag_05, diag_06, diag_07, diag_08, diag_09, diag_10, diag_11, diag_12, diag_13, diag_14, diag_15, diag_16, diag_17, diag_18, diag_19, diag_20 FROM (
         SELECT * REPLACE (CASE WHEN epistart IN (DATE '1800-01-01', DATE '1801-01-01', DATE '1600-01-01', DATE '1582-10-15') THEN NULL ELSE epistart END AS epistart) FROM apc_episodes)
@@ -416,7 +407,24 @@ cohort AS (SELECT DISTINCT h.epikey, h.fyear, h.study_id, h.epistart FROM hist h
 lookback AS (
     SELECT DISTINCT c.epikey, c.fyear, t.group_name FROM cohort c JOIN hist_tags t
     ON c.study_id = t.study_id AND t.h_day BETWEEN c.epistart - 1826 AND c.epistart
-    WHERE t.family IN ('comorbidity', 'frailty'))
+    WHERE t.family IN ('comorbidity', 'frailty')),
+lookforward AS (
+    SELECT DISTINCT c.epikey, c.fyear, t.group_name FROM cohort c JOIN hist_tags t
+    ON c.study_id = t.study_id AND t.h_day BETWEEN c.epistart AND c.epistart + 90
+    WHERE t.family = 'complication')"""
+
+# The history plus the weighted comorbidity score per cohort episode.
+_COMORBIDITY_INDEX_CTE = _REPLACEMENT_HISTORY_CTE + r""",
+weights AS (SELECT group_name, max(weight) AS weight FROM code_groups WHERE family = 'comorbidity' GROUP BY group_name),
+scores AS (
+    SELECT l.epikey, l.fyear,
+        sum(CASE WHEN l.group_name = 'cm11' AND EXISTS (SELECT 1 FROM lookback m WHERE m.epikey = l.epikey
+                 AND m.fyear = l.fyear AND m.group_name = 'cm15') THEN 0 ELSE w.weight END) AS s
+    FROM lookback l JOIN weights w ON l.group_name = w.group_name GROUP BY l.epikey, l.fyear)"""
+
+# Comorbidity and frailty groups in the five years before each replacement episode.
+LOOKBACK_COMORBIDITY_SQL = f"""
+WITH {_REPLACEMENT_HISTORY_CTE}
 SELECT * FROM lookback
 """
 
@@ -427,36 +435,9 @@ def lookback_comorbidity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Complication groups in the 90 days after each replacement episode.
-LOOKFORWARD_COMPLICATIONS_SQL = r"""
-WITH prefixes AS (SELECT DISTINCT family, group_name, trim(code_prefix) AS prefix FROM code_groups WHERE trim(code_prefix) <> ''),
-hist AS (
-    SELECT epikey, fyear, study_id, epistart, diag_01, diag_02, diag_03, diag_04, diag_05, diag_06, diag_07, diag_08, diag_09, diag_10, diag_11, diag_12, diag_13, diag_14, diag_15, diag_16, diag_17, diag_18, diag_19, diag_20 FROM (
-        SELECT * REPLACE (CASE WHEN epistart IN (DATE '1800-01-01', DATE '1801-01-01', DATE '1600-01-01', DATE '1582-10-15') THEN NULL ELSE epistart END AS epistart) FROM apc_episodes)
-    WHERE length(study_id) < 12 AND epistart IS NOT NULL),
-hist_tags AS (
-    SELECT DISTINCT study_id, h_day, family, group_name FROM (
-        SELECT DISTINCT study_id, epistart AS h_day, left(trim(code), 4) AS code
-        FROM (SELECT study_id, epistart, unnest([diag_01, diag_02, diag_03, diag_04, diag_05, diag_06, diag_07, diag_08, diag_09, diag_10, diag_11, diag_12, diag_13, diag_14, diag_15, diag_16, diag_17, diag_18, diag_19, diag_20]) AS code FROM hist)
-        WHERE code IS NOT NULL AND left(trim(code), 4) NOT IN ('', '-', '&', '.')) c
-    JOIN prefixes ON starts_with(c.code, prefixes.prefix)
-    WHERE family IN ('comorbidity', 'frailty', 'complication')),
-proc_groups AS (
-    SELECT DISTINCT epikey, fyear, group_name FROM (
-        SELECT DISTINCT epikey, fyear, left(trim(code), 4) AS code
-        FROM (SELECT epikey, fyear, unnest([opertn_01, opertn_02, opertn_03, opertn_04, opertn_05, opertn_06, opertn_07, opertn_08, opertn_09, opertn_10, opertn_11, opertn_12, opertn_13, opertn_14, opertn_15, opertn_16, opertn_17, opertn_18, opertn_19, opertn_20, opertn_21, opertn_22, opertn_23, opertn_24]) AS code FROM apc_episodes)
-        WHERE code IS NOT NULL AND left(trim(code), 4) NOT IN ('', '-', '&', '.')) c
-    JOIN prefixes ON starts_with(c.code, prefixes.prefix) AND prefixes.family = 'procedure'),
-replacement AS (
-    SELECT epikey, fyear FROM proc_groups GROUP BY epikey, fyear
-    HAVING bool_or(group_name IN ('hip_primary', 'knee_primary', 'hip_revision', 'knee_revision'))),
-cohort AS (SELECT DISTINCT h.epikey, h.fyear, h.study_id, h.epistart FROM hist h JOIN replacement USING (epikey, fyear)),
-lookback AS (
-    SELECT DISTINCT c.epikey, c.fyear, t.group_name FROM cohort c JOIN hist_tags t
-    ON c.study_id = t.study_id AND t.h_day BETWEEN c.epistart - 1826 AND c.epistart
-    WHERE t.family IN ('comorbidity', 'frailty'))
-SELECT DISTINCT c.epikey, c.fyear, t.group_name FROM cohort c JOIN hist_tags t
-ON c.study_id = t.study_id AND t.h_day BETWEEN c.epistart AND c.epistart + 90
-WHERE t.family = 'complication'
+LOOKFORWARD_COMPLICATIONS_SQL = f"""
+WITH {_REPLACEMENT_HISTORY_CTE}
+SELECT * FROM lookforward
 """
 
 
@@ -466,39 +447,8 @@ def lookforward_complications(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Weighted comorbidity index and band per replacement episode.
-WEIGHTED_COMORBIDITY_INDEX_SQL = r"""
-WITH prefixes AS (SELECT DISTINCT family, group_name, trim(code_prefix) AS prefix FROM code_groups WHERE trim(code_prefix) <> ''),
-hist AS (
-    SELECT epikey, fyear, study_id, epistart, diag_01, diag_02, diag_03, diag_04, diag_05, diag_06, diag_07, diag_08, diag_09, diag_10, diag_11, diag_12, diag_13, diag_14, diag_15, diag_16, diag_17, diag_18, diag_19, diag_20 FROM (
-        SELECT * REPLACE (CASE WHEN epistart IN (DATE '1800-01-01', DATE '1801-01-01', DATE '1600-01-01', DATE '1582-10-15') THEN NULL ELSE epistart END AS epistart) FROM apc_episodes)
-    WHERE length(study_id) < 12 AND epistart IS NOT NULL),
-hist_tags AS (
-    SELECT DISTINCT study_id, h_day, family, group_name FROM (
-        SELECT DISTINCT study_id, epistart AS h_day, left(trim(code), 4) AS code
-        FROM (SELECT study_id, epistart, unnest([diag_01, diag_02, diag_03, diag_04, diag_05, diag_06, diag_07, diag_08, diag_09, diag_10, diag_11, diag_12, diag_13, diag_14, diag_15, diag_16, diag_17, diag_18, diag_19, diag_20]) AS code FROM hist)
-        WHERE code IS NOT NULL AND left(trim(code), 4) NOT IN ('', '-', '&', '.')) c
-    JOIN prefixes ON starts_with(c.code, prefixes.prefix)
-    WHERE family IN ('comorbidity', 'frailty', 'complication')),
-proc_groups AS (
-    SELECT DISTINCT epikey, fyear, group_name FROM (
-        SELECT DISTINCT epikey, fyear, left(trim(code), 4) AS code
-        FROM (SELECT epikey, fyear, unnest([opertn_01, opertn_02, opertn_03, opertn_04, opertn_05, opertn_06, opertn_07, opertn_08, opertn_09, opertn_10, opertn_11, opertn_12, opertn_13, opertn_14, opertn_15, opertn_16, opertn_17, opertn_18, opertn_19, opertn_20, opertn_21, opertn_22, opertn_23, opertn_24]) AS code FROM apc_episodes)
-        WHERE code IS NOT NULL AND left(trim(code), 4) NOT IN ('', '-', '&', '.')) c
-    JOIN prefixes ON starts_with(c.code, prefixes.prefix) AND prefixes.family = 'procedure'),
-replacement AS (
-    SELECT epikey, fyear FROM proc_groups GROUP BY epikey, fyear
-    HAVING bool_or(group_name IN ('hip_primary', 'knee_primary', 'hip_revision', 'knee_revision'))),
-cohort AS (SELECT DISTINCT h.epikey, h.fyear, h.study_id, h.epistart FROM hist h JOIN replacement USING (epikey, fyear)),
-lookback AS (
-    SELECT DISTINCT c.epikey, c.fyear, t.group_name FROM cohort c JOIN hist_tags t
-    ON c.study_id = t.study_id AND t.h_day BETWEEN c.epistart - 1826 AND c.epistart
-    WHERE t.family IN ('comorbidity', 'frailty')),
-weights AS (SELECT group_name, max(weight) AS weight FROM code_groups WHERE family = 'comorbidity' GROUP BY group_name),
-scores AS (
-    SELECT l.epikey, l.fyear,
-        sum(CASE WHEN l.group_name = 'cm11' AND EXISTS (SELECT 1 FROM lookback m WHERE m.epikey = l.epikey
-                 AND m.fyear = l.fyear AND m.group_name = 'cm15') THEN 0 ELSE w.weight END) AS s
-    FROM lookback l JOIN weights w ON l.group_name = w.group_name GROUP BY l.epikey, l.fyear)
+WEIGHTED_COMORBIDITY_INDEX_SQL = f"""
+WITH {_COMORBIDITY_INDEX_CTE}
 SELECT c.epikey, c.fyear, CAST(greatest(coalesce(s, 0), 0) AS INTEGER) AS cci,
     CASE WHEN greatest(coalesce(s, 0), 0) = 0 THEN '0' ELSE '1+' END AS cci_band
 FROM (SELECT DISTINCT epikey, fyear FROM cohort) c LEFT JOIN scores USING (epikey, fyear)
@@ -604,7 +554,9 @@ SPELL_SUMMARY_COLS = [
 # One row per spell.
 SPELL_SUMMARY_SQL = f"""
 WITH {_SPELL_SUMMARY_CTE}
-SELECT * FROM spell_summary
+SELECT study_id, procode3, spell_id, first_epikey, admidate_filled, admimeth, admisorc, n_episodes, disdate, disdest,
+    dismeth, max_epiend
+FROM spell_summary
 """
 
 
@@ -658,6 +610,50 @@ def spells_simple_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     return ep.spells_simple(Study(spark, data_dir).episodes.clean)
 
 
+# Replacement episodes kept as best copies with jr, index, look-back and look-forward counts, chain dates and
+# stay; shared by the working-table SQL below.
+_WORKING_TABLE_CTE = _CIPS_CTE + ",\n" + _COMORBIDITY_INDEX_CTE + ",\n" + _SCORED_EPISODES_CTE + r""",
+best AS (
+    SELECT DISTINCT epikey, fyear FROM (
+        SELECT *, row_number() OVER (PARTITION BY study_id, procode3, epistart, epiend ORDER BY rq NULLS LAST, epikey, fyear) AS rn
+        FROM scored WHERE length(study_id) < 12)
+    WHERE rn = 1),
+jr AS (
+    SELECT epikey, fyear, CASE WHEN bool_or(group_name = 'hip_primary') THEN 1 WHEN bool_or(group_name = 'knee_primary') THEN 3
+        WHEN bool_or(group_name = 'hip_revision') THEN 2 WHEN bool_or(group_name = 'knee_revision') THEN 4 ELSE 0 END AS jr
+    FROM proc_groups GROUP BY epikey, fyear),
+base AS (
+    SELECT epikey, fyear, study_id FROM (
+        SELECT c.*, row_number() OVER (PARTITION BY c.epikey, c.fyear ORDER BY c.study_id, c.epistart) AS rn
+        FROM cohort c JOIN best USING (epikey, fyear))
+    WHERE rn = 1),
+n_back AS (SELECT epikey, fyear, CAST(count(*) AS INTEGER) AS n FROM lookback GROUP BY epikey, fyear),
+n_fwd AS (SELECT epikey, fyear, CAST(count(*) AS INTEGER) AS n FROM lookforward GROUP BY epikey, fyear),
+chain_of AS (
+    SELECT epikey, fyear, cips_admidate, cips_disdate FROM (
+        SELECT first_epikey AS epikey, first_fyear AS fyear, admidate AS cips_admidate, disdate AS cips_disdate,
+            row_number() OVER (PARTITION BY first_epikey, first_fyear ORDER BY admidate NULLS LAST, disdate NULLS LAST) AS rn
+        FROM cips)
+    WHERE rn = 1),
+working AS (
+    SELECT b.epikey, b.fyear, b.study_id, jr.jr, CAST(greatest(coalesce(sc.s, 0), 0) AS INTEGER) AS cci,
+        coalesce(n_back.n, 0) AS n_lookback, coalesce(n_fwd.n, 0) AS n_complications, ch.cips_admidate, ch.cips_disdate,
+        CASE WHEN abs(date_diff('day', ch.cips_admidate, ch.cips_disdate)) <= 365
+             THEN CAST(abs(date_diff('day', ch.cips_admidate, ch.cips_disdate)) AS INTEGER) END AS los
+    FROM base b
+    LEFT JOIN jr USING (epikey, fyear)
+    LEFT JOIN scores sc USING (epikey, fyear)
+    LEFT JOIN n_back USING (epikey, fyear)
+    LEFT JOIN n_fwd USING (epikey, fyear)
+    LEFT JOIN chain_of ch USING (epikey, fyear))"""
+
+# The analysis episode table.
+EPISODE_WORKING_TABLE_SQL = f"""
+WITH {_WORKING_TABLE_CTE}
+SELECT * FROM working
+"""
+
+
 def episode_working_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write and return the analysis episode table."""
     table = Study(spark, data_dir).working()
@@ -685,12 +681,34 @@ def cips_in_next_90_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return ep.distinct_in_window(Study(spark, data_dir).episodes.cips(), 90)
 
 
+# Days in hospital within 90 days of each replacement admission, stays clipped at the window end.
+HOSPITAL_DAYS_90D_SQL = f"""
+WITH {_WORKING_TABLE_CTE}
+SELECT w.epikey, w.fyear, CAST(coalesce(sum(greatest(0, date_diff('day', c.admidate, least(c.disdate, w.cips_admidate + 90)))), 0) AS INTEGER) AS days_90d
+FROM (SELECT DISTINCT epikey, fyear, study_id, cips_admidate FROM working WHERE cips_admidate IS NOT NULL) w
+LEFT JOIN cips c ON c.study_id = w.study_id AND c.admidate BETWEEN w.cips_admidate AND w.cips_admidate + 90
+GROUP BY w.epikey, w.fyear
+"""
+
+
 def hospital_days_90d(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days in hospital within 90 days of each replacement admission."""
     m = Study(spark, data_dir).episodes
     return ep.hospital_days(m.working_table(), m.cips(), 90)
 
 
+# Chains admitted within 30 and 90 days after each replacement stay's discharge.
+READMISSION_AFTER_REPLACEMENT_SQL = f"""
+WITH {_WORKING_TABLE_CTE}
+SELECT w.epikey, w.fyear,
+    CAST(coalesce(count_if(date_diff('day', w.cips_disdate, c.admidate) <= 30), 0) AS BIGINT) AS n30,
+    CAST(coalesce(count_if(date_diff('day', w.cips_disdate, c.admidate) <= 90), 0) AS BIGINT) AS n90
+FROM (SELECT DISTINCT epikey, fyear, study_id, cips_disdate FROM working WHERE cips_disdate IS NOT NULL) w
+LEFT JOIN cips c ON c.study_id = w.study_id AND c.admidate BETWEEN w.cips_disdate AND w.cips_disdate + 90
+GROUP BY w.epikey, w.fyear
+"""
+
+
 def readmission_after_replacement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chains admitted within 30 and 90 days of each replacement stay's discharge."""
     m = Study(spark, data_dir).episodes

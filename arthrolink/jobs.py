@@ -1261,6 +1261,72 @@ def partial_knee_year_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------------------------------------ linkage
 
+# Deaths, nearest working-table episode and best questionnaire for a registry cohort named ``linkage_cohort``
+# (one row per cohort key ``cohort_key`` with nn_nid and op_date); shared by the linkage SQL below.
+_LINKAGE_CTE = r"""
+clean_deaths AS (
+    SELECT study_id, dod FROM (
+        SELECT *, row_number() OVER (PARTITION BY study_id ORDER BY
+            CASE match_rank WHEN 1 THEN 1 WHEN 8 THEN 2 WHEN 0 THEN 3 ELSE 4 END, dod NULLS LAST, death_id) AS rn
+        FROM (SELECT DISTINCT * FROM death_records WHERE length(study_id) < 12))
+    WHERE rn = 1),
+clean_proms AS (
+    SELECT proms_serial_no, epikey, episode_match_rank, q2_score - q1_score AS change,
+        CASE WHEN q1_completed_date BETWEEN DATE '2009-01-01' AND DATE '2022-07-01' THEN q1_completed_date END AS q1_date,
+        CASE WHEN q2_completed_date BETWEEN DATE '2009-01-01' AND DATE '2022-07-01' THEN q2_completed_date END AS q2_date
+    FROM prom_records),
+with_deaths AS (
+    SELECT c.*, d.dod FROM linkage_cohort c LEFT JOIN clean_deaths d ON d.study_id = c.nn_nid
+    WHERE d.dod IS NULL OR d.dod >= c.op_date),
+episode_candidates AS (
+    SELECT x.cohort_key, w.epikey, w.fyear, w.cips_admidate, w.cci, w.los,
+        row_number() OVER (PARTITION BY x.cohort_key ORDER BY abs(date_diff('day', x.op_date, w.cips_admidate)), w.epikey, w.fyear) AS rn
+    FROM with_deaths x JOIN working w ON w.study_id = x.nn_nid
+        AND w.cips_admidate BETWEEN x.op_date - INTERVAL 7 DAY AND x.op_date + INTERVAL 7 DAY),
+with_episode AS (
+    SELECT x.*, e.epikey, e.cips_admidate, e.cci, e.los, CAST(date_diff('day', x.op_date, e.cips_admidate) AS INTEGER) AS day_diff
+    FROM with_deaths x LEFT JOIN episode_candidates e ON e.cohort_key = x.cohort_key AND e.rn = 1),
+questionnaires AS (
+    SELECT x.cohort_key, p.proms_serial_no, p.change,
+        row_number() OVER (PARTITION BY x.cohort_key ORDER BY p.episode_match_rank NULLS LAST, p.proms_serial_no) AS rn
+    FROM with_episode x JOIN clean_proms p ON p.epikey = x.epikey
+        AND date_diff('day', p.q1_date, x.cips_admidate) BETWEEN 0 AND 90
+        AND date_diff('day', x.cips_admidate, p.q2_date) BETWEEN 180 AND 365),
+linked_rows AS (
+    SELECT x.*, q.proms_serial_no, q.change
+    FROM with_episode x LEFT JOIN questionnaires q ON q.cohort_key = x.cohort_key AND q.rn = 1)"""
+
+# First revisions linked to deaths, the nearest hospital episode and a questionnaire.
+LINK_FIRST_REVISION_SQL = f"""
+WITH {_WORKING_TABLE_CTE},
+{_REVISIONS_SEQUENCED_CTE},
+linkage_cohort AS (
+    SELECT revision_procedure_id AS cohort_key, joint, nn_nid, op_date FROM (
+        SELECT *, row_number() OVER (PARTITION BY nn_nid, joint ORDER BY op_date, revision_procedure_id) AS rn FROM sequenced
+        WHERE revno = 1 AND op_date BETWEEN DATE '2009-01-01' AND DATE '2019-06-30' AND age_at_revision BETWEEN 18 AND 105)
+    WHERE rn = 1),
+{_LINKAGE_CTE}
+SELECT cohort_key AS revision_procedure_id, joint, nn_nid, dod, epikey, day_diff, cci, los, proms_serial_no, change FROM linked_rows
+"""
+
+# Each patient's first primary per joint type linked to deaths, the nearest hospital episode and a questionnaire.
+LINK_FIRST_PRIMARY_SQL = f"""
+WITH {_WORKING_TABLE_CTE},
+primaries AS (
+    SELECT primary_procedure_id, NULLIF(NULLIF(NULLIF(nn_nid, 'NULL'), ''), 'NA') AS nn_nid, joint,
+        TRY_CAST(TRY_STRPTIME(substr(NULLIF(NULLIF(NULLIF(primary_op_date, 'NULL'), ''), 'NA'), 1, 10), '%Y-%m-%d') AS DATE) AS op_date,
+        TRY_CAST(NULLIF(NULLIF(NULLIF(age_at_primary, 'NULL'), ''), 'NA') AS INTEGER) AS age
+    FROM joint_primaries),
+linkage_cohort AS (
+    SELECT primary_procedure_id AS cohort_key, joint, nn_nid, op_date FROM (
+        SELECT *, row_number() OVER (PARTITION BY nn_nid, joint ORDER BY op_date, primary_procedure_id) AS rn FROM primaries
+        WHERE op_date BETWEEN DATE '2009-01-01' AND DATE '2019-06-30' AND age BETWEEN 18 AND 105)
+    WHERE rn = 1),
+{_LINKAGE_CTE}
+SELECT cohort_key AS primary_procedure_id, joint, nn_nid, dod, epikey, day_diff, cci, los, proms_serial_no, change FROM linked_rows
+"""
+
+
 def link_first_revision(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write and return the linked first-revision table."""
     table = Study(spark, data_dir).linked_first_revision()

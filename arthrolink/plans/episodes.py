@@ -28,7 +28,7 @@ from arthrolink.functions.derive import (
 )
 from arthrolink.functions.nulls import isin_ns, total
 from arthrolink.operators.codes import DIAG_COLS, OPER_COLS, normalise_prefixes, tag_rows
-from arthrolink.operators.islands import islands
+from arthrolink.operators.islands import islands, month_segment
 from arthrolink.operators.joins import broadcast_if_small, range_join
 from arthrolink.operators.topn import first_per_group, number_within_group
 from arthrolink.sources.tables import EPISODE_DATE_COLS
@@ -289,7 +289,7 @@ def spells(clean: DataFrame) -> DataFrame:
         base, ["study_id", "procode3"],
         [*SPELL_ORDER, *SPELL_TIE_BREAK],
         ["admidate", "epistart", "dismeth", "epiend"], continues,
-        valid=F.col("epi_valid"), out="spell_id", position="pos",
+        valid=F.col("epi_valid"), out="spell_id", position="pos", segment=month_segment(F.col("epistart")),
     )
 
 
@@ -333,6 +333,7 @@ def chained_spells(summary: DataFrame, gap_days: int = CIPS_GAP_DAYS) -> DataFra
     return islands(
         summary, ["study_id"], ["admidate_filled", "max_epiend", "procode3", "spell_id"],
         ["disdate", "disdest"], continues, out="cips_id", position="cpos",
+        segment=month_segment(F.col("admidate_filled")),
     )
 
 
@@ -369,6 +370,7 @@ def spells_simple(clean: DataFrame, gap_days: int = 2, transfer_method: int = 81
     rows = islands(
         base, ["study_id"], ["admidate", "epistart", "epikey", "fyear", "procode3", "provspnops", "disdate", "admimeth"],
         ["provspnops", "procode3", "admidate"], same_spell, out="spell_no", numbering="dense", position="pos",
+        segment=month_segment(F.col("admidate")),
     )
     per_spell = rows.groupBy("study_id", "spell_no").agg(
         F.min_by(F.struct("admidate", "admimeth"), F.col("pos")).alias("__f"),
@@ -378,7 +380,9 @@ def spells_simple(clean: DataFrame, gap_days: int = 2, transfer_method: int = 81
     def same_chain(prev: Column) -> Column:
         return (F.datediff(F.col("s_admidate"), prev["spell_disdate"]) <= gap_days) & (F.col("s_admimeth") == transfer_method)
 
-    chains = islands(per_spell, ["study_id"], ["spell_no"], ["spell_disdate"], same_chain, out="chain_no", numbering="dense")
+    # Spells are numbered in admission order, so the admission month never decreases along spell_no.
+    chains = islands(per_spell, ["study_id"], ["spell_no"], ["spell_disdate"], same_chain, out="chain_no",
+                     numbering="dense", segment=month_segment(F.col("s_admidate")))
     return rows.join(chains.select("study_id", "spell_no", "chain_no"), ["study_id", "spell_no"], "left").select(
         "epikey", "fyear", "study_id", "spell_no", "chain_no"
     )

@@ -9,7 +9,7 @@ import random
 from pyspark.sql import functions as F
 
 from arthrolink.operators.codes import normalise_prefixes
-from arthrolink.operators.islands import islands
+from arthrolink.operators.islands import islands, month_segment
 from arthrolink.operators.joins import broadcast_if_small, nearest_link, range_join
 from arthrolink.operators.topn import first_per_group, number_within_group
 
@@ -91,3 +91,26 @@ def test_broadcast_only_below_bound(spark):
     big = spark.range(50)
     assert "broadcast" in str(broadcast_if_small(small, max_rows=20)._jdf.queryExecution().logical()).lower()
     assert "broadcast" not in str(broadcast_if_small(big, max_rows=20)._jdf.queryExecution().logical()).lower()
+
+
+def test_segmented_islands_equal_one_window(spark):
+    # Made-up stays: one patient holds most rows and spans many months; invalid rows, NULL dates and ties included.
+    rng = random.Random(11)
+    rows = []
+    for i in range(400):
+        pid = "hot" if i < 300 else rng.choice(["p1", "p2", "p3"])
+        start = rng.choice([None, *range(0, 400, 3)])
+        rows.append((i, pid, day(start), rng.choice([None, 0, 1, 2]), rng.random() > 0.15))
+    df = spark.createDataFrame(rows, "rid int, pid string, d date, gap int, ok boolean")
+
+    def continues(prev):
+        return F.datediff(F.col("d"), prev["d"]) <= F.coalesce(prev["gap"], F.lit(0))
+
+    for numbering in ("position", "dense"):
+        args = dict(valid=F.col("ok"), out="isl", numbering=numbering, position="pos")
+        plain = islands(df, ["pid"], ["d", "rid"], ["d", "gap"], continues, **args)
+        split = islands(df, ["pid"], ["d", "rid"], ["d", "gap"], continues, segment=month_segment(F.col("d")), **args)
+        want = sorted(tuple(r) for r in plain.select("rid", "isl", "pos").collect())
+        got = sorted(tuple(r) for r in split.select("rid", "isl", "pos").collect())
+        assert got == want
+        assert any(r[1] is not None for r in got)

@@ -1057,6 +1057,15 @@ SELECT revision_procedure_id, nn_nid, joint, side, op_date, collapsed, seq, link
 """
 
 
+# First linked revision per patient and joint type in the cohort window, from the sequenced revisions.
+_FIRST_REVISIONS_CTE = r"""
+first_revisions AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY nn_nid, joint ORDER BY op_date, revision_procedure_id) AS rn FROM sequenced
+        WHERE revno = 1 AND op_date BETWEEN DATE '2009-01-01' AND DATE '2019-06-30' AND age_at_revision BETWEEN 18 AND 105)
+    WHERE rn = 1)"""
+
+
 def revision_sequence(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write and return revisions with numbering, collapse flag, link flag and capped revision number."""
     table = Study(spark, data_dir).sequenced()
@@ -1184,6 +1193,45 @@ def registry_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
     return rg.registry_attrition(Study(spark, data_dir).sequenced())
 
 
+# Time from each first revision to re-revision, death or the study end, with status and two-year flag.
+REREVISION_OUTCOME_SQL = f"""
+WITH {_REVISIONS_SEQUENCED_CTE},
+{_FIRST_REVISIONS_CTE},
+clean_deaths AS (
+    SELECT study_id, dod FROM (
+        SELECT *, row_number() OVER (PARTITION BY study_id ORDER BY
+            CASE match_rank WHEN 1 THEN 1 WHEN 8 THEN 2 WHEN 0 THEN 3 ELSE 4 END, dod NULLS LAST, death_id) AS rn
+        FROM (SELECT DISTINCT * FROM death_records WHERE length(study_id) < 12))
+    WHERE rn = 1),
+partial_ids AS (
+    SELECT DISTINCT revision_procedure_id FROM joint_primaries
+    WHERE revision_procedure_id IS NOT NULL
+      AND (starts_with(primary_patient_procedure, 'Unicondylar') OR starts_with(primary_patient_procedure, 'Patellofemoral'))),
+later AS (
+    SELECT nn_nid, joint, side, min(CASE WHEN revno = 2 THEN op_date END) AS d2, min(CASE WHEN revno = 3 THEN op_date END) AS d3
+    FROM sequenced WHERE revno IN (2, 3) GROUP BY nn_nid, joint, side),
+dated AS (
+    SELECT f.revision_procedure_id, f.op_date, d.dod,
+        coalesce(CASE WHEN date_diff('day', f.op_date, l.d2) <> 0 THEN l.d2 END,
+                 CASE WHEN date_diff('day', f.op_date, l.d3) <> 0 THEN l.d3 END) AS next_date
+    FROM first_revisions f
+    LEFT JOIN later l ON l.nn_nid = f.nn_nid AND l.joint = f.joint AND l.side = f.side
+    LEFT JOIN clean_deaths d ON d.study_id = f.nn_nid
+    WHERE NOT (f.joint = 'knee' AND f.revision_procedure_id IN (SELECT revision_procedure_id FROM partial_ids))),
+status AS (
+    SELECT *, CASE WHEN next_date <= DATE '2019-12-31' THEN 'Re-revised' WHEN dod <= DATE '2019-12-31' THEN 'Dead'
+                   ELSE 'Unrevised' END AS status
+    FROM dated),
+timed AS (
+    SELECT *, CAST(date_diff('day', op_date, CASE status WHEN 'Re-revised' THEN next_date WHEN 'Dead' THEN dod
+                                                 ELSE DATE '2019-12-31' END) AS INTEGER) AS days
+    FROM status)
+SELECT revision_procedure_id, status, days, days / 365.25 AS years, CAST(status = 'Re-revised' AS INTEGER) AS event,
+    coalesce(date_diff('day', op_date, next_date) < 730, false) AS rerev_2y, coalesce(dod < next_date, false) AS died_first
+FROM timed WHERE days > 0
+"""
+
+
 def rerevision_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time to re-revision or death per first revision, with status and two-year flag."""
     return Study(spark, data_dir).outcome().select(
@@ -1191,6 +1239,25 @@ def rerevision_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# Revision-primary pairs per joint and how many share the consultant and the unit.
+SAME_TEAM_AGREEMENT_SQL = f"""
+WITH {_REVISIONS_SEQUENCED_CTE},
+{_FIRST_REVISIONS_CTE},
+teams AS (
+    SELECT revision_procedure_id, NULLIF(NULLIF(NULLIF(consultant, 'NULL'), ''), 'NA') AS consultant,
+        NULLIF(NULLIF(NULLIF(surgical_unit_id, 'NULL'), ''), 'NA') AS unit
+    FROM joint_revisions),
+primary_teams AS (
+    SELECT revision_procedure_id, NULLIF(NULLIF(NULLIF(primary_consultant, 'NULL'), ''), 'NA') AS p_consultant,
+        NULLIF(NULLIF(NULLIF(primary_surgical_unit_id, 'NULL'), ''), 'NA') AS p_unit
+    FROM joint_primaries WHERE revision_procedure_id IS NOT NULL)
+SELECT f.joint, count(*) AS pairs, count_if(t.consultant = p.p_consultant) AS same_consultant,
+    count_if(t.unit = p.p_unit) AS same_unit
+FROM first_revisions f JOIN teams t USING (revision_procedure_id) JOIN primary_teams p USING (revision_procedure_id)
+GROUP BY f.joint
+"""
+
+
 def same_team_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revisions by the same consultant and unit as the linked primary, per joint."""
     st = Study(spark, data_dir)
@@ -1296,15 +1363,25 @@ linked_rows AS (
     SELECT x.*, q.proms_serial_no, q.change
     FROM with_episode x LEFT JOIN questionnaires q ON q.cohort_key = x.cohort_key AND q.rn = 1)"""
 
+# Cleaned primaries and each patient's first primary per joint type in the cohort window.
+_FIRST_PRIMARIES_CTE = r"""
+primaries AS (
+    SELECT primary_procedure_id, NULLIF(NULLIF(NULLIF(nn_nid, 'NULL'), ''), 'NA') AS nn_nid, joint,
+        TRY_CAST(TRY_STRPTIME(substr(NULLIF(NULLIF(NULLIF(primary_op_date, 'NULL'), ''), 'NA'), 1, 10), '%Y-%m-%d') AS DATE) AS op_date,
+        TRY_CAST(NULLIF(NULLIF(NULLIF(age_at_primary, 'NULL'), ''), 'NA') AS INTEGER) AS age
+    FROM joint_primaries),
+first_primaries AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY nn_nid, joint ORDER BY op_date, primary_procedure_id) AS rn FROM primaries
+        WHERE op_date BETWEEN DATE '2009-01-01' AND DATE '2019-06-30' AND age BETWEEN 18 AND 105)
+    WHERE rn = 1)"""
+
 # First revisions linked to deaths, the nearest hospital episode and a questionnaire.
 LINK_FIRST_REVISION_SQL = f"""
 WITH {_WORKING_TABLE_CTE},
 {_REVISIONS_SEQUENCED_CTE},
-linkage_cohort AS (
-    SELECT revision_procedure_id AS cohort_key, joint, nn_nid, op_date FROM (
-        SELECT *, row_number() OVER (PARTITION BY nn_nid, joint ORDER BY op_date, revision_procedure_id) AS rn FROM sequenced
-        WHERE revno = 1 AND op_date BETWEEN DATE '2009-01-01' AND DATE '2019-06-30' AND age_at_revision BETWEEN 18 AND 105)
-    WHERE rn = 1),
+{_FIRST_REVISIONS_CTE},
+linkage_cohort AS (SELECT revision_procedure_id AS cohort_key, joint, nn_nid, op_date FROM first_revisions),
 {_LINKAGE_CTE}
 SELECT cohort_key AS revision_procedure_id, joint, nn_nid, dod, epikey, day_diff, cci, los, proms_serial_no, change FROM linked_rows
 """
@@ -1312,16 +1389,8 @@ SELECT cohort_key AS revision_procedure_id, joint, nn_nid, dod, epikey, day_diff
 # Each patient's first primary per joint type linked to deaths, the nearest hospital episode and a questionnaire.
 LINK_FIRST_PRIMARY_SQL = f"""
 WITH {_WORKING_TABLE_CTE},
-primaries AS (
-    SELECT primary_procedure_id, NULLIF(NULLIF(NULLIF(nn_nid, 'NULL'), ''), 'NA') AS nn_nid, joint,
-        TRY_CAST(TRY_STRPTIME(substr(NULLIF(NULLIF(NULLIF(primary_op_date, 'NULL'), ''), 'NA'), 1, 10), '%Y-%m-%d') AS DATE) AS op_date,
-        TRY_CAST(NULLIF(NULLIF(NULLIF(age_at_primary, 'NULL'), ''), 'NA') AS INTEGER) AS age
-    FROM joint_primaries),
-linkage_cohort AS (
-    SELECT primary_procedure_id AS cohort_key, joint, nn_nid, op_date FROM (
-        SELECT *, row_number() OVER (PARTITION BY nn_nid, joint ORDER BY op_date, primary_procedure_id) AS rn FROM primaries
-        WHERE op_date BETWEEN DATE '2009-01-01' AND DATE '2019-06-30' AND age BETWEEN 18 AND 105)
-    WHERE rn = 1),
+{_FIRST_PRIMARIES_CTE},
+linkage_cohort AS (SELECT primary_procedure_id AS cohort_key, joint, nn_nid, op_date FROM first_primaries),
 {_LINKAGE_CTE}
 SELECT cohort_key AS primary_procedure_id, joint, nn_nid, dod, epikey, day_diff, cci, los, proms_serial_no, change FROM linked_rows
 """
@@ -1369,6 +1438,21 @@ def link_later_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# Linked first revisions and first primaries with an episode, counted per source and day difference.
+NEAREST_EPISODE_DIFF_HISTOGRAM_SQL = f"""
+WITH {_WORKING_TABLE_CTE},
+{_REVISIONS_SEQUENCED_CTE},
+{_FIRST_REVISIONS_CTE},
+{_FIRST_PRIMARIES_CTE},
+linkage_cohort AS (
+    SELECT 'revision:' || revision_procedure_id AS cohort_key, 'revision' AS source, joint, nn_nid, op_date FROM first_revisions
+    UNION ALL
+    SELECT 'primary:' || primary_procedure_id AS cohort_key, 'primary' AS source, joint, nn_nid, op_date FROM first_primaries),
+{_LINKAGE_CTE}
+SELECT source, day_diff, count(*) AS n FROM linked_rows WHERE epikey IS NOT NULL GROUP BY source, day_diff
+"""
+
+
 def nearest_episode_diff_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day differences between operation and linked admission, per source."""
     st = Study(spark, data_dir)

@@ -1328,8 +1328,10 @@ def partial_knee_year_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------------------------------------ linkage
 
-# Deaths, nearest working-table episode and best questionnaire for a registry cohort named ``linkage_cohort``
-# (one row per cohort key ``cohort_key`` with nn_nid and op_date); shared by the linkage SQL below.
+# Deaths, nearest episode and best questionnaire for a registry cohort named ``linkage_cohort`` (one row per
+# ``cohort_key``, with nn_nid, op_date and side_key) and episodes named ``candidate_episodes`` (working-table
+# rows with a side_key: '' to link on the patient only, or the registry side an episode's laterality fits);
+# shared by the linkage SQL below.
 _LINKAGE_CTE = r"""
 clean_deaths AS (
     SELECT study_id, dod FROM (
@@ -1348,7 +1350,7 @@ with_deaths AS (
 episode_candidates AS (
     SELECT x.cohort_key, w.epikey, w.fyear, w.cips_admidate, w.cci, w.los,
         row_number() OVER (PARTITION BY x.cohort_key ORDER BY abs(date_diff('day', x.op_date, w.cips_admidate)), w.epikey, w.fyear) AS rn
-    FROM with_deaths x JOIN working w ON w.study_id = x.nn_nid
+    FROM with_deaths x JOIN candidate_episodes w ON w.study_id = x.nn_nid AND w.side_key = x.side_key
         AND w.cips_admidate BETWEEN x.op_date - INTERVAL 7 DAY AND x.op_date + INTERVAL 7 DAY),
 with_episode AS (
     SELECT x.*, e.epikey, e.cips_admidate, e.cci, e.los, CAST(date_diff('day', x.op_date, e.cips_admidate) AS INTEGER) AS day_diff
@@ -1381,7 +1383,8 @@ LINK_FIRST_REVISION_SQL = f"""
 WITH {_WORKING_TABLE_CTE},
 {_REVISIONS_SEQUENCED_CTE},
 {_FIRST_REVISIONS_CTE},
-linkage_cohort AS (SELECT revision_procedure_id AS cohort_key, joint, nn_nid, op_date FROM first_revisions),
+linkage_cohort AS (SELECT revision_procedure_id AS cohort_key, joint, nn_nid, op_date, '' AS side_key FROM first_revisions),
+candidate_episodes AS (SELECT *, '' AS side_key FROM working),
 {_LINKAGE_CTE}
 SELECT cohort_key AS revision_procedure_id, joint, nn_nid, dod, epikey, day_diff, cci, los, proms_serial_no, change FROM linked_rows
 """
@@ -1390,7 +1393,8 @@ SELECT cohort_key AS revision_procedure_id, joint, nn_nid, dod, epikey, day_diff
 LINK_FIRST_PRIMARY_SQL = f"""
 WITH {_WORKING_TABLE_CTE},
 {_FIRST_PRIMARIES_CTE},
-linkage_cohort AS (SELECT primary_procedure_id AS cohort_key, joint, nn_nid, op_date FROM first_primaries),
+linkage_cohort AS (SELECT primary_procedure_id AS cohort_key, joint, nn_nid, op_date, '' AS side_key FROM first_primaries),
+candidate_episodes AS (SELECT *, '' AS side_key FROM working),
 {_LINKAGE_CTE}
 SELECT cohort_key AS primary_procedure_id, joint, nn_nid, dod, epikey, day_diff, cci, los, proms_serial_no, change FROM linked_rows
 """
@@ -1410,6 +1414,67 @@ def link_first_primary(spark: SparkSession, data_dir: str, out_dir: str | None =
     return written.select("primary_procedure_id", "joint", *LINK_COLS)
 
 
+# Working-table episodes offered to a registry side by their laterality: left to L, right to R, bilateral to both.
+_SIDED_EPISODES_CTE = f"""
+laterality AS ({EPISODE_LATERALITY_SQL}),
+candidate_episodes AS (
+    SELECT w.*, s.side_key FROM working w JOIN laterality l USING (epikey, fyear)
+    JOIN (VALUES ('left', 'L'), ('bilateral', 'L'), ('right', 'R'), ('bilateral', 'R')) s(side, side_key) ON s.side = l.side)"""
+
+# First primary per side linked to a same-side episode; both sides stacked.
+LINK_PRIMARY_BY_SIDE_SQL = f"""
+WITH {_WORKING_TABLE_CTE},
+sided_primaries AS (
+    SELECT primary_procedure_id, NULLIF(NULLIF(NULLIF(nn_nid, 'NULL'), ''), 'NA') AS nn_nid, joint,
+        NULLIF(NULLIF(NULLIF(side, 'NULL'), ''), 'NA') AS side,
+        TRY_CAST(TRY_STRPTIME(substr(NULLIF(NULLIF(NULLIF(primary_op_date, 'NULL'), ''), 'NA'), 1, 10), '%Y-%m-%d') AS DATE) AS op_date,
+        TRY_CAST(NULLIF(NULLIF(NULLIF(age_at_primary, 'NULL'), ''), 'NA') AS INTEGER) AS age
+    FROM joint_primaries),
+linkage_cohort AS (
+    SELECT primary_procedure_id AS cohort_key, joint, side, nn_nid, op_date, side AS side_key FROM (
+        SELECT *, row_number() OVER (PARTITION BY nn_nid, joint, side ORDER BY op_date, primary_procedure_id) AS rn
+        FROM sided_primaries
+        WHERE side IN ('L', 'R') AND op_date BETWEEN DATE '2009-01-01' AND DATE '2019-06-30' AND age BETWEEN 18 AND 105)
+    WHERE rn = 1),
+{_SIDED_EPISODES_CTE},
+{_LINKAGE_CTE}
+SELECT DISTINCT cohort_key AS primary_procedure_id, joint, side, nn_nid, dod, epikey, day_diff, cci, los, proms_serial_no, change
+FROM linked_rows
+"""
+
+# First revision per side (ranked before dropping unknown patients) linked to a same-side episode.
+LINK_REVISION_BY_SIDE_SQL = f"""
+WITH {_WORKING_TABLE_CTE},
+{_REVISIONS_SEQUENCED_CTE},
+linkage_cohort AS (
+    SELECT revision_procedure_id AS cohort_key, joint, side, nn_nid, op_date, side AS side_key FROM (
+        SELECT *, row_number() OVER (PARTITION BY nn_nid, joint, side ORDER BY op_date, revision_procedure_id) AS rn
+        FROM sequenced WHERE revno = 1 AND side IN ('L', 'R'))
+    WHERE rn = 1 AND nn_nid IS NOT NULL),
+{_SIDED_EPISODES_CTE},
+{_LINKAGE_CTE}
+SELECT DISTINCT cohort_key AS revision_procedure_id, joint, side, nn_nid, dod, epikey, day_diff, cci, los, proms_serial_no, change
+FROM linked_rows
+"""
+
+# Second and third-or-later knee revisions linked to deaths, episodes and questionnaires.
+LINK_LATER_REVISIONS_SQL = f"""
+WITH {_WORKING_TABLE_CTE},
+{_REVISIONS_SEQUENCED_CTE},
+linkage_cohort AS (
+    SELECT revision_procedure_id AS cohort_key, cohort, nn_nid, op_date, '' AS side_key FROM (
+        SELECT *, row_number() OVER (PARTITION BY nn_nid, side, cohort ORDER BY op_date, revision_procedure_id) AS rn
+        FROM (SELECT *, CASE WHEN revno = 2 THEN 'second' ELSE 'third_plus' END AS cohort FROM sequenced
+              WHERE joint = 'knee' AND op_date BETWEEN DATE '2009-01-01' AND DATE '2019-06-30' AND revno IN (2, 3)))
+    WHERE rn = 1),
+candidate_episodes AS (SELECT *, '' AS side_key FROM working),
+{_LINKAGE_CTE}
+SELECT cohort_key AS revision_procedure_id, cohort, proms_serial_no IS NOT NULL AS prom_linked, nn_nid, dod, epikey, day_diff,
+    cci, los, proms_serial_no, change
+FROM linked_rows
+"""
+
+
 def link_primary_by_side(spark: SparkSession, data_dir: str) -> DataFrame:
     """First primary per side linked to a same-side episode; both sides stacked."""
     st = Study(spark, data_dir)
@@ -1445,9 +1510,12 @@ WITH {_WORKING_TABLE_CTE},
 {_FIRST_REVISIONS_CTE},
 {_FIRST_PRIMARIES_CTE},
 linkage_cohort AS (
-    SELECT 'revision:' || revision_procedure_id AS cohort_key, 'revision' AS source, joint, nn_nid, op_date FROM first_revisions
+    SELECT 'revision:' || revision_procedure_id AS cohort_key, 'revision' AS source, joint, nn_nid, op_date, '' AS side_key
+    FROM first_revisions
     UNION ALL
-    SELECT 'primary:' || primary_procedure_id AS cohort_key, 'primary' AS source, joint, nn_nid, op_date FROM first_primaries),
+    SELECT 'primary:' || primary_procedure_id AS cohort_key, 'primary' AS source, joint, nn_nid, op_date, '' AS side_key
+    FROM first_primaries),
+candidate_episodes AS (SELECT *, '' AS side_key FROM working),
 {_LINKAGE_CTE}
 SELECT source, day_diff, count(*) AS n FROM linked_rows WHERE epikey IS NOT NULL GROUP BY source, day_diff
 """

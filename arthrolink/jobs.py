@@ -259,7 +259,9 @@ def episode_clean_load(spark: SparkSession, data_dir: str, out_dir: str | None =
 _SCORED_EPISODES_CTE = r"""
 scored AS (
     SELECT *, rq1 + rq2 + rq3 + rq4 + rq5 + rq6 + rq7 + rq8 + rq9 + rq10 + rq11 + rq12 + rq13 + rq14 AS rq FROM (
-        SELECT epikey, fyear, study_id, procode3, epistart, epiend,
+        SELECT epikey, fyear, study_id, procode3, epistart, epiend, startage,
+            (study_id IS NOT NULL AND admidate IS NOT NULL AND procode3 IS NOT NULL AND epikey IS NOT NULL
+             AND epistart IS NOT NULL AND epiend IS NOT NULL) AND epistat = 3 AS epi_valid,
             CAST(admimeth_c IS NULL AS INTEGER) AS rq1, CAST(admisorc_c IS NULL AS INTEGER) AS rq2,
             CAST(disdest_c IS NULL AS INTEGER) AS rq3,
             CASE WHEN startage IS NULL OR NOT (startage > 18 AND startage < 105) THEN 1 ELSE 0 END AS rq4,
@@ -291,7 +293,8 @@ def episode_row_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 EPISODE_BEST_COPY_SQL = f"""
 WITH {_SCORED_EPISODES_CTE}
 SELECT study_id, procode3, epistart, epiend, epikey, fyear, rq FROM (
-    SELECT *, row_number() OVER (PARTITION BY study_id, procode3, epistart, epiend ORDER BY rq NULLS LAST, epikey, fyear) AS rn
+    SELECT *, row_number() OVER (PARTITION BY study_id, procode3, epistart, epiend ORDER BY rq NULLS LAST, epikey, fyear,
+            NOT coalesce(epi_valid, false), startage NULLS LAST) AS rn
     FROM scored WHERE length(study_id) < 12)
 WHERE rn = 1
 """
@@ -615,7 +618,8 @@ def spells_simple_rule(spark: SparkSession, data_dir: str) -> DataFrame:
 _WORKING_TABLE_CTE = _CIPS_CTE + ",\n" + _COMORBIDITY_INDEX_CTE + ",\n" + _SCORED_EPISODES_CTE + r""",
 best AS (
     SELECT DISTINCT epikey, fyear FROM (
-        SELECT *, row_number() OVER (PARTITION BY study_id, procode3, epistart, epiend ORDER BY rq NULLS LAST, epikey, fyear) AS rn
+        SELECT *, row_number() OVER (PARTITION BY study_id, procode3, epistart, epiend ORDER BY rq NULLS LAST, epikey, fyear,
+            NOT coalesce(epi_valid, false), startage NULLS LAST) AS rn
         FROM scored WHERE length(study_id) < 12)
     WHERE rn = 1),
 jr AS (
@@ -660,6 +664,39 @@ def episode_working_table(spark: SparkSession, data_dir: str, out_dir: str | Non
     return write_stage(table, out_dir) if out_dir else table
 
 
+# Rows left after each exclusion step from raw episodes to the replacement cohort.
+EPISODE_COHORT_ATTRITION_SQL = f"""
+WITH {_REPLACEMENT_HISTORY_CTE},
+{_SCORED_EPISODES_CTE},
+best_rows AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY study_id, procode3, epistart, epiend ORDER BY rq NULLS LAST, epikey, fyear,
+            NOT coalesce(epi_valid, false), startage NULLS LAST) AS rn
+        FROM scored WHERE length(study_id) < 12)
+    WHERE rn = 1),
+replacement_type AS (
+    SELECT epikey, fyear, CASE WHEN bool_or(group_name = 'hip_primary') THEN 1 WHEN bool_or(group_name = 'knee_primary') THEN 3
+        WHEN bool_or(group_name = 'hip_revision') THEN 2 WHEN bool_or(group_name = 'knee_revision') THEN 4 ELSE 0 END AS jr
+    FROM proc_groups GROUP BY epikey, fyear),
+later AS (
+    SELECT count(*) AS s3, count_if(coalesce(jr BETWEEN 1 AND 4, false)) AS s4,
+        count_if(coalesce(jr BETWEEN 1 AND 4, false) AND coalesce(epi_valid, false)) AS s5,
+        count_if(coalesce(jr BETWEEN 1 AND 4, false) AND coalesce(epi_valid, false) AND coalesce(startage BETWEEN 18 AND 105, false)) AS s6
+    FROM best_rows LEFT JOIN replacement_type USING (epikey, fyear)),
+raw AS (SELECT count(*) AS s1, count_if(length(study_id) < 12) AS s2 FROM apc_episodes),
+steps AS (
+    SELECT 1 AS step, 'all rows' AS label, s1 AS remaining FROM raw
+    UNION ALL SELECT 2, 'linkable patient id', s2 FROM raw
+    UNION ALL SELECT 3, 'best copy per episode', s3 FROM later
+    UNION ALL SELECT 4, 'joint replacement', s4 FROM later
+    UNION ALL SELECT 5, 'valid episode', s5 FROM later
+    UNION ALL SELECT 6, 'age 18 to 105', s6 FROM later)
+SELECT step, label, CAST(remaining AS BIGINT) AS remaining,
+    CAST(coalesce(lag(remaining) OVER (ORDER BY step) - remaining, 0) AS BIGINT) AS excluded
+FROM steps
+"""
+
+
 def episode_cohort_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows left after each exclusion step to the replacement cohort."""
     return ep.cohort_attrition(Study(spark, data_dir).episodes)

@@ -124,10 +124,14 @@ def with_row_quality(clean: DataFrame) -> DataFrame:
 
 
 def best_copy(scored: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
-    """One row per (study_id, procode3, epistart, epiend) among linkable episodes: lowest rq, then epikey, fyear."""
+    """One row per (study_id, procode3, epistart, epiend) among linkable episodes: lowest rq, then epikey, fyear.
+
+    Copies of one episode that still tie are taken valid first, then youngest age, so the choice is stable.
+    """
     keys = ["study_id", "procode3", "epistart", "epiend"]
     cols = ["epikey", "fyear", "rq", *extra]
-    return first_per_group(scored.filter(linkable(F.col("study_id"))), keys, ["rq", "epikey", "fyear"], cols=cols)
+    order = ["rq", "epikey", "fyear", ~F.coalesce(F.col("epi_valid"), F.lit(False)), "startage"]
+    return first_per_group(scored.filter(linkable(F.col("study_id"))), keys, order, cols=cols)
 
 
 # ------------------------------------------------------------------------------------------------ codes

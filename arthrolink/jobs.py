@@ -922,6 +922,38 @@ def prom_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# Questionnaires linked to a patient and episode at four date-window settings.
+PROM_BRIDGE_LINK_SQL = f"""
+WITH {_WORKING_TABLE_CTE},
+bridge_one AS (
+    SELECT proms_serial_no, study_id FROM (
+        SELECT *, row_number() OVER (PARTITION BY proms_serial_no ORDER BY epikey, fyear, study_id NULLS LAST) AS rn FROM prom_bridge)
+    WHERE rn = 1),
+forms AS (
+    SELECT row_number() OVER () AS qid, p.epikey, p.q1_completed_date, p.q2_completed_date, b.study_id
+    FROM prom_records p LEFT JOIN bridge_one b USING (proms_serial_no)),
+windows AS (
+    SELECT qid, bool_or(d1 BETWEEN 0 AND 90 AND d2 BETWEEN 180 AND 365) AS strict,
+        bool_or(d1 > -30 AND d1 <= 365 AND d2 BETWEEN 90 AND 730) AS wide, bool_or(d1 BETWEEN 0 AND 90) AS q1_only
+    FROM (SELECT f.qid, date_diff('day', f.q1_completed_date, w.cips_admidate) AS d1,
+                 date_diff('day', w.cips_admidate, f.q2_completed_date) AS d2
+          FROM forms f JOIN working w ON w.epikey = f.epikey AND w.cips_admidate IS NOT NULL)
+    GROUP BY qid),
+form_flags AS (
+    SELECT coalesce(length(f.study_id) < 12, false) AS ok, coalesce(w.strict, false) AS strict,
+        coalesce(w.wide, false) AS wide, coalesce(w.q1_only, false) AS q1_only
+    FROM forms f LEFT JOIN windows w USING (qid)),
+counts AS (
+    SELECT 'strict' AS variant, count(*) AS questionnaires, count_if(ok AND strict) AS linked FROM form_flags
+    UNION ALL SELECT 'none', count(*), count_if(ok) FROM form_flags
+    UNION ALL SELECT 'wide', count(*), count_if(ok AND wide) FROM form_flags
+    UNION ALL SELECT 'q1_only', count(*), count_if(ok AND q1_only) FROM form_flags)
+SELECT variant, CAST(questionnaires AS BIGINT) AS questionnaires, CAST(linked AS BIGINT) AS linked,
+    100.0 * linked / questionnaires AS pct
+FROM counts
+"""
+
+
 def prom_bridge_link(spark: SparkSession, data_dir: str) -> DataFrame:
     """Questionnaire linkage yield at four date-window settings."""
     st = Study(spark, data_dir)

@@ -1635,6 +1635,39 @@ def competing_risk_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
     return oc.competing_incidence(Study(spark, data_dir).partial_knees())
 
 
+# Illness-death state at the study end for partial knee primaries, with years to revision and death.
+ILLNESS_DEATH_STATE_SQL = f"""
+WITH {_REVISIONS_SEQUENCED_CTE},
+clean_deaths AS (
+    SELECT study_id, dod FROM (
+        SELECT *, row_number() OVER (PARTITION BY study_id ORDER BY
+            CASE match_rank WHEN 1 THEN 1 WHEN 8 THEN 2 WHEN 0 THEN 3 ELSE 4 END, dod NULLS LAST, death_id) AS rn
+        FROM (SELECT DISTINCT * FROM death_records WHERE length(study_id) < 12))
+    WHERE rn = 1),
+partial_primaries AS (
+    SELECT * FROM (
+        SELECT primary_procedure_id, NULLIF(NULLIF(NULLIF(nn_nid, 'NULL'), ''), 'NA') AS nn_nid, joint,
+            NULLIF(NULLIF(NULLIF(side, 'NULL'), ''), 'NA') AS side,
+            TRY_CAST(TRY_STRPTIME(substr(NULLIF(NULLIF(NULLIF(primary_op_date, 'NULL'), ''), 'NA'), 1, 10), '%Y-%m-%d') AS DATE) AS op_date
+        FROM joint_primaries
+        WHERE starts_with(primary_patient_procedure, 'Unicondylar') OR starts_with(primary_patient_procedure, 'Patellofemoral'))
+    WHERE op_date BETWEEN DATE '2009-01-01' AND DATE '2019-06-30'),
+first_revision AS (SELECT nn_nid, joint, side, min(op_date) AS rev_date FROM sequenced WHERE seq = 1 GROUP BY nn_nid, joint, side),
+joined AS (
+    SELECT c.primary_procedure_id, c.op_date, f.rev_date, d.dod,
+        CASE WHEN f.rev_date <= DATE '2019-12-31' THEN f.rev_date END AS rev_in, CASE WHEN d.dod <= DATE '2019-12-31' THEN d.dod END AS dod_in
+    FROM partial_primaries c
+    LEFT JOIN first_revision f ON f.nn_nid = c.nn_nid AND f.joint = c.joint AND f.side = c.side
+    LEFT JOIN clean_deaths d ON d.study_id = c.nn_nid)
+SELECT primary_procedure_id,
+    CASE WHEN dod_in IS NOT NULL AND (rev_in IS NULL OR dod_in <= rev_in) THEN 'dead_unrevised'
+         WHEN rev_in IS NOT NULL AND dod_in IS NOT NULL THEN 'revised_dead'
+         WHEN rev_in IS NOT NULL THEN 'revised_alive' ELSE 'alive_unrevised' END AS state,
+    date_diff('day', op_date, rev_date) / 365.25 AS rev_years, date_diff('day', op_date, dod) / 365.25 AS death_years
+FROM joined
+"""
+
+
 def illness_death_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Illness-death state at the study end for partial knee primaries."""
     return oc.illness_death(Study(spark, data_dir).partial_knees())

@@ -1607,6 +1607,27 @@ def linked_table_csv_export(spark: SparkSession, data_dir: str, out_dir: str | N
     return spark.createDataFrame([(written, read)], "rows_written bigint, rows_read bigint")
 
 
+# Questionnaire date problems of linked first primaries, against the operation date.
+PROM_DATE_PROBLEM_SQL = f"""
+WITH {_WORKING_TABLE_CTE},
+{_FIRST_PRIMARIES_CTE},
+linkage_cohort AS (SELECT primary_procedure_id AS cohort_key, joint, nn_nid, op_date, '' AS side_key FROM first_primaries),
+candidate_episodes AS (SELECT *, '' AS side_key FROM working),
+{_LINKAGE_CTE},
+picked AS (
+    SELECT * FROM (
+        SELECT l.cohort_key, l.op_date, p.q1_date, p.q2_date,
+            row_number() OVER (PARTITION BY l.cohort_key ORDER BY p.proms_serial_no, p.q1_date NULLS LAST, p.q2_date NULLS LAST) AS rn
+        FROM linked_rows l JOIN clean_proms p ON p.epikey = l.epikey WHERE l.epikey IS NOT NULL)
+    WHERE rn = 1)
+SELECT cohort_key AS primary_procedure_id,
+    CASE WHEN date_diff('day', q1_date, op_date) < 0 THEN 1 WHEN date_diff('day', q1_date, op_date) > 90 THEN 2
+         WHEN q1_date IS NULL THEN 3 WHEN date_diff('day', op_date, q2_date) < 180 THEN 4
+         WHEN date_diff('day', op_date, q2_date) > 365 THEN 5 WHEN q2_date IS NULL THEN 6 ELSE 0 END AS problem
+FROM picked
+"""
+
+
 def prom_date_problem(spark: SparkSession, data_dir: str) -> DataFrame:
     """Questionnaire date problems of linked first primaries."""
     st = Study(spark, data_dir)

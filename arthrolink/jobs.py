@@ -1646,6 +1646,21 @@ def km_risk_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return oc.km_risk_table(Study(spark, data_dir).outcome())
 
 
+# Reason group by two-year re-revision, with percentages of each two-year value and a total row.
+REREVISION_2Y_BY_REASON_SQL = f"""
+WITH outcome AS ({REREVISION_OUTCOME_SQL}),
+reasons AS ({REVISION_REASON_SQL}),
+grouped AS (SELECT r.reason_group, o.rerev_2y FROM outcome o JOIN reasons r USING (revision_procedure_id)),
+cells AS (
+    SELECT reason_group, rerev_2y, count(*) AS n FROM grouped GROUP BY reason_group, rerev_2y
+    UNION ALL
+    SELECT 'Total', rerev_2y, count(*) FROM grouped GROUP BY rerev_2y)
+SELECT reason_group, rerev_2y, CAST(n AS BIGINT) AS n,
+    100.0 * n / sum(CASE WHEN reason_group <> 'Total' THEN n END) OVER (PARTITION BY rerev_2y) AS pct
+FROM cells
+"""
+
+
 def rerevision_2y_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reason group by two-year re-revision with column percentages."""
     return oc.early_failure_crosstab(Study(spark, data_dir).outcome())

@@ -1719,6 +1719,20 @@ def complication_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return oc.complication_rate(Study(spark, data_dir).linked_first_revision())
 
 
+# Length of stay of linked first revisions per reason group and overall.
+LENGTH_OF_STAY_SUMMARY_SQL = f"""
+WITH linked AS ({LINK_FIRST_REVISION_SQL}),
+reasons AS ({REVISION_REASON_SQL}),
+stays AS (
+    SELECT r.reason_group AS grp, l.los FROM linked l JOIN reasons r USING (revision_procedure_id) WHERE l.los IS NOT NULL
+    UNION ALL
+    SELECT 'Overall', los FROM linked WHERE los IS NOT NULL)
+SELECT grp, count(*) AS n, round_even(avg(los), 1) AS mean, quantile_cont(CAST(los AS DOUBLE), 0.5) AS median,
+    quantile_cont(CAST(los AS DOUBLE), 0.25) AS q1, quantile_cont(CAST(los AS DOUBLE), 0.75) AS q3, CAST(max(los) AS INTEGER) AS max
+FROM stays GROUP BY grp
+"""
+
+
 def length_of_stay_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Length of stay of linked first revisions per group."""
     return oc.stay_summary(Study(spark, data_dir).linked_first_revision())

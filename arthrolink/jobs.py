@@ -24,7 +24,7 @@ from arthrolink.plans import registry as rg
 from arthrolink.plans.deaths import clean_deaths
 from arthrolink.plans.proms import clean_proms
 from arthrolink.sources.loads import load_years, year_counts
-from arthrolink.sources.tables import Sources, configured_work_root, export_csv, new_run_dir, type_conflicts, types_by_part, write_stage
+from arthrolink.sources.tables import Sources, export_csv, new_run_dir, type_conflicts, types_by_part, write_stage
 
 
 # ------------------------------------------------------------------------------------------------ shared
@@ -34,14 +34,14 @@ class Study:
 
     Stages that several parts of a job reuse (registry tables, deaths, questionnaires, the episode
     cohort, chains and working table, linked tables, outcomes) are written once under a fresh folder of
-    the session's ``spark.checkpoint.dir`` and read back, which computes them once and cuts the lineage;
-    with ``store=False``, or when the session names no such folder, everything stays lazy.
+    the session's shared storage and read back, which computes them once and cuts the lineage; with
+    ``store=False`` everything stays lazy.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, store: bool = True):
         self.spark = spark
         self.src = Sources(spark, data_dir)
-        self.store = store and configured_work_root(spark) is not None
+        self.store = store
         self._m = None
         self._kept: dict[str, DataFrame] = {}
 

@@ -63,18 +63,10 @@ class Sources:
         raise AttributeError(name)
 
 
-def configured_work_root(spark: SparkSession) -> str | None:
-    """The shared work folder named by the session (``spark.checkpoint.dir``), or None."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    return root.rstrip("/") if root else None
-
-
 def work_root(spark: SparkSession) -> str:
-    """Shared work folder named by the session (``spark.checkpoint.dir``); error if none is set."""
-    root = configured_work_root(spark)
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for stage outputs")
-    return root
+    """The storage for stage outputs that driver and executors share: ``spark.checkpoint.dir``, else the warehouse."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return (root or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:

@@ -90,12 +90,12 @@ def repeated_lines(docs: DataFrame, stages: Stages) -> DataFrame:
     low32 = (1 << 32) - 1
     blocks = [F.shiftrightunsigned("high", 32), F.col("high").bitwiseAND(low32), F.shiftrightunsigned("low", 32), F.col("low").bitwiseAND(low32)]
     buckets = distinct.select(F.explode(F.array(*(F.lit(i << 32).bitwiseOR(b) for i, b in enumerate(blocks)))).alias("bucket"), "id")
-    hashes = distinct.select("id", "high", "low")
+
+    def few_bits(a: Column, b: Column) -> Column:
+        return sum((F.bit_count(a[x].bitwiseXOR(b[x])) for x in ("high", "low")), F.lit(0)) <= MOST_BITS
 
     def confirm(pairs: DataFrame) -> DataFrame:
-        both = pairs.join(hashes.toDF("a", "high_a", "low_a"), "a").join(hashes.toDF("b", "high_b", "low_b"), "b")
-        bits = F.bit_count(F.col("high_a").bitwiseXOR(F.col("high_b"))) + F.bit_count(F.col("low_a").bitwiseXOR(F.col("low_b")))
-        near = stages.keep("near", both.where(bits <= MOST_BITS).select("a", "b"))
+        near = stages.keep("near", pairs)
         if near.isEmpty():
             return near
         wanted = near.select(F.explode(F.array("a", "b")).alias("id")).distinct().join(distinct.select("id", "place.*"), "id")
@@ -104,7 +104,7 @@ def repeated_lines(docs: DataFrame, stages: Stages) -> DataFrame:
         with_texts = near.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
         return with_texts.where(few_edits(F.col("text_a"), F.col("text_b"))).select("a", "b")
 
-    linked = linked_groups(buckets, confirm, stages)
+    linked = linked_groups(buckets, distinct.select("id", F.struct("high", "low").alias("sketch")), few_bits, confirm, stages)
     places = distinct.select("id", "place").join(linked, "id", "left").withColumn("component", F.coalesce("component", "id"))
     kept = places.groupBy("component").agg(F.min("place").alias("kept"))
     named = stages.keep("kept", places.join(kept, "component").select("id", "kept"))

@@ -8,11 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arthrolink.llm.stages import Stages
 
+SAMPLED_PASSES = 1
+
 
 def components(links: DataFrame, stages: Stages) -> DataFrame:
     """(id, component) for every id in ``links`` (a, b); the component is its smallest id.
@@ -38,28 +40,52 @@ def components(links: DataFrame, stages: Stages) -> DataFrame:
     return edges.select(F.col("v").alias("id"), F.col("u").alias("component")).union(edges.select("u", "u").distinct())
 
 
-def linked_groups(buckets: DataFrame, confirm: Callable[[DataFrame], DataFrame], stages: Stages) -> DataFrame:
-    """(id, component) of the groups that confirmed links form; ids without a link are left out.
+def linked_groups(
+    buckets: DataFrame, items: DataFrame, likely: Callable[[Column, Column], Column], confirm: Callable[[DataFrame], DataFrame], stages: Stages
+) -> DataFrame:
+    """(id, component) of the groups that confirmed links form; ids without a link may be left out.
+
+    ``buckets`` has (bucket, id), each row once, and ``items`` (id, sketch).  ``likely`` rules pairs of sketches
+    out, and ``confirm`` gets distinct pairs (a, b) with a < b and returns the linked ones.
 
-    ``buckets`` has (bucket, id), each row once.  ``confirm`` gets distinct pairs (a, b) with a < b and returns
-    the linked ones.  First every member is compared with its bucket's smallest id only.  Where a bucket then
-    still holds several groups, the members outside its largest one are compared with all members of other
+    First every member is compared with its bucket's smallest id only.  Where a bucket then still holds several
+    groups, the members outside its largest group are compared with some member of that group, another one in
+    each bucket and pass, which joins most of them.  Those still outside are compared with all members of other
     groups.  So each pair of a bucket is either compared or known to be in one group: no link that would join
-    groups is lost, and a bucket of many alike items costs one comparison each.
+    groups is lost, and a bucket of many alike items costs few comparisons each.
     """
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        both = pairs.join(items.toDF("a", "sketch_a"), "a").join(items.toDF("b", "sketch_b"), "b")
+        return stages.keep("links", confirm(both.where(likely(F.col("sketch_a"), F.col("sketch_b"))).select("a", "b")))
+
+    def ordered(x: str, y: str) -> list[Column]:
+        return [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
+
+    def mixed(members: DataFrame, found: DataFrame, turn: int) -> DataFrame:
+        """Members of buckets with several groups: bucket, id, component, the largest group and one id of it."""
+        grouped = members.select("bucket", "id").join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
+        some = F.min(F.struct(F.xxhash64("id", "bucket", F.lit(turn)), "id"))["id"].alias("some")
+        sizes = grouped.groupBy("bucket", "component").agg(F.count("*").alias("n"), some)
+        largest = sizes.groupBy("bucket").agg(F.max(F.struct("n", "component", "some")).alias("largest"), F.count("*").alias("groups"))
+        largest = stages.keep("largest", largest.where("groups > 1").select("bucket", F.col("largest.component").alias("largest"), "largest.some"))
+        return stages.keep("mixed", grouped.join(largest, "bucket"))
+
     leaders = stages.keep("leaders", buckets.groupBy("bucket").agg(F.min("id").alias("leader"), F.count("*").alias("n")).where("n > 1").drop("n"))
-    shared = stages.keep("shared", buckets.join(leaders, "bucket"))
-    first = shared.where("leader != id").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
-    links = stages.keep("links", confirm(first))
-    found = stages.keep("components", components(links, stages))
-
-    grouped = shared.join(found, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("component"))
-    sizes = grouped.groupBy("bucket", "component").agg(F.count("*").alias("n"))
-    largest = sizes.groupBy("bucket").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("groups"))
-    mixed = stages.keep("mixed", grouped.join(largest.where("groups > 1"), "bucket").drop("groups"))
-    outside = mixed.where("component != largest").select("bucket", F.col("id").alias("x"), F.col("component").alias("of_x"))
-    across = mixed.join(outside, "bucket").where("component != of_x").select(F.least("id", "x").alias("a"), F.greatest("id", "x").alias("b"))
-    more = stages.keep("links", confirm(across.distinct().join(first, ["a", "b"], "left_anti")))
-    if more.isEmpty():
-        return found
-    return stages.keep("components", components(links.union(more), stages))
+    members = stages.keep("shared", buckets.join(leaders, "bucket"))
+    links = linked(members.where("leader != id").select(*ordered("leader", "id")).distinct())
+    found = components(links, stages)
+    for turn in range(SAMPLED_PASSES):
+        members = mixed(members, found, turn)
+        links = links.union(linked(members.where("component != largest").select(*ordered("some", "id")).distinct()))
+        found = components(links, stages)
+
+    members = mixed(members, found, SAMPLED_PASSES)
+    own = members.groupBy("id").agg(F.collect_list("bucket").alias("own"))  # as many as an item has buckets
+    members = stages.keep("members", members.join(own, "id").join(items, "id"))
+    outside = members.where("component != largest").select("bucket", *(F.col(c).alias(f"{c}_x") for c in ("id", "component", "own", "sketch")))
+    once = F.array_min(F.array_intersect("own", "own_x")) == F.col("bucket")  # a pair may share several buckets
+    new = (F.col("component") != F.col("component_x")) & ((F.col("component") == F.col("largest")) | (F.col("id") < F.col("id_x")))
+    across = members.join(outside, "bucket").where(new & likely(F.col("sketch"), F.col("sketch_x")) & once).select(*ordered("id", "id_x"))
+    more = stages.keep("links", confirm(across.distinct()))
+    return found if more.isEmpty() else components(links.union(more), stages)

@@ -2,8 +2,9 @@
 
 A document's set holds its distinct runs of five words.  MinHash samples of the set are banded: documents
 that agree in a whole band are candidates.  The same samples are folded into an odd sketch, a bitmap in which
-each sample flips one bit; the bits in which two sketches differ estimate high similarities well, so that
-few candidates go on to the comparison of whole sets, which alone decides.
+each sample flips one bit; the bits in which two sketches differ estimate high similarities well.  A second bitmap
+does the same with the whole set: two sets differ in at least as many shingles as their bitmaps in bits, which
+rules out most of the rest without loss.  The comparison of whole sets alone decides.
 
 With 24 bands of 4 samples a pair at the threshold of 0.75 is a candidate with probability 0.9999, and one
 at 0.5 with 0.79.
@@ -27,6 +28,7 @@ WORDS = 5
 BANDS, ROWS = 24, 4
 SAMPLES = BANDS * ROWS
 SKETCH_BITS = 512
+SET_BITS = 2048
 SIMILAR_PERCENT = 75
 
 _draw = np.random.default_rng(7)
@@ -51,10 +53,10 @@ def min_hashes(items: np.ndarray) -> np.ndarray:
     return np.min(blocks, axis=0)
 
 
-def odd_sketch(samples: np.ndarray) -> np.ndarray:
-    """Parity of the number of samples that fall on each bit, as 64-bit words."""
-    at = mix(samples.astype(np.uint64) ^ _SALTS) % np.uint64(SKETCH_BITS)
-    return np.packbits((np.bincount(at.astype(np.int64), minlength=SKETCH_BITS) & 1).astype(np.uint8)).view(np.int64)
+def parities(hashes: np.ndarray, bits: int) -> np.ndarray:
+    """For each of ``bits`` places whether an odd number of hashes falls on it, as 64-bit words."""
+    at = (hashes % np.uint64(bits)).astype(np.int64)
+    return np.packbits((np.bincount(at, minlength=bits) & 1).astype(np.uint8)).view(np.int64)
 
 
 def band_keys(samples: np.ndarray) -> np.ndarray:
@@ -72,12 +74,12 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if len(items):
                 samples = min_hashes(items)
                 sums = mix(items).sum(dtype=np.uint64), mix(items ^ _SALTS[0]).sum(dtype=np.uint64)
-                rows.append((len(items), *(int(x.view(np.int64)) for x in sums), band_keys(samples), odd_sketch(samples)))
+                rows.append((len(items), *(int(x.view(np.int64)) for x in sums), band_keys(samples), parities(mix(samples.astype(np.uint64) ^ _SALTS), SKETCH_BITS), parities(items, SET_BITS)))
             else:
-                rows.append((0, 0, 0, None, None))
+                rows.append((0, 0, 0, None, None, None))
         if rows:
-            columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), [pa.int64()] * 3 + [pa.list_(pa.int64())] * 2, strict=True)]
-            yield pa.record_batch([batch.column("doc_id"), *columns], ["doc_id", "n_shingles", "set_a", "set_b", "bands", "sketch"])
+            columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), [pa.int64()] * 3 + [pa.list_(pa.int64())] * 3, strict=True)]
+            yield pa.record_batch([batch.column("doc_id"), *columns], ["doc_id", "n_shingles", "set_a", "set_b", "bands", "odd", "whole"])
 
 
 def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,15 +90,20 @@ def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def likely_similar(a: Column, b: Column) -> Column:
-    """False where the sketches differ in so many bits that a similarity at the threshold is out of the question.
+    """False where two sketches (n_shingles, odd, whole) leave no room for a link.
 
-    At the threshold a quarter of the samples differ, five standard deviations more at most; each of these
-    flips two bits, and bits that are flipped twice only lower the count.
+    At the threshold a quarter of the MinHash samples differ, four standard deviations more at most; each
+    flips two bits, and bits that are flipped twice only lower the count.  The sets of a link differ in at
+    most a seventh of their summed sizes.
     """
     differ = SAMPLES * (1 - SIMILAR_PERCENT / 100)
-    most = 2 * (differ + 5 * (differ * SIMILAR_PERCENT / 100) ** 0.5)
-    bits = sum((F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(SKETCH_BITS // 64)), F.lit(0))
-    return bits <= most
+    most = 2 * (differ + 4 * (differ * SIMILAR_PERCENT / 100) ** 0.5)
+
+    def bits(name: str, size: int) -> Column:
+        return sum((F.bit_count(a[name][i].bitwiseXOR(b[name][i])) for i in range(size // 64)), F.lit(0))
+
+    union_share = (100 + SIMILAR_PERCENT) * bits("whole", SET_BITS)
+    return (bits("odd", SKETCH_BITS) <= most) & (union_share <= (100 - SIMILAR_PERCENT) * (a["n_shingles"] + b["n_shingles"]))
 
 
 def near_duplicate_groups(docs: DataFrame, stages: Stages) -> DataFrame:
@@ -109,15 +116,14 @@ def near_duplicate_groups(docs: DataFrame, stages: Stages) -> DataFrame:
     """
     read = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string").alias("text"))
     signed = stages.keep("signatures", map_batches(
-        read, _signatures, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, sketch array<long>"
+        read, _signatures, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, odd array<long>, whole array<long>"
     ))
     full = signed.where("n_shingles > 0 and doc_id is not null")
     same = ["n_shingles", "set_a", "set_b"]
     classes = stages.keep("classes", full.groupBy(*same).agg(F.min("doc_id").alias("id")))  # equal sets need one comparison
-    distinct = stages.keep("distinct", full.join(classes, same).where("doc_id = id").select("id", "n_shingles", "bands", "sketch").dropDuplicates(["id"]))
+    distinct = stages.keep("distinct", full.join(classes, same).where("doc_id = id").select("id", "bands", F.struct("n_shingles", "odd", "whole").alias("sketch")).dropDuplicates(["id"]))
     buckets = distinct.select(F.explode("bands").alias("bucket"), "id")
 
-    sketches = distinct.select("id", "sketch")
     sets: list[DataFrame] = []
 
     def whole_sets(pairs: DataFrame) -> DataFrame:
@@ -126,8 +132,7 @@ def near_duplicate_groups(docs: DataFrame, stages: Stages) -> DataFrame:
         return map_batches(texts.select(F.col("doc_id").alias("id"), "text"), _whole_sets, "id long, items array<long>")
 
     def confirm(pairs: DataFrame) -> DataFrame:
-        with_sketches = pairs.join(sketches.toDF("a", "sketch_a"), "a").join(sketches.toDF("b", "sketch_b"), "b")
-        likely = stages.keep("candidates", with_sketches.where(likely_similar(F.col("sketch_a"), F.col("sketch_b"))).select("a", "b"))
+        likely = stages.keep("candidates", pairs)
         if likely.isEmpty():
             return likely
         whole = stages.keep("sets", whole_sets(likely).dropDuplicates(["id"]))
@@ -136,11 +141,11 @@ def near_duplicate_groups(docs: DataFrame, stages: Stages) -> DataFrame:
         common = F.size(F.array_intersect("items_a", "items_b"))
         return both.where(100 * common >= SIMILAR_PERCENT * (F.size("items_a") + F.size("items_b") - common)).select("a", "b")
 
-    linked = linked_groups(buckets, confirm, stages)
+    linked = linked_groups(buckets, distinct.select("id", "sketch"), likely_similar, confirm, stages)
     named = classes.join(linked, "id", "left").select(*same, F.coalesce("component", "id").alias("component_id"))
     named = stages.keep("named", named)
     stages.drop(distinct, *sets)
-    found = signed.drop("bands", "sketch").join(named, same, "left")
+    found = signed.drop("bands", "odd", "whole").join(named, same, "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
     return found.select("doc_id", "n_shingles", component.alias("component_id")).withColumn(
         "kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))

@@ -20,22 +20,27 @@ from arthrolink.llm.workers import map_batches
 
 SAMPLES = 64
 DIGITS = 4  # hexadecimal digits a sample
+BLOCK = 256
 
 _SALTS = np.random.default_rng(11).integers(0, 2**64, SAMPLES, dtype=np.uint64)
 
 
 def _uniform(bits: np.ndarray) -> np.ndarray:
-    """Numbers between 0 and 1, both excluded, from 32 random bits each."""
-    return (bits.astype(np.float32) + np.float32(0.5)) * np.float32(2.0**-32) * np.float32(0.9999999) + np.float32(1e-10)
+    """Numbers between 0 and 1, both excluded, from the lower 21 bits."""
+    return ((bits & np.uint64(0x1FFFFF)).astype(np.float32) + np.float32(0.5)) * np.float32(2.0**-21)
 
 
 def _draws(terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each term and sample: r and log c, both of gamma(2, 1) variables, and a uniform shift."""
-    first, second, third = mix(terms[:, None] ^ _SALTS), mix(terms[:, None] + _SALTS), mix(terms[:, None] ^ ~_SALTS)
-    low = np.uint64(0xFFFFFFFF)
-    r = -np.log(_uniform(first >> np.uint64(32)) * _uniform(first & low))
-    log_c = np.log(-np.log(_uniform(second >> np.uint64(32)) * _uniform(second & low)))
-    return r, log_c, _uniform(third >> np.uint64(32))
+    r, log_c, shift = np.empty((3, len(terms), SAMPLES), np.float32)
+    for at in range(0, len(terms), BLOCK):  # blocks that stay in the processor's cache
+        own = slice(at, at + BLOCK)
+        bits = mix(terms[own, None] ^ _SALTS)
+        more = mix(bits)
+        r[own] = -np.log(_uniform(bits) * _uniform(bits >> np.uint64(21)))
+        log_c[own] = np.log(-np.log(_uniform(more) * _uniform(more >> np.uint64(21))))
+        shift[own] = _uniform(more >> np.uint64(42))
+    return r, log_c, shift
 
 
 def signatures(texts: Texts) -> list[np.ndarray | None]:
@@ -72,10 +77,10 @@ def with_fingerprints(df: DataFrame, columns: Sequence[str], carry: Sequence[str
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            made = []
-            for name in columns:
-                found = [s for _, texts in slices(batch.column(name)) for s in signatures(texts)]
-                made.append(pa.array(["" if s is None else s.tobytes().hex() for s in found], pa.string()))
+            coded = pa.chunked_array([batch.column(name).cast(pa.large_string()).fill_null("") for name in columns]).combine_chunks().dictionary_encode()
+            found = [s for _, texts in slices(coded.dictionary) for s in signatures(texts)]  # equal texts once
+            prints = pa.array(["" if s is None else s.tobytes().hex() for s in found], pa.string()).take(coded.indices)
+            made = [prints.slice(i * len(batch), len(batch)) for i in range(len(columns))]
             yield pa.record_batch([batch.column(c) for c in carry] + made, [*carry, *(f"{c}_fingerprint" for c in columns)])
 
     kinds = [f"`{c}` {df.schema[c].dataType.simpleString()}" for c in carry] + [f"`{c}_fingerprint` string" for c in columns]

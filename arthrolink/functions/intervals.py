@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 import sys
+from statistics import NormalDist
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -23,63 +24,67 @@ __all__ = ["gamma_quantile", "gamma_quantile_col", "poisson_pct_bounds", "wilson
 _EPS = 1e-15
 
 
+def _log_front(a: float, x: float) -> float:
+    """Logarithm of x^a e^-x / Gamma(a); for large a without the difference of huge numbers."""
+    if a < 1e4:
+        return -x + a * math.log(x) - math.lgamma(a)
+    u = (x - a) / a
+    return a * (math.log1p(u) - u) + 0.5 * math.log(a / (2 * math.pi)) - 1 / (12 * a)
+
+
 def _lower_regularised_gamma(a: float, x: float) -> float:
-    """P(a, x), the regularised lower incomplete gamma function (series / continued fraction)."""
+    """P(a, x), the regularised lower incomplete gamma function (series / continued fraction), until it settles."""
     if x <= 0.0:
         return 0.0
-    log_front = -x + a * math.log(x) - math.lgamma(a)
+    front = math.exp(_log_front(a, x))
     if x < a + 1.0:
-        term = 1.0 / a
-        acc = term
+        term = acc = 1.0 / a
         k = a
-        for _ in range(100000):
+        while term > acc * _EPS:
             k += 1.0
             term *= x / k
             acc += term
-            if abs(term) < abs(acc) * _EPS:
-                break
-        return min(1.0, acc * math.exp(log_front))
+        return min(1.0, acc * front)
     # Lentz's continued fraction for Q(a, x).
     tiny = 1e-300
     b = x + 1.0 - a
     c = 1.0 / tiny
-    d = 1.0 / b
-    h = d
-    for i in range(1, 100000):
+    h = d = 1.0 / b
+    i, delta = 0, 0.0
+    while abs(delta - 1.0) > _EPS:
+        i += 1
         an = -i * (i - a)
         b += 2.0
         d = an * d + b
-        if abs(d) < tiny:
-            d = tiny
+        d = 1.0 / (d if abs(d) >= tiny else tiny)
         c = b + an / c
-        if abs(c) < tiny:
-            c = tiny
-        d = 1.0 / d
+        c = c if abs(c) >= tiny else tiny
         delta = d * c
         h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return max(0.0, 1.0 - math.exp(log_front) * h)
+    return max(0.0, 1.0 - front * h)
 
 
 def gamma_quantile(p: float, shape: float) -> float:
-    """Quantile of the unit-scale gamma distribution; 0 for shape 0 (the degenerate case)."""
+    """Quantile of the unit-scale gamma distribution; 0 for shape 0 (the degenerate case).
+
+    Newton steps from the Wilson-Hilferty approximation, kept inside a bracket that shrinks with every step.
+    """
     if shape is None or p is None or math.isnan(shape) or math.isnan(p):
         return float("nan")
     if shape <= 0.0:
         return 0.0
-    lo, hi = 0.0, max(1.0, shape)
-    while _lower_regularised_gamma(shape, hi) < p:
-        lo, hi = hi, hi * 2.0
-    for _ in range(200):
-        mid = 0.5 * (lo + hi)
-        if _lower_regularised_gamma(shape, mid) < p:
-            lo = mid
-        else:
-            hi = mid
-        if hi - lo <= 1e-13 * max(1.0, hi):
-            break
-    return 0.5 * (lo + hi)
+    z = NormalDist().inv_cdf(p)
+    x = max(shape * (1 - 1 / (9 * shape) + z / (3 * math.sqrt(shape))) ** 3, 1e-3 * shape)
+    low, high = 0.0, math.inf
+    while True:
+        miss = _lower_regularised_gamma(shape, x) - p
+        low, high = (x, high) if miss < 0 else (low, x)
+        following = x - miss * x / max(math.exp(_log_front(shape, x)), 1e-300)
+        if not low < following < high:
+            following = (low + high) / 2 if high < math.inf else 2 * x
+        if abs(following - x) <= 1e-12 * x or high - low <= 1e-12 * x:
+            return following
+        x = following
 
 
 # Python workers may not have this package installed (e.g. a job submitted without --py-files), so the UDF

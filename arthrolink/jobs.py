@@ -172,10 +172,22 @@ clean AS (
         CAST(date_diff('day', epistart, epiend) AS INTEGER) AS epidur
     FROM flags)"""
 
+# The same without exact repeats: rows whose every column is equal once sentinel dates and unknown codes are NULL.
+_DISTINCT_EPISODES_CTE = _CLEAN_EPISODES_CTE.replace("FROM apc_episodes)", r"""FROM (SELECT DISTINCT * FROM (
+        SELECT COLUMNS(lambda c: c NOT LIKE 'opdate%'
+                AND c NOT IN ('admimeth', 'admisorc', 'disdest', 'epistart', 'epiend', 'admidate', 'disdate', 'elecdate')),
+            CASE WHEN admimeth NOT IN ('98', '99') THEN admimeth END AS admimeth,
+            CASE WHEN admisorc NOT IN ('98', '99') THEN admisorc END AS admisorc,
+            CASE WHEN disdest NOT IN ('98', '99') THEN disdest END AS disdest,
+            CASE WHEN COLUMNS('epistart|epiend|admidate|disdate|elecdate|opdate.*') NOT IN
+                (DATE '1800-01-01', DATE '1801-01-01', DATE '1600-01-01', DATE '1582-10-15')
+                THEN COLUMNS('epistart|epiend|admidate|disdate|elecdate|opdate.*') END AS "\0"
+        FROM apc_episodes)))""")
+
 # Spells per (patient, provider): position of each row and of the row that opened its spell.
-_SPELLS_CTE = _CLEAN_EPISODES_CTE + r""",
+_SPELLS_CTE = _DISTINCT_EPISODES_CTE + r""",
 spell_base AS (
-    SELECT DISTINCT epikey, fyear, study_id, procode3, epistart, epiend, epiorder, transit, admidate, admidate_filled,
+    SELECT epikey, fyear, study_id, procode3, epistart, epiend, epiorder, transit, admidate, admidate_filled,
         dismeth, disdate, disdest, admimeth, admisorc, epi_valid
     FROM clean WHERE length(study_id) < 12),
 positioned AS (
@@ -584,8 +596,8 @@ def continuous_inpatient_spells(spark: SparkSession, data_dir: str) -> DataFrame
 
 # Spells by provider spell number and admission date, chains by a two-day gap and transfer admission.
 SPELLS_SIMPLE_RULE_SQL = f"""
-WITH {_CLEAN_EPISODES_CTE},
-base AS (SELECT DISTINCT epikey, fyear, study_id, provspnops, procode3, admidate, epistart, disdate, admimeth
+WITH {_DISTINCT_EPISODES_CTE},
+base AS (SELECT epikey, fyear, study_id, provspnops, procode3, admidate, epistart, disdate, admimeth
          FROM clean WHERE length(study_id) < 12),
 ordered AS (
     SELECT *, row_number() OVER w AS pos, lag(provspnops) OVER w AS p_sp, lag(procode3) OVER w AS p_pc, lag(admidate) OVER w AS p_adm
@@ -741,7 +753,7 @@ SELECT w.epikey, w.fyear,
     CAST(coalesce(count_if(date_diff('day', w.cips_disdate, c.admidate) <= 30), 0) AS BIGINT) AS n30,
     CAST(coalesce(count_if(date_diff('day', w.cips_disdate, c.admidate) <= 90), 0) AS BIGINT) AS n90
 FROM (SELECT DISTINCT epikey, fyear, study_id, cips_disdate FROM working WHERE cips_disdate IS NOT NULL) w
-LEFT JOIN cips c ON c.study_id = w.study_id AND c.admidate BETWEEN w.cips_disdate AND w.cips_disdate + 90
+LEFT JOIN cips c ON c.study_id = w.study_id AND c.admidate BETWEEN w.cips_disdate + 1 AND w.cips_disdate + 90
 GROUP BY w.epikey, w.fyear
 """
 
@@ -797,13 +809,10 @@ def missing_discharge_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def episode_year_reload(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Resumable year-by-year clean load: stop after two years, resume, redo the first year, report counts."""
+    """Load the years that are not complete yet, each on its own, and report the counts per year."""
     out_dir = out_dir or new_run_dir(spark, "clean_episodes_by_year")
     raw = Sources(spark, data_dir).apc_episodes
-    done = load_years(spark, raw, out_dir, max_years=2)
     load_years(spark, raw, out_dir)
-    if done:
-        load_years(spark, raw, out_dir, years=done[:1], force=True)
     return year_counts(spark, out_dir)
 
 

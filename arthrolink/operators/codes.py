@@ -88,5 +88,8 @@ def tag_rows(
 def groups_table(spark: SparkSession, groups: Mapping[str, Iterable[str]], family: str, kind: str = "diag") -> DataFrame:
     """A prefix table from a user-given mapping ``group_name -> prefixes`` (normalised)."""
     rows = [(kind, family, g, p) for g, ps in groups.items() for p in ps]
+    long = sorted({p for *_, p in rows if len(p.strip()) > CODE_WIDTH})
+    if long:
+        raise ValueError(f"codes are compared by their first {CODE_WIDTH} characters; these prefixes are longer: {', '.join(long)}")
     df = spark.createDataFrame(rows, "kind string, family string, group_name string, code_prefix string")
     return normalise_prefixes(df, ["kind", "family", "group_name"])

@@ -272,6 +272,16 @@ SPELL_COLUMNS = [
 ]
 
 
+def distinct_episodes(clean: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``columns`` of the linkable episodes without exact repeats of whole rows.
+
+    Rows are compared by a 128-bit hash of all their columns, so only ``columns`` are shuffled.
+    """
+    whole = [F.col(c) for c in clean.columns] + [F.col(c).isNull() for c in clean.columns]
+    rows = clean.filter(linkable(F.col("study_id"))).select(*columns, F.xxhash64(*whole).alias("__h1"), F.xxhash64(F.lit(1), *whole).alias("__h2"))
+    return rows.dropDuplicates(["__h1", "__h2"]).drop("__h1", "__h2")
+
+
 def spells(clean: DataFrame) -> DataFrame:
     """Label hospital spells per (study_id, procode3); one row per distinct linkable episode.
 
@@ -280,7 +290,7 @@ def spells(clean: DataFrame) -> DataFrame:
     discharge method is 8/9 with this start on the previous end.  spell_id is the position of the opening
     row; invalid rows get NULL.  ``pos`` keeps each row's position.
     """
-    base = clean.filter(linkable(F.col("study_id"))).select(*SPELL_COLUMNS).dropDuplicates()
+    base = distinct_episodes(clean, SPELL_COLUMNS)
 
     def continues(prev: Column) -> Column:
         return (
@@ -360,9 +370,9 @@ def cips_summary(chained: DataFrame) -> DataFrame:
 def spells_simple(clean: DataFrame, gap_days: int = 2, transfer_method: int = 81) -> DataFrame:
     """Alternative numbering: spells by equal provider spell number, provider and admission date; chains by a
     gap of at most ``gap_days`` days and a transfer admission method.  Dense numbers per patient."""
-    base = clean.filter(linkable(F.col("study_id"))).select(
-        "epikey", "fyear", "study_id", "provspnops", "procode3", "admidate", "epistart", "disdate", "admimeth"
-    ).dropDuplicates()
+    base = distinct_episodes(
+        clean, ["epikey", "fyear", "study_id", "provspnops", "procode3", "admidate", "epistart", "disdate", "admimeth"]
+    )
 
     def same_spell(prev: Column) -> Column:
         return (
@@ -568,11 +578,14 @@ def hospital_days(working: DataFrame, chains: DataFrame, days: int = 90) -> Data
 
 
 def readmissions(working: DataFrame, chains: DataFrame, windows: Mapping[str, int] = {"n30": 30, "n90": 90}) -> DataFrame:
-    """Chains admitted from the discharge date to N days after it, per working-table row with a discharge."""
+    """Chains admitted one to N days after the discharge date, per working-table row with a discharge.
+
+    A stay that begins and ends on one day is thus no readmission of itself.
+    """
     probe = working.filter(F.col("cips_disdate").isNotNull()).select("epikey", "fyear", "study_id", F.col("cips_disdate").alias("dis"))
     stays = chains.select("study_id", F.col("admidate").alias("c_adm"))
     widest = max(windows.values())
-    pairs = range_join(probe, stays, ["study_id"], "dis", "c_adm", 0, widest)
+    pairs = range_join(probe, stays, ["study_id"], "dis", "c_adm", 1, widest)
     gap = F.datediff(F.col("c_adm"), F.col("dis"))
     per = pairs.groupBy("epikey", "fyear").agg(*[F.count_if(gap <= d).alias(name) for name, d in windows.items()])
     out = probe.select("epikey", "fyear").distinct().join(per, ["epikey", "fyear"], "left")

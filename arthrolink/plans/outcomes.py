@@ -80,7 +80,7 @@ def rerevision_outcome(first: DataFrame, sequenced: DataFrame, primaries: DataFr
 def km_rerevision(outcome: DataFrame) -> DataFrame:
     """Cumulative re-revision (1 - KM) with 95% limits at 0, 2, 5 and 10 years, per reason group and overall."""
     rows = with_overall(outcome, "reason_group", OVERALL, out="stratum")
-    return km_at(rows, ["stratum"], "years", "event", KM_TIMES)
+    return km_at(rows, ["stratum"], "years", "event", KM_TIMES, z=1.96)
 
 
 def km_risk_table(outcome: DataFrame) -> DataFrame:
@@ -234,13 +234,12 @@ def partial_knee_cohort(primaries: DataFrame, sequenced: DataFrame, deaths: Data
 
 
 def competing_outcomes(cohort: DataFrame) -> DataFrame:
-    """Cause and time: first revision (its reason group) or death, whichever came first, else censored at the study end."""
+    """Cause and time: the first revision (its reason group), else death, else censored at the study end."""
     end = _end()
     rev = F.when(F.col("rev_date") <= end, F.col("rev_date"))
     dod = F.when(F.col("dod") <= end, F.col("dod"))
-    death_first = dod.isNotNull() & (rev.isNull() | (dod < rev))
-    cause = F.when(death_first, F.lit("Death")).when(rev.isNotNull(), F.col("reason_group"))
-    when_ = F.when(death_first, dod).when(rev.isNotNull(), rev).otherwise(end)
+    cause = F.when(rev.isNotNull(), F.col("reason_group")).when(dod.isNotNull(), F.lit("Death"))
+    when_ = F.coalesce(rev, dod, end)
     return cohort.select(
         "primary_procedure_id", cause.alias("cause"),
         (F.datediff(when_, F.col("op_date")) / DAYS_PER_YEAR).alias("time"),

@@ -45,19 +45,15 @@ def load_years(
     raw: DataFrame,
     out_dir: str,
     years: Sequence[int] | None = None,
-    max_years: int | None = None,
     force: bool = False,
 ) -> list[int]:
     """Clean and write the given years (default: all delivered) that are not yet complete.
 
-    ``force`` rewrites listed years even when complete.  ``max_years`` stops after that many years, which is
-    how a partial run looks to the next call.  Returns the years written by this call.
+    ``force`` rewrites listed years even when complete.  Returns the years written by this call.
     """
     wanted = list(years) if years is not None else delivered_years(raw)
     done = set(completed_years(spark, out_dir))
     todo = [y for y in wanted if force or y not in done]
-    if max_years is not None:
-        todo = todo[:max_years]
     written = []
     for y in todo:
         clean = clean_episodes(raw.filter(F.col("fyear") == y))

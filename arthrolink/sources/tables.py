@@ -129,63 +129,28 @@ def file_schema_conflicts(spark: SparkSession, files: Iterable[str], fmt: str =
     return per_col.withColumn("n_types", F.size("types")).filter(F.col("n_types") > 1)
 
 
-# Longest digit string that a 32-bit integer always holds.
-_INT_DIGITS = 9
-# What is left of a number's text once its digits are removed.
-_INT_REST = ("", "-", "+")
-_DEC_REST = ("", "-", "+", ".", "-.", "+.")
-
-
-def _text_type(nn: Column, ints: Column, decs: Column, width: Column) -> Column:
-    """Type a text reader infers from counts over one column's non-null values."""
-    return (
-        F.when(nn == 0, F.lit("null"))
-        .when(ints == nn, F.when(width <= _INT_DIGITS, F.lit("int")).otherwise(F.lit("bigint")))
-        .when(decs == nn, F.lit("double"))
-        .otherwise(F.lit("string"))
-    )
+TEXT_TYPES = ("int", "bigint", "double")
 
 
 def types_by_part(df: DataFrame, part: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Per value of ``part`` (e.g. the file year), the type each column's values would be read as.
 
-    Typed columns keep their type ('null' when a part holds no value).  Text columns get the type a
-    delimited-text reader would infer from that part's values alone: int for signed digit strings of up
-    to nine digits, bigint for longer ones, double for digits with one decimal point, else string (null
-    when the part has no value).
-
-    Text cells are unpivoted to (part, column, value) and counted per (part, column) with four small
-    aggregates, partially aggregated before the shuffle; digits are stripped with ``translate`` (a
-    character map, no regular expression).  Typed columns only need a non-null count per part.
+    Typed columns keep their type.  Text columns get the first of int, bigint and double that all values of
+    that part can be cast to, else string.  The type is 'null' where a part holds no value.  One aggregate
+    over the table counts the values that each cast accepts.
     """
-    columns = [c for c in (columns or df.columns) if c != part]
     types = dict(df.dtypes)
-    text = [c for c in columns if types[c] == "string"]
-    typed = [c for c in columns if types[c] != "string"]
-    out = None
-    if text:
-        cells = df.select(part, F.inline(F.array(*[
-            F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in text
-        ])))
-        rest = F.translate(F.col("value"), "0123456789", "")
-        digits = F.length("value") - F.length(rest)
-        counts = cells.groupBy(part, "column_name").agg(
-            F.count("value").alias("nn"),
-            F.count_if((digits > 0) & rest.isin(*_INT_REST)).alias("ints"),
-            F.count_if((digits > 0) & rest.isin(*_DEC_REST)).alias("decs"),
-            F.max(digits).alias("width"),
-        )
-        out = counts.select(part, "column_name", _text_type(F.col("nn"), F.col("ints"), F.col("decs"), F.col("width")).alias("type"))
-    if typed:
-        wide = df.groupBy(part).agg(*[F.count(c).alias(f"n{i}") for i, c in enumerate(typed)])
-        kinds = [
-            F.struct(F.lit(c).alias("column_name"),
-                     F.when(F.col(f"n{i}") == 0, F.lit("null")).otherwise(F.lit(types[c])).alias("type"))
-            for i, c in enumerate(typed)
-        ]
-        fixed = wide.select(part, F.inline(F.array(*kinds)))
-        out = fixed if out is None else out.unionByName(fixed)
-    return out
+    columns = [c for c in (columns or df.columns) if c != part]
+    counts, kinds = [], []
+    for i, c in enumerate(columns):
+        counts.append(F.count(c).alias(f"n{i}"))
+        kind = F.lit(types[c])
+        if types[c] == "string":
+            counts += [F.count(F.col(c).try_cast(t)).alias(f"n{i}_{t}") for t in TEXT_TYPES]
+            for t in reversed(TEXT_TYPES):
+                kind = F.when(F.col(f"n{i}_{t}") == F.col(f"n{i}"), t).otherwise(kind)
+        kinds.append(F.struct(F.lit(c).alias("column_name"), F.when(F.col(f"n{i}") == 0, "null").otherwise(kind).alias("type")))
+    return df.groupBy(part).agg(*counts).select(part, F.inline(F.array(*kinds)))
 
 
 def type_conflicts(typed: DataFrame, part: str) -> DataFrame:

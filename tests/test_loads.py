@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from arthrolink import jobs
 from arthrolink.plans.episodes import CLEAN_COLUMNS, clean_episodes
-from arthrolink.sources.loads import load_years, read_loaded
+from arthrolink.sources.loads import delivered_years, load_years, read_loaded
 from arthrolink.sources.tables import Sources, export_csv, type_conflicts, types_by_part
-from conftest import data_dir
+from tests.conftest import data_dir
 
 
 def _rows(df):
@@ -21,7 +21,7 @@ def _rows(df):
 def test_interrupted_and_repeated_yearly_load_equals_full_load(spark):
     raw = Sources(spark, data_dir("odd")).apc_episodes
     out = tempfile.mkdtemp(prefix="arthrolink-load-")
-    first = load_years(spark, raw, out, max_years=2)
+    first = load_years(spark, raw, out, years=delivered_years(raw)[:2])
     assert len(first) == 2
     rest = load_years(spark, raw, out)
     assert not set(first) & set(rest)

@@ -15,7 +15,7 @@ import pytest
 
 from arthrolink import jobs
 from arthrolink.sources.tables import TABLES
-from conftest import data_dir
+from tests.conftest import data_dir
 
 SQL_JOBS = sorted(name[:-4].lower() for name in dir(jobs) if name.endswith("_SQL"))
 

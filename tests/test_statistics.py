@@ -8,6 +8,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from arthrolink.functions.intervals import _lower_regularised_gamma, gamma_quantile
+from arthrolink.operators.codes import groups_table
 from arthrolink.functions.derive import wilson_bounds
 from arthrolink.functions.intervals import gamma_quantile, poisson_pct_bounds
 from arthrolink.operators.survival import cumulative_incidence, km_at, risk_table
@@ -79,3 +81,14 @@ def test_poisson_and_wilson_intervals(spark):
         c = (p + z * z / (2 * r.n)) / (1 + z * z / r.n)
         h = z * math.sqrt(p * (1 - p) / r.n + z * z / (4 * r.n * r.n)) / (1 + z * z / r.n)
         assert (r.wl, r.wh) == (pytest.approx(c - h), pytest.approx(c + h))
+
+
+def test_gamma_quantile_of_large_counts_is_exact():
+    for shape in (3.0, 1e6, 1e10):
+        for p in (0.025, 0.5, 0.975):
+            assert abs(_lower_regularised_gamma(shape, gamma_quantile(p, shape)) - p) < 1e-8
+
+
+def test_prefixes_longer_than_the_codes_are_refused(spark):
+    with pytest.raises(ValueError, match="M1612"):
+        groups_table(spark, {"arthritis": ["M16", "M1612"]}, "custom")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from arthrolink.plans.episodes import CLEAN_COLUMNS, clean_episodes
 from arthrolink.sources.tables import Sources
 from arthrolink.streaming.extracts import stream_clean_episodes
-from conftest import data_dir
+from tests.conftest import data_dir
 
 
 def _rows(df):

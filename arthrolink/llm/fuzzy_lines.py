@@ -76,9 +76,9 @@ def few_edits(a: Column, b: Column) -> Column:
     """True if the edits between two texts are at most a tenth of the longer one's characters."""
     longer = F.greatest(F.length(a), F.length(b))
     edits = F.levenshtein(a, b)
-    for size in (10_000, 1_000, 100):  # with a limit, only a band of the table is filled
+    for size in (1 << k for k in range(17, 5, -1)):  # with a limit, only a band of the table is filled
         edits = F.when(longer <= size, F.levenshtein(a, b, int(size * EDIT_SHARE))).otherwise(edits)
-    return (edits >= 0) & (edits <= EDIT_SHARE * longer)
+    return F.pmod(edits, F.lit(1 << 30)) <= EDIT_SHARE * longer  # -1, beyond the limit, becomes a large number
 
 
 def repeated_lines(docs: DataFrame, stages: Stages) -> DataFrame:

@@ -8,10 +8,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from arthrolink.functions.intervals import _lower_regularised_gamma, gamma_quantile
-from arthrolink.operators.codes import groups_table
 from arthrolink.functions.derive import wilson_bounds
-from arthrolink.functions.intervals import gamma_quantile, poisson_pct_bounds
+from arthrolink.functions.intervals import _lower_regularised_gamma, gamma_quantile, poisson_pct_bounds
+from arthrolink.operators.codes import groups_table
 from arthrolink.operators.survival import cumulative_incidence, km_at, risk_table
 
 

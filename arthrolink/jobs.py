@@ -1172,6 +1172,18 @@ FROM (SELECT revision_procedure_id, CASE
 """
 
 
+def hip_revision_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One reason per hip revision, by the hip hierarchy over both forms' flags."""
+    src = Sources(spark, data_dir)
+    return rg.hip_reasons(src.joint_revisions, src.table("hip_revision_details"))
+
+
+def partial_knee_revision_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reason of the first revision of each partial knee replacement."""
+    src = Sources(spark, data_dir)
+    return rg.partial_knee_reasons(src.joint_primaries, src.joint_revisions)
+
+
 def revision_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     """One reason per revision by the fixed priority, with its table rank and reporting group."""
     return Study(spark, data_dir).revisions().select("revision_procedure_id", "reason", "reason_rank", "reason_group")

@@ -7,6 +7,8 @@ numbering works per joint (patient, joint type, side) with one window; linking t
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -114,17 +116,65 @@ def revision_sequence(revisions: DataFrame, primaries: DataFrame) -> DataFrame:
     return df.withColumn("revno", revno.cast("int")).drop("__rid", "__pid", "__hit")
 
 
+# Hip and partial-knee hierarchies: (flags, reason, place of the reason in tables), tested in this order.
+HIP_REASONS = [
+    (("other",), "Other", 9),
+    (("pain",), "Unexplained pain", 8),
+    (("periprosthetic_fracture",), "Fracture", 7),
+    (("dislocation", "instability", "dissociation_of_liner"), "Dislocation/Instability", 6),
+    (("wear", "implant_fracture"), "Component Wear/Breakage", 5),
+    (("aseptic_loosening", "lysis"), "Loosening/Lysis", 4),
+    (("adverse_soft_tissue_reaction",), "Adverse soft tissue reaction", 3),
+    (("malalignment", "incorrect_sizing"), "Malalignment/Size mismatch", 2),
+    (("infection",), "Infection", 1),
+]
+PARTIAL_KNEE_REASONS = [
+    (("other",), "Other", 9),
+    (("pain",), "Unexplained pain", 8),
+    (("stiffness",), "Stiffness", 7),
+    (("progressive_arthritis",), "Progressive Arthritis", 6),
+    (("periprosthetic_fracture",), "Fracture", 5),
+    (("instability", "dislocation"), "Instability", 4),
+    (("wear", "implant_fracture", "aseptic_loosening", "lysis"), "Loosening/Lysis", 3),
+    (("malalignment",), "Malalignment", 2),
+    (("infection",), "Infection", 1),
+]
+
+
+def any_flag(names: Sequence[str]) -> Column:
+    """True if one of these revision reason flags is set (text '1')."""
+    return F.greatest(F.lit(False), *(F.coalesce(F.col(f"ind_rev_{n}") == "1", F.lit(False)) for n in names))
+
+
+def reason_and_rank(hierarchy: Sequence[tuple[Sequence[str], str, int]]) -> tuple[Column, Column]:
+    """The first reason of the hierarchy with a set flag and its place; 'Other' without any."""
+    tests = [(any_flag(names), label, rank) for names, label, rank in hierarchy]
+    reason = first_match([(test, label) for test, label, _ in tests], default="Other")
+    rank = first_match([(test, place) for test, _, place in tests], default=9)
+    return reason.alias("reason"), rank.cast("int").alias("reason_rank")
+
+
+def hip_reasons(revisions: DataFrame, details: DataFrame) -> DataFrame:
+    """One reason per hip revision; the flags of the hip form come from ``details``, where it has a row."""
+    hips = revisions.filter(F.col("joint") == "hip").join(details, ["revision_procedure_id"], "left")
+    return hips.select("revision_procedure_id", *reason_and_rank(HIP_REASONS))
+
+
+def partial_knee_reasons(primaries: DataFrame, revisions: DataFrame) -> DataFrame:
+    """The reason of each partial knee's first revision; NULL where it wasn't revised."""
+    kind = F.col("primary_patient_procedure")
+    unit = F.when(kind.startswith("Patellofemoral"), "PFJR").when(kind.startswith("Unicondylar"), "UKR")
+    knees = primaries.select("primary_procedure_id", "revision_procedure_id", unit.alias("unit_type")).filter("unit_type is not null")
+    flags = [c for c in revisions.columns if c.startswith("ind_rev_")]
+    revised = F.col("revision_procedure_id").isNotNull()
+    found = knees.join(revisions.select("revision_procedure_id", *flags), ["revision_procedure_id"], "left")
+    reason, rank = reason_and_rank(PARTIAL_KNEE_REASONS)
+    return found.select("primary_procedure_id", "unit_type", F.when(revised, reason).alias("reason"), F.when(revised, rank).alias("reason_rank"))
+
+
 def reason(revisions: DataFrame) -> DataFrame:
     """Add reason, reason_rank and reason_group from the reason flags (text '1' means set)."""
-    def flag(name: str) -> Column:
-        return F.coalesce(F.col(f"ind_rev_{name}") == "1", F.lit(False))
-
-    rules = []
-    for names, label in REASON_RULES:
-        cond = flag(names[0])
-        for n in names[1:]:
-            cond = cond | flag(n)
-        rules.append((cond, label))
+    rules = [(any_flag(names), label) for names, label in REASON_RULES]
     rank = first_match([(F.col("reason") == k, v) for k, v in REASON_RANK.items()])
     group = first_match([(F.col("reason") == k, v) for k, v in REASON_GROUP_MERGE.items()], default=F.col("reason"))
     return (

@@ -11,7 +11,7 @@ Lines of fewer than five words (headings, list items, closings) are left alone.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -72,13 +72,49 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             })
 
 
-def few_edits(a: Column, b: Column) -> Column:
-    """True if the edits between two texts are at most a tenth of the longer one's characters."""
-    longer = F.greatest(F.length(a), F.length(b))
-    edits = F.levenshtein(a, b)
-    for size in (1 << k for k in range(17, 5, -1)):  # with a limit, only a band of the table is filled
-        edits = F.when(longer <= size, F.levenshtein(a, b, int(size * EDIT_SHARE))).otherwise(edits)
-    return F.pmod(edits, F.lit(1 << 30)) <= EDIT_SHARE * longer  # -1, beyond the limit, becomes a large number
+def edits(a: str, b: str) -> int:
+    """Edit distance of two strings.
+
+    A column of the edit table is two whole numbers, whose bits say where it steps up and where down, so one
+    character of ``b`` costs a few operations on them, however long ``a`` is.
+    """
+    start, longest = 0, min(len(a), len(b))
+    while start < longest and a[start] == b[start]:
+        start += 1
+    end = 0
+    while end < longest - start and a[-1 - end] == b[-1 - end]:
+        end += 1
+    a, b = a[start : len(a) - end], b[start : len(b) - end]
+    if not a or not b:
+        return len(a) + len(b)
+    places: dict[str, int] = {}
+    for i, c in enumerate(a):
+        places[c] = places.get(c, 0) | 1 << i
+    every, last = (1 << len(a)) - 1, 1 << (len(a) - 1)
+    up, down, distance = every, 0, len(a)
+    for c in b:
+        equal = places.get(c, 0)
+        level = (((equal & up) + up) ^ up) | equal
+        right_up, right_down = down | (every & ~(level | up)), up & level
+        if right_up & last:
+            distance += 1
+        elif right_down & last:
+            distance -= 1
+        right_up, equal = right_up << 1 | 1, equal | down
+        up, down = (right_down << 1 | ~(equal | right_up)) & every, right_up & equal & every
+    return distance
+
+
+def _few_edits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs whose texts differ in edits by at most a tenth of the longer one's characters."""
+    for batch in batches:
+        texts = zip(batch.column("text_a").to_pylist(), batch.column("text_b").to_pylist(), strict=True)
+        yield batch.select(["a", "b"]).filter(pa.array([edits(a, b) <= EDIT_SHARE * max(len(a), len(b)) for a, b in texts], pa.bool_()))
+
+
+def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once a row, also where ``use`` needs it for every element of an array."""
+    return F.transform(F.array(value), use)[0]
 
 
 def repeated_lines(docs: DataFrame, stages: Stages) -> DataFrame:
@@ -99,10 +135,12 @@ def repeated_lines(docs: DataFrame, stages: Stages) -> DataFrame:
         if near.isEmpty():
             return near
         wanted = near.select(F.explode(F.array("a", "b")).alias("id")).distinct().join(distinct.select("id", "place.*"), "id")
-        line = F.lower(F.split("text", "\n")[F.col("line")]).alias("line_text")
-        texts = stages.keep("texts", read.join(wanted, "doc_id").select("id", line).dropDuplicates(["id"]))
+        wanted = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("id", "line")).alias("wanted"))  # lines of one text
+        own = with_value(F.split("text", "\n"), lambda parts: F.transform("wanted", lambda w: F.struct(w["id"], F.lower(parts[w["line"]]))))
+        texts = stages.keep("texts", read.join(wanted, "doc_id").select(F.inline(own).alias("id", "line_text")).dropDuplicates(["id"]))
         with_texts = near.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-        return with_texts.where(few_edits(F.col("text_a"), F.col("text_b"))).select("a", "b")
+        tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # by count, as the work is large for its bytes
+        return map_batches(with_texts.repartition(tasks), _few_edits, "a long, b long")
 
     linked = linked_groups(buckets, distinct.select("id", F.struct("high", "low").alias("sketch")), few_bits, confirm, stages)
     places = distinct.select("id", "place").join(linked, "id", "left").withColumn("component", F.coalesce("component", "id"))
@@ -120,7 +158,8 @@ def without_repeated_lines(docs: DataFrame, stages: Stages) -> DataFrame:
     joined = docs.join(gone, F.col("doc_id") == F.col("gone_id"), "left")
     parts = F.split("text", "\n")
     left = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.col("gone_lines"))
-    text = F.when(F.col("gone_lines").isNull(), F.col("text")).otherwise(F.array_join(F.transform(left, lambda i: parts[i]), "\n"))
+    rest = with_value(parts, lambda own: F.array_join(F.transform(left, lambda i: own[i]), "\n"))
+    text = F.when(F.col("gone_lines").isNull(), F.col("text")).otherwise(rest)
     counts = {
         "n_lines": F.when(F.col("text").isNull(), 0).otherwise(F.size(parts)),
         "n_removed": F.when(F.col("gone_lines").isNull(), 0).otherwise(F.size("gone_lines")),

@@ -28,16 +28,30 @@ BLOCKS = 4
 MOST_BITS = BLOCKS - 1
 EDIT_SHARE = 0.1
 
+EIGHT_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).view(np.uint64).ravel()  # a byte for each bit
+
 NORMAL = LOWER.copy()
 NORMAL[48:58] = 48
 NORMAL[[*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)]] = 32
 
 
 def sim_hashes(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """128-bit SimHashes of runs of words as four 32-bit blocks; every run has a word."""
-    bits = np.unpackbits(np.stack([mix(hashes), mix(~hashes)], axis=1).view(np.uint8), axis=1)
-    ones = np.add.reduceat(bits, first[:-1], axis=0, dtype=np.int32)
-    return np.packbits(2 * ones > np.diff(first)[:, None], axis=1).view(np.uint32)
+    """128-bit SimHashes of runs of words as four 32-bit blocks; every run has a word.
+
+    Eight bits are counted at once in the bytes of one number, over parts of at most 255 words.
+    """
+    counts = np.diff(first)
+    parts = -(-counts // 255)
+    whole = np.cumsum(parts) - parts  # each run's first part
+    starts = np.repeat(first[:-1] - 255 * whole, parts) + 255 * np.arange(parts.sum())
+    sums = np.empty((len(starts), 16), np.uint64)
+    for half, bits in enumerate((mix(hashes), mix(~hashes))):
+        for k in range(8):
+            sums[:, 8 * half + k] = np.add.reduceat(EIGHT_BITS[(bits >> np.uint64(8 * k)).astype(np.uint8)], starts)
+    ones = sums.view(np.uint8)
+    if len(starts) > len(counts):
+        ones = np.add.reduceat(ones, whole, axis=0, dtype=np.int64)
+    return np.packbits(ones > (counts // 2)[:, None], axis=1).view(np.uint32)
 
 
 def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -135,7 +135,9 @@ def questionnaire_yield_variants(proms: DataFrame, bridge: DataFrame, working: D
     fields = ["proms_serial_no", "epikey", "q1_completed_date", "q2_completed_date"]
     q = proms.groupBy(*fields).agg(F.count(F.lit(1)).alias("__m")).join(b, ["proms_serial_no"], "left")
     adm = working.select(F.col("epikey").alias("__wk"), F.col("cips_admidate").alias("__adm")).filter(F.col("__adm").isNotNull())
-    pairs = q.join(adm, F.col("epikey") == F.col("__wk"), "left")
+    # Questionnaires without an episode match nothing; in the join they would all meet in one task.
+    pairs = q.where("epikey is not null").join(adm, F.col("epikey") == F.col("__wk"), "left")
+    pairs = pairs.unionByName(q.where("epikey is null"), allowMissingColumns=True)
     q1 = F.datediff(F.col("__adm"), F.col("q1_completed_date"))
     q2 = F.datediff(F.col("q2_completed_date"), F.col("__adm"))
     rows = pairs.groupBy(*fields, "__m", "b_study_id").agg(

@@ -1,12 +1,11 @@
 """Removal of lines that repeat across the corpus, exactly or with small edits.
 
 A line is normalised to its words: A to Z in lower case, digits alike, ASCII punctuation gone.  Lines with the
-same words are copies.  For the rest, a 128-bit SimHash of the words is cut into four blocks: two hashes that
-differ in at most three bits agree in a block, so joining on blocks finds every such pair.  Pairs whose texts
+same words are copies.  For the rest, a line has 16 keys, each of the smallest of its words in six random orders.
+Two lines that share a part s of their words agree in a key with chance s^6, so of lines of ten words that differ
+in one, 99.7% meet in some key.  Pairs whose SimHashes and lengths allow it are then compared in full: texts that
 differ by at most a tenth in edits are linked, and one occurrence stays of each connected group: that with the
 smallest document id, then the earliest line.
-
-Lines of fewer than five words (headings, list items, closings) are left alone.
 """
 
 from __future__ import annotations
@@ -20,14 +19,17 @@ from pyspark.sql import functions as F
 
 from arthrolink.llm.groups import linked_groups
 from arthrolink.llm.stages import Stages
-from arthrolink.llm.text import LOWER, Texts, mix, runs, shingles, slices, word_hashes, words
+from arthrolink.llm.text import LOWER, Texts, characters, mix, runs, shingles, slices, word_hashes, words
 from arthrolink.llm.workers import map_batches
 
 LEAST_WORDS = 5
-BLOCKS = 4
-MOST_BITS = BLOCKS - 1
+KEYS = 16
+KEY_WORDS = 6
+MOST_BITS = 44  # of 128; lines that differ in a quarter of their words differ in about 30, unrelated ones in about 50
 EDIT_SHARE = 0.1
 
+_orders = np.random.default_rng(20240607).integers(0, 1 << 32, (KEYS * KEY_WORDS, 2), dtype=np.uint32) | np.array([0, 1], np.uint32)
+
 EIGHT_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).view(np.uint64).ravel()  # a byte for each bit
 
 NORMAL = LOWER.copy()
@@ -54,8 +56,17 @@ def sim_hashes(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.packbits(ones > (counts // 2)[:, None], axis=1).view(np.uint32)
 
 
+def line_keys(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """``KEYS`` 32-bit keys for each run of words; every run has a word."""
+    short = (hashes >> np.uint64(32)).astype(np.uint32)
+    keys = np.zeros((len(first) - 1, KEYS), np.uint64)
+    for i, (turn, factor) in enumerate(_orders):
+        keys[:, i // KEY_WORDS] = mix(keys[:, i // KEY_WORDS] + np.minimum.reduceat((short ^ turn) * factor, first[:-1]))
+    return (keys >> np.uint64(32)).astype(np.int64)
+
+
 def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each line that takes part: doc_id, its place in the text, its words' hash and SimHash blocks."""
+    """One row for each line that takes part: doc_id, its place in the text, its words' hash and what the search needs."""
     for batch in batches:
         for first, texts in slices(batch.column("text")):
             breaks = np.cumsum(texts.data == 10)
@@ -65,7 +76,7 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             hashes = word_hashes(normal, found)
             begin, end = np.searchsorted(found.starts, starts), np.searchsorted(found.starts, ends)
             long = end - begin >= LEAST_WORDS
-            starts, begin, end = starts[long], begin[long], end[long]
+            starts, ends, begin, end = starts[long], ends[long], begin[long], end[long]
             if not len(starts):
                 continue
             counts = end - begin
@@ -73,16 +84,20 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own = hashes[np.arange(bounds[-1]) + np.repeat(begin - bounds[:-1], counts)]
             doc = np.searchsorted(texts.bounds, starts, "right") - 1
             before = np.append(0, breaks)  # line ends before a byte
+            so_far = characters(texts.data)
             rolled, at = shingles(own, bounds, LEAST_WORDS)
             order = np.arange(len(rolled)) - np.repeat(at[:-1], np.diff(at))
             key = np.add.reduceat(mix(rolled + mix(order.astype(np.uint64))), at[:-1])
             blocks = sim_hashes(own, bounds).astype(np.int64)
+            keys = line_keys(own, bounds)
             yield pa.record_batch({
                 "doc_id": batch.column("doc_id").take(pa.array(doc + first)),
                 "line": pa.array((before[starts] - before[texts.bounds[doc]]).astype(np.int32)),
                 "id": pa.array(key.view(np.int64)),
                 "high": pa.array(blocks[:, 0] << 32 | blocks[:, 1]),
                 "low": pa.array(blocks[:, 2] << 32 | blocks[:, 3]),
+                "length": pa.array((so_far[ends] - so_far[starts]).astype(np.int32)),
+                "keys": pa.ListArray.from_arrays(np.arange(len(keys) + 1, dtype=np.int32) * KEYS, keys.ravel()),
             })
 
 
@@ -134,15 +149,14 @@ def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
 def repeated_lines(docs: DataFrame, stages: Stages) -> DataFrame:
     """(doc_id, line) of every line to remove; lines count from 0."""
     read = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string").alias("text")).where("doc_id is not null")
-    lines = stages.keep("lines", map_batches(read, _lines, "doc_id long, line int, id long, high long, low long"))
-    place = F.struct("doc_id", "line")
-    distinct = stages.keep("distinct", lines.groupBy("id").agg(F.min(place).alias("place"), F.min("high").alias("high"), F.min("low").alias("low")))
-    low32 = (1 << 32) - 1
-    blocks = [F.shiftrightunsigned("high", 32), F.col("high").bitwiseAND(low32), F.shiftrightunsigned("low", 32), F.col("low").bitwiseAND(low32)]
-    buckets = distinct.select(F.explode(F.array(*(F.lit(i << 32).bitwiseOR(b) for i, b in enumerate(blocks)))).alias("bucket"), "id")
+    lines = stages.keep("lines", map_batches(read, _lines, "doc_id long, line int, id long, high long, low long, length int, keys array<long>"))
+    firsts = lines.groupBy("id").agg(F.min(F.struct("doc_id", "line", "high", "low", "length", "keys")).alias("f"))
+    distinct = stages.keep("distinct", firsts.select("id", F.struct("f.doc_id", "f.line").alias("place"), F.struct("f.high", "f.low", "f.length").alias("sketch"), "f.keys"))
+    buckets = distinct.select(F.explode(F.transform("keys", lambda key, i: key.bitwiseOR(F.shiftleft(i.cast("long"), 32)))).alias("bucket"), "id")
 
-    def few_bits(a: Column, b: Column) -> Column:
-        return sum((F.bit_count(a[x].bitwiseXOR(b[x])) for x in ("high", "low")), F.lit(0)) <= MOST_BITS
+    def may_be_near(a: Column, b: Column) -> Column:
+        bits = sum((F.bit_count(a[x].bitwiseXOR(b[x])) for x in ("high", "low")), F.lit(0))
+        return (F.abs(a["length"] - b["length"]) <= EDIT_SHARE * F.greatest(a["length"], b["length"])) & (bits <= MOST_BITS)
 
     def confirm(pairs: DataFrame) -> DataFrame:
         near = stages.keep("near", pairs)
@@ -156,7 +170,7 @@ def repeated_lines(docs: DataFrame, stages: Stages) -> DataFrame:
         tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # by count, as the work is large for its bytes
         return map_batches(with_texts.repartition(tasks), _few_edits, "a long, b long")
 
-    linked = linked_groups(buckets, distinct.select("id", F.struct("high", "low").alias("sketch")), few_bits, confirm, stages)
+    linked = linked_groups(buckets, distinct.select("id", "sketch"), may_be_near, confirm, stages)
     places = distinct.select("id", "place").join(linked, "id", "left").withColumn("component", F.coalesce("component", "id"))
     kept = places.groupBy("component").agg(F.min("place").alias("kept"))
     named = stages.keep("kept", places.join(kept, "component").select("id", "kept"))

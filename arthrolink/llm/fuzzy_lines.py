@@ -6,6 +6,9 @@ Two lines that share a part s of their words agree in a key with chance s^6, so
 in one, 99.7% meet in some key.  Pairs whose SimHashes and lengths allow it are then compared in full: texts that
 differ by at most a tenth in edits are linked, and one occurrence stays of each connected group: that with the
 smallest document id, then the earliest line.
+
+In scripts without spaces between words each character counts as a word.  Lines of fewer than five words go as
+copies only: a small edit there often makes another heading or list item.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from pyspark.sql import functions as F
 
 from arthrolink.llm.groups import linked_groups
 from arthrolink.llm.stages import Stages
-from arthrolink.llm.text import LOWER, Texts, characters, mix, runs, shingles, slices, word_hashes, words
+from arthrolink.llm.text import LOWER, Texts, characters, mix, runs, single_characters, slices, word_hashes, words
 from arthrolink.llm.workers import map_batches
 
 LEAST_WORDS = 5
@@ -66,17 +69,17 @@ def line_keys(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each line that takes part: doc_id, its place in the text, its words' hash and what the search needs."""
+    """One row for each line that has a word: doc_id, its place in the text, its words' hash and what the search needs."""
     for batch in batches:
         for first, texts in slices(batch.column("text")):
             breaks = np.cumsum(texts.data == 10)
             starts, ends = runs(texts.data != 10, texts.bounds)
             normal = Texts(NORMAL[texts.data], texts.bounds)
-            found = words(normal)
+            found = single_characters(normal, words(normal))
             hashes = word_hashes(normal, found)
             begin, end = np.searchsorted(found.starts, starts), np.searchsorted(found.starts, ends)
-            long = end - begin >= LEAST_WORDS
-            starts, ends, begin, end = starts[long], ends[long], begin[long], end[long]
+            full = end > begin
+            starts, ends, begin, end = starts[full], ends[full], begin[full], end[full]
             if not len(starts):
                 continue
             counts = end - begin
@@ -85,11 +88,11 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             doc = np.searchsorted(texts.bounds, starts, "right") - 1
             before = np.append(0, breaks)  # line ends before a byte
             so_far = characters(texts.data)
-            rolled, at = shingles(own, bounds, LEAST_WORDS)
-            order = np.arange(len(rolled)) - np.repeat(at[:-1], np.diff(at))
-            key = np.add.reduceat(mix(rolled + mix(order.astype(np.uint64))), at[:-1])
+            order = np.arange(len(own)) - np.repeat(bounds[:-1], counts)
+            key = np.add.reduceat(mix(own + mix(order.astype(np.uint64))), bounds[:-1])
             blocks = sim_hashes(own, bounds).astype(np.int64)
-            keys = line_keys(own, bounds)
+            keys = line_keys(own, bounds)[counts >= LEAST_WORDS]
+            key_bounds = np.append(0, np.cumsum((counts >= LEAST_WORDS) * KEYS)).astype(np.int32)
             yield pa.record_batch({
                 "doc_id": batch.column("doc_id").take(pa.array(doc + first)),
                 "line": pa.array((before[starts] - before[texts.bounds[doc]]).astype(np.int32)),
@@ -97,7 +100,7 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "high": pa.array(blocks[:, 0] << 32 | blocks[:, 1]),
                 "low": pa.array(blocks[:, 2] << 32 | blocks[:, 3]),
                 "length": pa.array((so_far[ends] - so_far[starts]).astype(np.int32)),
-                "keys": pa.ListArray.from_arrays(np.arange(len(keys) + 1, dtype=np.int32) * KEYS, keys.ravel()),
+                "keys": pa.ListArray.from_arrays(key_bounds, keys.ravel()),
             })
 
 

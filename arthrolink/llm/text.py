@@ -21,6 +21,9 @@ SPACE[[9, 10, 11, 12, 13, 32]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32  # A to Z
 
+# First two UTF-8 bytes where such scripts begin and end: Thai to Tibetan, Myanmar, Khmer, kana, Chinese characters.
+_UNSPACED = np.array([0xE0B8, 0xE0C0, 0xE180, 0xE183, 0xE19E, 0xE1A0, 0xE380, 0xE384, 0xE390, 0xEA00, 0xEFA4, 0xEFAC, 0xF0A0, 0xF0C0])
+
 _seeds = np.random.default_rng(20240501)
 _BYTE = _seeds.integers(0, 2**64, 256, dtype=np.uint64)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -98,6 +101,19 @@ def words(texts: Texts) -> Words:
     return Words(starts, ends, np.searchsorted(starts, texts.bounds))
 
 
+def single_characters(texts: Texts, found: Words) -> Words:
+    """``found`` with each character of a script that puts no spaces between words as a word of its own."""
+    lead = np.flatnonzero(texts.data >= 0xE0)
+    if not len(lead):
+        return found
+    begin = lead[np.searchsorted(_UNSPACED, texts.data[lead].astype(np.int64) << 8 | texts.data[lead + 1], "right") % 2 == 1]
+    after = begin + 3 + (texts.data[begin] >= 0xF0)
+    after = after[after < len(texts.data)]
+    cuts = np.setdiff1d(np.concatenate([begin, after[~SPACE[texts.data[after]]]]), found.starts)
+    starts, ends = np.sort(np.concatenate([found.starts, cuts])), np.sort(np.concatenate([found.ends, cuts]))
+    return Words(starts, ends, np.searchsorted(starts, texts.bounds))
+
+
 def hash_spans(packed: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each span; ``packed`` holds the spans' bytes end to end, none of them empty."""
     if not len(lengths):

@@ -27,7 +27,8 @@ from arthrolink.llm.workers import map_batches
 ASSIGN = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
-LONG = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+# Twenty characters with the padding at their end, so that the value in NAME=value stands alone.
+LONG = re.compile(r"[A-Za-z0-9+/_-]{20,}=*|[A-Za-z0-9+/_-]{18}(?:=|[A-Za-z0-9+/_-])=(?![A-Za-z0-9+/_=-])")
 WORD = re.compile(r"[A-Za-z]?[a-z]*|[A-Z]*")
 KINDS = ("assign", "access", "hex", "random")
 

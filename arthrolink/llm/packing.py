@@ -32,19 +32,20 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 @functools.cache
 def text_encoding(path: str) -> tiktoken.Encoding:
-    """The byte-level BPE vocabulary of a tokenizer file (JSON); names of special tokens are ordinary text.
+    """The byte-level BPE vocabulary of a tokenizer file (JSON), with its added tokens such as the end of a text.
 
     Of the installed libraries that read such vocabularies, this one merges several times faster than the one
     whose format the file has; both give the same ids.
     """
     with open(path, encoding="utf-8") as file:
-        model = json.load(file)["model"]
+        content = json.load(file)
+    model, added = content["model"], {token["content"]: token["id"] for token in content.get("added_tokens", [])}
     letters = [*range(33, 127), *range(161, 173), *range(174, 256)]  # bytes that stand for themselves
     spelt = {chr(b): b for b in letters}
     spelt |= {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in set(letters))}
     made = {"".join(m) if isinstance(m, list) else m.replace(" ", "", 1) for m in model["merges"]}
     ranks = {bytes(map(spelt.__getitem__, token)): i for token, i in model["vocab"].items() if len(token) == 1 or token in made}
-    return tiktoken.Encoding("file", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("file", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
 
 def token_windows(docs: DataFrame, tokenizer_path: str, window: int = WINDOW, end_id: int = END_OF_TEXT) -> DataFrame:
@@ -56,7 +57,7 @@ def token_windows(docs: DataFrame, tokenizer_path: str, window: int = WINDOW, en
     """
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = text_encoding(tokenizer_path).encode_ordinary
+        encode = functools.partial(text_encoding(tokenizer_path).encode, allowed_special="all")
         for batch in batches:
             rows: list[tuple] = []
             held = 0

@@ -24,7 +24,6 @@ DOMAINS = ("good", "poor", "toxic")
 TARGETS = (0.93, 0.05, 0.02)
 FEATURES = 1 << 15
 TRAINING_TEXTS = 1500
-TRAINING_CHARACTERS = 20_000
 EPOCHS = 6
 CLOSE = 1e-4
 
@@ -49,9 +48,8 @@ def chances(weights: np.ndarray, held: np.ndarray) -> np.ndarray:
     return scores / scores.sum()
 
 
-def train(texts: list[str], domains: list[int], seed: int = 5) -> np.ndarray:
-    """Softmax weights by adaptive gradient steps; features that few texts hold stay at zero."""
-    held = [f for f, _ in features(pa.array(texts, pa.string()))]
+def train(held: list[np.ndarray], domains: list[int], seed: int = 5) -> np.ndarray:
+    """Softmax weights from the texts' features by adaptive gradient steps; features that few texts hold stay at zero."""
     seen = np.bincount(np.concatenate([*held, [0]]), minlength=FEATURES)
     held = [f[seen[f] >= 5] for f in held]
     weights, power = np.zeros((FEATURES + 1, len(DOMAINS))), np.full((FEATURES + 1, 1), 1e-2)
@@ -66,8 +64,14 @@ def train(texts: list[str], domains: list[int], seed: int = 5) -> np.ndarray:
     return weights
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame) -> list[tuple[int, str, int]]:
-    """(doc_id, text, domain) of about ``TRAINING_TEXTS`` labelled documents a domain, drawn by a hash of the id."""
+def _held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        held = pa.array([own for own, _ in features(batch.column("text"))], pa.list_(pa.int64()))
+        yield pa.record_batch([batch.column("doc_id"), held, batch.column("domain")], ["doc_id", "held", "domain"])
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame) -> list[tuple[int, list[int], int]]:
+    """(doc_id, features of the whole text, domain) of about ``TRAINING_TEXTS`` labelled documents a domain, drawn by a hash of the id."""
     domain = F.when(F.col("toxic") == 1, 2).when(F.col("quality") == 0, 1).when(F.col("quality") == 1, 0)
     known = labels.select(F.col("doc_id").alias("labelled_id"), domain.alias("domain")).where("domain is not null and labelled_id is not null")
     counts = {r.domain: r["count"] for r in known.groupBy("domain").count().collect()}
@@ -75,8 +79,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame) -> list[tuple[int, str,
         return []
     share = F.create_map(*(F.lit(x) for d, n in counts.items() for x in (d, TRAINING_TEXTS / n)))
     drawn = known.where(F.pmod(F.xxhash64("labelled_id"), F.lit(1 << 20)) / (1 << 20) < share[F.col("domain")])
-    text = F.substring(F.coalesce("text", F.lit("")), 1, TRAINING_CHARACTERS).alias("text")
-    return sorted(map(tuple, docs.join(F.broadcast(drawn), F.col("doc_id") == F.col("labelled_id")).select("doc_id", text, "domain").collect()))
+    texts = docs.join(F.broadcast(drawn), F.col("doc_id") == F.col("labelled_id")).select(F.col("doc_id").cast("long"), F.col("text").cast("string").alias("text"), "domain")
+    return sorted(map(tuple, map_batches(texts, _held, "doc_id long, held array<long>, domain int").collect()))
 
 
 def with_domains(docs: DataFrame, weights: np.ndarray) -> DataFrame:
@@ -133,7 +137,7 @@ def document_rates(docs: DataFrame, labels: DataFrame, stages: Stages) -> DataFr
     every rate is 1.
     """
     sample = labelled_sample(docs, labels)
-    weights = train([t for _, t, _ in sample], [d for _, _, d in sample])
+    weights = train([np.array(held, np.int64) for _, held, _ in sample], [d for _, _, d in sample])
     known = stages.keep("chances", with_domains(docs, weights))
     rated = known.withColumn("rate", rate(fit_rates(known) if sample else []))
     drawn = F.pmod(F.xxhash64("doc_id", F.lit("copies")), F.lit(1 << 30)) / (1 << 30)

@@ -211,7 +211,11 @@ def _replace_each_byte(error: UnicodeError) -> tuple[str, int]:
 
 codecs.register_error("replace_each_byte", _replace_each_byte)
 
-pieces_of = functools.cache(Pieces)
+
+@functools.cache
+def pieces_of(model_path: str) -> Pieces:
+    """A model's pieces, read once in each process."""
+    return Pieces(model_path)
 
 
 def encoded_texts(docs: DataFrame, model_path: str) -> DataFrame:

@@ -44,8 +44,3 @@ def text_date(col: Column) -> Column:
 def days(col: Column) -> Column:
     """Day number of a date (days since 1970-01-01), for range frames and bucketing."""
     return F.unix_date(col)
-
-
-def days_between(later: Column, earlier: Column) -> Column:
-    """Whole days from ``earlier`` to ``later`` (integer, NULL-propagating)."""
-    return F.datediff(later, earlier)

@@ -36,16 +36,16 @@ NOT_SPECIFIED = "Not specified"
 
 # Deprivation decile text (first letter upper, rest lower) -> five bands, as assigned in the source analysis.
 DEPRIVATION_BANDS = {
-    "Most deprived 10%": "Most deprived",
-    "More deprived 40-50%": "Most deprived",
-    "More deprived 20-30%": "More deprived",
-    "More deprived 30-40%": "More deprived",
-    "More deprived 10-20%": "Middle",
-    "Less deprived 40-50%": "Middle",
-    "Less deprived 30-40%": "Less deprived",
-    "Less deprived 20-30%": "Less deprived",
-    "Less deprived 10-20%": "Least deprived",
-    "Least deprived 10%": "Least deprived",
+    "Most deprived 10%": "Most deprived 20%",
+    "More deprived 40-50%": "Most deprived 20%",
+    "More deprived 20-30%": "More deprived 20-40%",
+    "More deprived 30-40%": "More deprived 20-40%",
+    "More deprived 10-20%": "Middle group",
+    "Less deprived 40-50%": "Middle group",
+    "Less deprived 30-40%": "Less deprived 20-40%",
+    "Less deprived 20-30%": "Less deprived 20-40%",
+    "Less deprived 10-20%": "Least deprived 20%",
+    "Least deprived 10%": "Least deprived 20%",
 }
 
 # Comorbidity groups whose flag is dropped when a dominating group is present: (dominated, dominating).
@@ -121,9 +121,9 @@ def ethnic_group(ethnos: Column) -> Column:
 
 
 def deprivation_band(decile: Column) -> Column:
-    """Deprivation decile text to five bands; NULL or the token NULL is "Not specified", unknown text NULL."""
+    """Deprivation decile text to five bands; NULL, blank text or the token NULL is "Not specified", unknown text NULL."""
     norm = firstup(F.trim(decile))
-    return F.when(decile.isNull() | (norm == "Null"), F.lit(NOT_SPECIFIED)).otherwise(map_values(norm, DEPRIVATION_BANDS))
+    return F.when(decile.isNull() | norm.isin("", "Null"), F.lit(NOT_SPECIFIED)).otherwise(map_values(norm, DEPRIVATION_BANDS))
 
 
 def asa_grade(asa: Column) -> Column:
@@ -156,11 +156,6 @@ def dichotomise(col: Column, yes_below: int, no_values: Sequence[int]) -> Column
     return F.when(col < yes_below, "Yes").when(col.isin(list(no_values)), "No").otherwise("(Missing)")
 
 
-def event_within(event_date: Column, origin: Column, days: int) -> Column:
-    """1 if the event happened within ``days`` of the origin (NULL event counts 0)."""
-    return F.coalesce((F.datediff(event_date, origin) <= days).cast("int"), F.lit(0))
-
-
 def wilson_bounds(x: Column, n: Column, z: float = 1.959964) -> tuple[Column, Column]:
     """Wilson score interval for a proportion x/n."""
     p = x / n

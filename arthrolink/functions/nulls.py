@@ -10,7 +10,7 @@ the intended rule explicit:
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,22 +51,9 @@ def null_tokens_df(df: DataFrame, tokens: Iterable[str] = DEFAULT_TOKENS, exclud
     return df.withColumns(cols) if cols else df
 
 
-def any_true(cols: Iterable[Column]) -> Column:
-    """SQL OR over several boolean columns (three-valued)."""
-    cols = list(cols)
-    out = cols[0]
-    for c in cols[1:]:
-        out = out | c
-    return out
-
-
-def all_true(cols: Iterable[Column]) -> Column:
-    """SQL AND over several boolean columns (three-valued)."""
-    cols = list(cols)
-    out = cols[0]
-    for c in cols[1:]:
-        out = out & c
-    return out
+def null_codes(df: DataFrame, codes: Mapping[str, Iterable]) -> DataFrame:
+    """NULL where a column holds one of the codes given for it; columns that ``df`` lacks are passed by."""
+    return df.withColumns({c: null_if_in(F.col(c), values) for c, values in codes.items() if c in df.columns})
 
 
 def total(cols: Iterable[Column]) -> Column:

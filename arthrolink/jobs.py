@@ -127,12 +127,12 @@ def ethnic_group(spark: SparkSession, data_dir: str) -> DataFrame:
 # Each distinct deprivation decile text and its band.
 DEPRIVATION_BAND_SQL = r"""
 SELECT imd04_decile,
-    CASE WHEN imd04_decile IS NULL OR norm = 'Null' THEN 'Not specified'
-         WHEN norm IN ('Most deprived 10%', 'More deprived 40-50%') THEN 'Most deprived'
-         WHEN norm IN ('More deprived 20-30%', 'More deprived 30-40%') THEN 'More deprived'
-         WHEN norm IN ('More deprived 10-20%', 'Less deprived 40-50%') THEN 'Middle'
-         WHEN norm IN ('Less deprived 30-40%', 'Less deprived 20-30%') THEN 'Less deprived'
-         WHEN norm IN ('Less deprived 10-20%', 'Least deprived 10%') THEN 'Least deprived' END AS imd_band
+    CASE WHEN imd04_decile IS NULL OR norm IN ('', 'Null') THEN 'Not specified'
+         WHEN norm IN ('Most deprived 10%', 'More deprived 40-50%') THEN 'Most deprived 20%'
+         WHEN norm IN ('More deprived 20-30%', 'More deprived 30-40%') THEN 'More deprived 20-40%'
+         WHEN norm IN ('More deprived 10-20%', 'Less deprived 40-50%') THEN 'Middle group'
+         WHEN norm IN ('Less deprived 30-40%', 'Less deprived 20-30%') THEN 'Less deprived 20-40%'
+         WHEN norm IN ('Less deprived 10-20%', 'Least deprived 10%') THEN 'Least deprived 20%' END AS imd_band
 FROM (SELECT imd04_decile, upper(substr(trim(imd04_decile), 1, 1)) || lower(substr(trim(imd04_decile), 2)) AS norm
       FROM (SELECT DISTINCT imd04_decile FROM apc_episodes))
 """

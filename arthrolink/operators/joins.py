@@ -100,30 +100,6 @@ def nearest_link(
     return left.join(best, left_key, "left")
 
 
-def exists_in_window(
-    left: DataFrame,
-    right: DataFrame,
-    on: Sequence[str],
-    left_day: str,
-    right_day: str,
-    lo: int,
-    hi: int,
-    flag: str,
-    left_key: Sequence[str],
-) -> DataFrame:
-    """Add a boolean ``flag``: does some right row with the same ``on`` keys fall in the day window?"""
-    hits = range_join(left.select(*left_key, *[k for k in on if k not in left_key], left_day),
-                      right.select(*on, right_day), on, left_day, right_day, lo, hi)
-    hits = hits.select(*left_key).distinct().withColumn(flag, F.lit(True))
-    return left.join(hits, list(left_key), "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
-
-
-def prefix_columns(df: DataFrame, prefix: str, keep: Sequence[str] = ()) -> DataFrame:
-    """Rename every column except ``keep`` to ``prefix + name`` (avoids clashing names after a join)."""
-    keep = set(keep)
-    return df.withColumnsRenamed({c: prefix + c for c in df.columns if c not in keep})
-
-
 def eq_null_safe(cols: Sequence[tuple[Column, Column]]) -> Column:
     """Null-safe equality over column pairs, combined with AND."""
     cond = None

@@ -118,8 +118,3 @@ def key_report(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
         F.lit(name).alias("table_name"), "rows", "distinct_keys", "duplicated",
         (F.col("duplicated") == 0).alias("is_key"),
     )
-
-
-def mean_sd(col: Column, prefix: str) -> list[Column]:
-    """Mean and sample standard deviation aggregates."""
-    return [F.avg(col).alias(f"{prefix}mean"), F.stddev_samp(col).alias(f"{prefix}sd")]

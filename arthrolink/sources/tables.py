@@ -9,9 +9,9 @@ cluster they sit on shared storage.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -77,9 +77,10 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
 def write_stage(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> DataFrame:
     """Write ``df`` as Parquet and return the written data read back (lineage cut).
 
-    With ``partition_by`` and mode overwrite only the partitions present in ``df`` are replaced.
+    With ``partition_by`` and mode overwrite only the partitions present in ``df`` are replaced.  Rows of one
+    partition are then brought together first, so that each is a few files of good size however many tasks there are.
     """
-    writer = df.write.mode(mode)
+    writer = (df.hint("rebalance", *partition_by) if partition_by else df).write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
@@ -107,29 +108,10 @@ def export_csv(df: DataFrame, path: str, date_format: str = "yyyy-MM-dd") -> tup
     return rows_written, rows_read
 
 
-def file_schema_conflicts(spark: SparkSession, files: Iterable[str], fmt: str = "csv", **options) -> DataFrame:
-    """Columns whose inferred type differs between files that are to be appended.
-
-    Each file's schema is inferred on its own (for delimited text this reads the file); the per-file
-    (file, column, type) rows form a small DataFrame that is grouped by column.  Returns column_name,
-    types (sorted), files (sorted) and n_types, only for columns with more than one type.
-    """
-    rows = []
-    for f in files:
-        reader = spark.read.format(fmt).options(**options)
-        if fmt == "csv":
-            reader = reader.option("inferSchema", True)
-        schema = reader.load(f).schema
-        rows += [(f, fld.name, fld.dataType.simpleString()) for fld in schema.fields]
-    table = spark.createDataFrame(rows, "file string, column_name string, type string")
-    per_col = table.groupBy("column_name").agg(
-        F.array_sort(F.collect_set("type")).alias("types"),
-        F.array_sort(F.collect_set("file")).alias("files"),
-    )
-    return per_col.withColumn("n_types", F.size("types")).filter(F.col("n_types") > 1)
-
-
-TEXT_TYPES = ("int", "bigint", "double")
+# What a text column's values can be read as, from the narrowest; each kind's values also pass as the later ones.
+TEXT_TYPES = ("int", "bigint", "double", "string")
+# Text that a number can be read from: decimal or hexadecimal, an infinity or NaN, with control characters or spaces around.
+NUMBER = r"(?i)^[\x00-\x20]*[+-]?([0-9]*\.?[0-9]*(e[+-]?[0-9]+)?[fd]?|0x[0-9a-f.]+p[+-]?[0-9]+[fd]?|inf(inity)?|nan)[\x00-\x20]*$"
 
 
 def types_by_part(df: DataFrame, part: str, columns: Sequence[str] | None = None) -> DataFrame:
@@ -137,20 +119,24 @@ def types_by_part(df: DataFrame, part: str, columns: Sequence[str] | None = None
 
     Typed columns keep their type.  Text columns get the first of int, bigint and double that all values of
     that part can be cast to, else string.  The type is 'null' where a part holds no value.  One aggregate
-    over the table counts the values that each cast accepts.
+    over the table keeps the widest type of each column; a pattern spares most text the costly failed casts.
     """
     types = dict(df.dtypes)
     columns = [c for c in (columns or df.columns) if c != part]
-    counts, kinds = [], []
+    widest, kinds = [], []
     for i, c in enumerate(columns):
-        counts.append(F.count(c).alias(f"n{i}"))
-        kind = F.lit(types[c])
+        value = F.col(c)
         if types[c] == "string":
-            counts += [F.count(F.col(c).try_cast(t)).alias(f"n{i}_{t}") for t in TEXT_TYPES]
-            for t in reversed(TEXT_TYPES):
-                kind = F.when(F.col(f"n{i}_{t}") == F.col(f"n{i}"), t).otherwise(kind)
-        kinds.append(F.struct(F.lit(c).alias("column_name"), F.when(F.col(f"n{i}") == 0, "null").otherwise(kind).alias("type")))
-    return df.groupBy(part).agg(*counts).select(part, F.inline(F.array(*kinds)))
+            place = F.when(~value.rlike(NUMBER), len(TEXT_TYPES))
+            for k, t in enumerate(TEXT_TYPES[:-1]):
+                place = place.when(value.try_cast(t).isNotNull(), k + 1)
+            widest.append(F.max(F.when(value.isNotNull(), place.otherwise(len(TEXT_TYPES)))).alias(f"k{i}"))
+            kind = F.array(*map(F.lit, ("null", *TEXT_TYPES)))[F.coalesce(f"k{i}", F.lit(0))]
+        else:
+            widest.append(F.max(F.when(value.isNotNull(), 1)).alias(f"k{i}"))
+            kind = F.when(F.col(f"k{i}") == 1, types[c]).otherwise("null")
+        kinds.append(F.struct(F.lit(c).alias("column_name"), kind.alias("type")))
+    return df.groupBy(part).agg(*widest).select(part, F.inline(F.array(*kinds)))
 
 
 def type_conflicts(typed: DataFrame, part: str) -> DataFrame:

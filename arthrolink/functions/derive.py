@@ -145,7 +145,7 @@ def items_complete(items: Iterable[Column], missing: int = 9) -> Column:
     return F.when(hit, F.lit("0")).otherwise(F.lit("1"))
 
 
-def responder(change: Column, complete: Column, threshold: int = 6) -> Column:
+def responder(change: Column, complete: Column, threshold: int | Column = 6) -> Column:
     """'Yes' if the score change reaches the threshold on a complete form, 'No' below it, else '(Missing)'."""
     ok = complete == "1"
     return F.when(ok & (change >= threshold), "Yes").when(ok & (change < threshold), "No").otherwise("(Missing)")

@@ -22,7 +22,8 @@ from arthrolink.plans import linkage as lk
 from arthrolink.plans import outcomes as oc
 from arthrolink.plans import registry as rg
 from arthrolink.plans.deaths import clean_deaths
-from arthrolink.plans.proms import clean_proms
+from arthrolink.functions.derive import responder
+from arthrolink.plans.proms import PRIMARY_THRESHOLDS, clean_proms
 from arthrolink.sources.loads import load_years, year_counts
 from arthrolink.sources.tables import Sources, export_csv, new_run_dir, type_conflicts, types_by_part, write_stage
 
@@ -91,6 +92,16 @@ class Study:
             lk.first_primary_cohort(self.primaries()), ["primary_procedure_id"], self.deaths(), self.working(), self.proms()
         ))
 
+    def revision_answers(self) -> DataFrame:
+        """First revisions with their own questionnaire; hips have the reason of the hip hierarchy as reason_group."""
+        linked = lk.attach_deaths(self.first_revisions(), self.deaths())
+        linked = lk.attach_episode(linked, ["revision_procedure_id"], self.working())
+        fields = ["proms_serial_no", "q1_score", "q2_score", "q1_eq5d_index", "q2_eq5d_index"]
+        linked = lk.attach_questionnaire(linked, ["revision_procedure_id"], clean_proms(self.src.revision_proms), fields)
+        hips = rg.hip_reasons(self.src.joint_revisions, self.src.hip_revision_details).select("revision_procedure_id", F.col("reason").alias("hip_reason"))
+        answered = linked.where(F.col("proms_serial_no").isNotNull()).join(hips, "revision_procedure_id", "left")
+        return answered.withColumn("reason_group", F.when(F.col("joint") == "hip", F.col("hip_reason")).otherwise(F.col("reason_group")))
+
     def outcome(self) -> DataFrame:
         return self._keep("rerevision_outcome", lambda: oc.rerevision_outcome(
             self.first_revisions(), self.sequenced(), self.primaries(), self.deaths()
@@ -1789,3 +1800,126 @@ def outcome_table_combined(spark: SparkSession, data_dir: str) -> DataFrame:
     return oc.combined_outcomes(
         oc.km_rerevision(st.outcome()), oc.mortality_rate(linked), oc.complication_rate(linked), oc.stay_summary(linked)
     )
+
+
+# Revisions of the joint by the same consultant and the same unit in the 365 days before each revision.
+REVISION_CASELOAD_SQL = r"""
+WITH r AS (
+    SELECT revision_procedure_id, joint, NULLIF(NULLIF(NULLIF(consultant, 'NULL'), ''), 'NA') AS consultant,
+        NULLIF(NULLIF(NULLIF(surgical_unit_id, 'NULL'), ''), 'NA') AS unit,
+        TRY_CAST(TRY_STRPTIME(substr(NULLIF(NULLIF(NULLIF(op_date, 'NULL'), ''), 'NA'), 1, 10), '%Y-%m-%d') AS DATE) AS op_date
+    FROM joint_revisions)
+SELECT revision_procedure_id, op_date,
+    CASE WHEN op_date IS NOT NULL AND consultant IS NOT NULL THEN (SELECT count(*) FROM r b WHERE b.joint = a.joint
+        AND b.consultant = a.consultant AND date_diff('day', b.op_date, a.op_date) BETWEEN 1 AND 365) END AS consultant_365d,
+    CASE WHEN op_date IS NOT NULL AND unit IS NOT NULL THEN (SELECT count(*) FROM r b WHERE b.joint = a.joint
+        AND b.unit = a.unit AND date_diff('day', b.op_date, a.op_date) BETWEEN 1 AND 365) END AS unit_365d
+FROM r a
+"""
+
+
+def revision_caseload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How practised the consultant and the unit were at each revision: their revisions of that joint in the year before."""
+    return rg.caseload(rg.clean_revisions(Sources(spark, data_dir).joint_revisions))
+
+
+# Scores and quality of life around first revisions; the questionnaires are those of the revision operations.
+REVISION_SCORE_DISTRIBUTION_SQL = f"""
+WITH linked AS ({LINK_FIRST_REVISION_SQL.replace("FROM prom_records)", "FROM revision_proms)")}),
+knee_reasons AS ({REVISION_REASON_SQL}),
+hip_reasons AS (
+    SELECT revision_procedure_id, CASE WHEN ind_rev_other = '1' THEN 'Other' WHEN ind_rev_pain = '1' THEN 'Unexplained pain'
+        WHEN ind_rev_periprosthetic_fracture = '1' THEN 'Fracture'
+        WHEN '1' IN (ind_rev_dislocation, ind_rev_instability, ind_rev_dissociation_of_liner) THEN 'Dislocation/Instability'
+        WHEN '1' IN (ind_rev_wear, ind_rev_implant_fracture) THEN 'Component Wear/Breakage'
+        WHEN '1' IN (ind_rev_aseptic_loosening, ind_rev_lysis) THEN 'Loosening/Lysis'
+        WHEN ind_rev_adverse_soft_tissue_reaction = '1' THEN 'Adverse soft tissue reaction'
+        WHEN '1' IN (ind_rev_malalignment, ind_rev_incorrect_sizing) THEN 'Malalignment/Size mismatch'
+        WHEN ind_rev_infection = '1' THEN 'Infection' ELSE 'Other' END AS reason
+    FROM joint_revisions LEFT JOIN hip_revision_details USING (revision_procedure_id)),
+answers AS (
+    SELECT l.joint, CASE l.joint WHEN 'hip' THEN h.reason ELSE k.reason_group END AS grp, CAST(p.q1_score AS DOUBLE) AS s1,
+        CAST(p.q2_score AS DOUBLE) AS s2, CASE WHEN NOT isnan(p.q1_eq5d_index) THEN p.q1_eq5d_index END AS u1,
+        CASE WHEN NOT isnan(p.q2_eq5d_index) THEN p.q2_eq5d_index END AS u2
+    FROM linked l JOIN revision_proms p USING (proms_serial_no) JOIN knee_reasons k USING (revision_procedure_id)
+    JOIN hip_reasons h USING (revision_procedure_id)),
+grouped AS (SELECT * FROM answers UNION ALL SELECT * REPLACE ('Overall' AS grp) FROM answers),
+measured AS (
+    SELECT joint, grp, 'score_before' AS measure, s1 AS value FROM grouped UNION ALL SELECT joint, grp, 'score_after', s2 FROM grouped
+    UNION ALL SELECT joint, grp, 'score_change', s2 - s1 FROM grouped UNION ALL SELECT joint, grp, 'utility_before', u1 FROM grouped
+    UNION ALL SELECT joint, grp, 'utility_after', u2 FROM grouped UNION ALL SELECT joint, grp, 'utility_change', u2 - u1 FROM grouped)
+SELECT joint, grp, measure, count(*) AS n, count(*) - count(value) AS missing, avg(value) AS mean, stddev_samp(value) AS sd,
+    quantile_cont(value, 0.5) AS median, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.75) AS q3
+FROM measured GROUP BY ALL
+"""
+
+
+def revision_score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Joint scores and quality of life before and after first revisions: means, medians and quartiles per reason."""
+    study = Study(spark, data_dir)
+    return oc.score_distribution(study.stage("revision_answers", study.revision_answers()))
+
+
+def revised_partial_knee_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What follows the revision of a partial knee: re-revision, death, complications and stay, by type of partial knee."""
+    study = Study(spark, data_dir)
+    cohort = oc.with_next_revision(oc.revised_partial_knees(study.sequenced(), study.primaries()), study.sequenced())
+    linked = lk.attach_episode(lk.attach_deaths(cohort, study.deaths()), ["revision_procedure_id"], study.working())
+    return oc.partial_knee_outcomes(study.stage("revised_partial_knees", linked))
+
+
+# Lengths of stay of linked first revisions per episode and per spell.
+STAY_BY_EPISODE_AND_SPELL_SQL = f"""
+WITH {_SPELL_SUMMARY_CTE},
+linked AS ({LINK_FIRST_REVISION_SQL}),
+reasons AS ({REVISION_REASON_SQL}),
+cohort AS (SELECT l.*, r.reason_group FROM linked l JOIN reasons r USING (revision_procedure_id) WHERE epikey IS NOT NULL),
+lengths AS (
+    SELECT DISTINCT revision_procedure_id, reason_group, 'episode' AS level, date_diff('day', e.epistart, e.epiend) AS days
+    FROM cohort c JOIN clean e ON e.epikey = c.epikey AND e.study_id = c.nn_nid
+    UNION ALL
+    SELECT revision_procedure_id, reason_group, 'spell', date_diff('day', s.admidate_filled, s.disdate)
+    FROM cohort c JOIN spell_summary s ON s.first_epikey = c.epikey AND s.study_id = c.nn_nid),
+grouped AS (
+    SELECT reason_group AS grp, level, days FROM lengths WHERE days >= 0
+    UNION ALL SELECT 'Overall', level, days FROM lengths WHERE days >= 0)
+SELECT grp, level, count(*) AS n, round_even(avg(days), 0) AS mean, quantile_cont(CAST(days AS DOUBLE), 0.5) AS median,
+    round_even(quantile_cont(CAST(days AS DOUBLE), 0.25), 0) AS q1, round_even(quantile_cont(CAST(days AS DOUBLE), 0.75), 0) AS q3,
+    CAST(max(days) AS INTEGER) AS max
+FROM grouped GROUP BY grp, level
+"""
+
+
+def stay_by_episode_and_spell(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Length of stay of linked first revisions, per consultant episode and per hospital spell."""
+    study = Study(spark, data_dir)
+    return oc.stay_by_level(study.linked_first_revision(), study.episodes.best(), study.episodes.spell_summary())
+
+
+# Study flow of primaries from the registry export to complete questionnaires.
+PRIMARY_LINKAGE_ATTRITION_SQL = f"""
+WITH {_FIRST_PRIMARIES_CTE},
+linked AS ({LINK_FIRST_PRIMARY_SQL}),
+answers AS ({PROM_RECORDS_CLEAN_SQL}),
+steps AS (
+    SELECT joint, 1 AS step, 'supplied' AS label, count(*) AS remaining FROM joint_primaries GROUP BY joint
+    UNION ALL SELECT j.joint, 2, 'first', (SELECT count(*) FROM first_primaries f WHERE f.joint = j.joint) FROM (SELECT DISTINCT joint FROM joint_primaries) j
+    UNION ALL SELECT j.joint, s.step, s.label, (SELECT count(*) FROM linked l WHERE l.joint = j.joint AND (s.step < 4 OR epikey IS NOT NULL)
+            AND (s.step < 5 OR proms_serial_no IS NOT NULL) AND (s.step < 6 OR proms_serial_no IN (SELECT proms_serial_no FROM answers WHERE cca)))
+        FROM (SELECT DISTINCT joint FROM joint_primaries) j, (VALUES (3, 'alive'), (4, 'episode'), (5, 'questionnaire'), (6, 'complete')) s(step, label))
+SELECT joint, step, label, remaining, coalesce(lag(remaining) OVER (PARTITION BY joint ORDER BY step) - remaining, 0) AS excluded FROM steps
+"""
+
+
+def primary_linkage_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many primaries remain after each selection and linkage step, per joint."""
+    study = Study(spark, data_dir)
+    return oc.primary_attrition(study.primaries(), lk.first_primary_cohort(study.primaries()), study.linked_first_primary(), study.proms())
+
+
+def primary_responder_thresholds(spark: SparkSession, data_dir: str, thresholds: Mapping[str, int] = PRIMARY_THRESHOLDS) -> DataFrame:
+    """Responders among first primaries by the least gain that counts for their joint."""
+    linked = Study(spark, data_dir).linked_first_primary()
+    least = F.create_map(*(F.lit(x) for pair in thresholds.items() for x in pair))[F.col("joint")]
+    gained = responder(F.col("change"), F.when(F.col("cca"), "1"), least)
+    return linked.select("primary_procedure_id", "joint", "proms_serial_no", "change", gained.alias("mic01"))

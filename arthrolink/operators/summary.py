@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from arthrolink.operators.joins import broadcast_if_small, eq_null_safe
+
 
 def attrition(df: DataFrame, steps: Sequence[tuple[str, Column]], by: Sequence[str] = ()) -> DataFrame:
     """Rows left after each cumulative exclusion step, in one pass over ``df``.
@@ -74,6 +76,50 @@ def exact_quantiles_from_counts(counts: DataFrame, by: Sequence[str], value: str
     return res.drop(*[f"__{t}_{n}" for n in probs for t in ("lo", "hi", "f")])
 
 
+# Ranks that the percentile sketch may miss by, as a share of the rows: one in this many.
+SKETCH_ACCURACY = 10_000
+
+
+def exact_quantiles(df: DataFrame, by: Sequence[str], value: str, probs: dict[str, float], accuracy: int = SKETCH_ACCURACY) -> DataFrame:
+    """Exact quantiles of continuous values per group, by linear interpolation at position 1 + p(n-1).
+
+    A percentile sketch first gives two bounds that surely enclose each quantile.  Values below the lower bound are
+    then only counted, those above the upper one are passed by, and the few between are ranked.  So no task needs the
+    values of a whole group, however large it is.  NULL values don't count; a group without others gives no row.
+    """
+    by = list(by)
+    rows = df.where(F.col(value).isNotNull()).select(*by, F.col(value).cast("double").alias("__v"))
+    reach = 4 / accuracy
+    ends = [min(max(p + side, 0.0), 1.0) for p in probs.values() for side in (-reach, reach)]
+    sketched = rows.groupBy(*by).agg(F.count("*").alias("__n"), F.percentile_approx("__v", ends, accuracy).alias("__ends"))
+    small = F.col("__n") <= accuracy  # such a group is ranked whole
+    spans = F.array(*(
+        F.struct(
+            F.lit(name).alias("name"),
+            1 + F.lit(p) * (F.col("__n") - 1),
+            F.when(small, float("-inf")).otherwise(F.col("__ends")[2 * i]),
+            F.when(small, float("inf")).otherwise(F.col("__ends")[2 * i + 1]),
+        )
+        for i, (name, p) in enumerate(probs.items())
+    )).cast("array<struct<name: string, at: double, low: double, high: double>>")
+    spans = broadcast_if_small(sketched.select(*(F.col(c).alias(f"__{c}") for c in by), spans.alias("__spans")))
+    near = rows.join(spans, eq_null_safe([(F.col(c), F.col(f"__{c}")) for c in by])).select(*by, "__v", F.explode("__spans").alias("s"))
+    between = F.when(F.col("__v") >= F.col("s.low"), F.col("__v")).alias("__v")  # NULL stands for all values below
+    counts = near.where(F.col("__v") <= F.col("s.high")).groupBy(*by, "s.name", "s.at", between).agg(F.count("*").alias("__w"))
+    upto = Window.partitionBy(*by, "name").orderBy(F.col("__v").asc_nulls_first())
+    ranked = counts.withColumn("__rank", F.sum("__w").over(upto))
+
+    def at_rank(name: str, rank: Column) -> Column:
+        return F.min(F.when((F.col("name") == name) & (F.col("__rank") >= rank), F.col("__v")))
+
+    found = []
+    for name in probs:
+        low, high = at_rank(name, F.floor("at")), at_rank(name, F.ceil("at"))
+        part = F.max(F.when(F.col("name") == name, F.col("at") - F.floor("at")))
+        found.append((low + part * (high - low)).alias(name))
+    return ranked.groupBy(*by).agg(*found)
+
+
 def missingness(df: DataFrame) -> DataFrame:
     """Null and non-null counts per column, in long form, in one pass."""
     aggs = [F.count(F.lit(1)).alias("__rows")] + [F.count_if(F.col(c).isNull()).alias(f"__null_{i}") for i, c in enumerate(df.columns)]

@@ -66,14 +66,14 @@ def attach_episode(cohort: DataFrame, key: Sequence[str], working: DataFrame, op
     return linked.withColumn("day_diff", F.datediff(F.col("cips_admidate"), F.col(op_col)))
 
 
-def attach_questionnaire(linked: DataFrame, key: Sequence[str], proms: DataFrame) -> DataFrame:
+def attach_questionnaire(linked: DataFrame, key: Sequence[str], proms: DataFrame, fields: Sequence[str] = PROM_FIELDS) -> DataFrame:
     """Best questionnaire of the linked episode: q1 0..90 days before and q2 180..365 days after admission.
 
-    Lowest episode_match_rank wins, then lowest serial number.
+    Lowest episode_match_rank wins, then lowest serial number.  ``fields`` are taken from the questionnaire.
     """
     key = list(key)
     probe = linked.filter(F.col("epikey").isNotNull()).select(*key, F.col("epikey").alias("__ek"), F.col("cips_admidate").alias("__adm"))
-    p = proms.select(F.col("epikey").alias("__pk"), "episode_match_rank", *PROM_FIELDS)
+    p = proms.select(F.col("epikey").alias("__pk"), "episode_match_rank", *dict.fromkeys([*PROM_FIELDS, *fields]))
     q1 = F.datediff(F.col("__adm"), F.col("q1_completed_date"))
     q2 = F.datediff(F.col("q2_completed_date"), F.col("__adm"))
     cond = (
@@ -82,7 +82,7 @@ def attach_questionnaire(linked: DataFrame, key: Sequence[str], proms: DataFrame
         & q2.between(*Q2_AFTER)
     )
     cands = probe.join(p, cond, "inner")
-    best = first_per_group(cands, key, ["episode_match_rank", "proms_serial_no"], cols=PROM_FIELDS)
+    best = first_per_group(cands, key, ["episode_match_rank", "proms_serial_no"], cols=fields)
     return linked.join(best, key, "left")
 
 

@@ -7,13 +7,14 @@ Python, on the few aggregated rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arthrolink.functions.derive import index_band, wilson_bounds
 from arthrolink.functions.intervals import poisson_pct_bounds
-from arthrolink.operators.summary import exact_quantiles_from_counts, with_overall
+from arthrolink.operators.summary import exact_quantiles, exact_quantiles_from_counts, with_overall
 from arthrolink.operators.survival import cumulative_incidence, km_at, risk_table
+from arthrolink.operators.topn import first_per_group
 from arthrolink.plans.registry import (
     BMI_RANGE,
     COHORT_END,
@@ -39,13 +40,25 @@ def _end() -> F.Column:
     return F.lit(STUDY_END).cast("date")
 
 
+def with_next_revision(first: DataFrame, sequenced: DataFrame) -> DataFrame:
+    """Add next_date: the joint's revno-2 revision, else its earliest revno-3 revision; a same-day one counts as none.
+
+    Joints of unknown side are one joint of the patient, as in the numbering of revisions.
+    """
+    later = sequenced.filter(F.col("revno").isin(2, 3)).groupBy("nn_nid", "joint", F.col("side").alias("__side")).agg(
+        F.min(F.when(F.col("revno") == 2, F.col("op_date"))).alias("__d2"),
+        F.min(F.when(F.col("revno") == 3, F.col("op_date"))).alias("__d3"),
+    ).withColumnsRenamed({"nn_nid": "__nid", "joint": "__joint"})
+    same_joint = (F.col("nn_nid") == F.col("__nid")) & (F.col("joint") == F.col("__joint")) & F.col("side").eqNullSafe(F.col("__side"))
+    other_day = [F.when(F.col(d) != F.col("op_date"), F.col(d)) for d in ("__d2", "__d3")]
+    return first.join(later, same_joint, "left").withColumn("next_date", F.coalesce(*other_day)).drop("__nid", "__joint", "__side", "__d2", "__d3")
+
+
 def rerevision_outcome(first: DataFrame, sequenced: DataFrame, primaries: DataFrame, deaths: DataFrame) -> DataFrame:
     """Time from first revision to re-revision, death or the study end, with status and early-failure flag.
 
-    Knee revisions of partial (unicondylar or patellofemoral) primaries are excluded.  The next revision is
-    the joint's revno-2 revision, else its earliest revno-3 revision; a same-day one counts as none.
+    Knee revisions of partial (unicondylar or patellofemoral) primaries are excluded.
     """
-    joint = ["nn_nid", "joint", "side"]
     partial = F.lit(False)
     for prefix in PARTIAL_KNEE_TYPES:
         partial = partial | F.coalesce(F.col("primary_patient_procedure").startswith(prefix), F.lit(False))
@@ -53,15 +66,8 @@ def rerevision_outcome(first: DataFrame, sequenced: DataFrame, primaries: DataFr
     is_knee = F.col("joint") == "knee"
     base = first.join(partial_ids.withColumn("__partial", F.lit(True)), ["revision_procedure_id"], "left")
     base = base.filter(~(is_knee & F.coalesce(F.col("__partial"), F.lit(False))))
-    later = sequenced.filter(F.col("revno").isin(2, 3)).groupBy(*joint).agg(
-        F.min(F.when(F.col("revno") == 2, F.col("op_date"))).alias("__d2"),
-        F.min(F.when(F.col("revno") == 3, F.col("op_date"))).alias("__d3"),
-    )
-    df = base.join(later, joint, "left").join(deaths.select(F.col("study_id").alias("nn_nid"), "dod"), ["nn_nid"], "left")
+    df = with_next_revision(base, sequenced).join(deaths.select(F.col("study_id").alias("nn_nid"), "dod"), ["nn_nid"], "left")
     op = F.col("op_date")
-    d2 = F.when(F.datediff(F.col("__d2"), op) != 0, F.col("__d2"))
-    d3 = F.when(F.datediff(F.col("__d3"), op) != 0, F.col("__d3"))
-    df = df.withColumn("next_date", F.coalesce(d2, d3))
     nxt, dod = F.col("next_date"), F.col("dod")
     status = F.when(nxt <= _end(), "Re-revised").when(dod <= _end(), "Dead").otherwise("Unrevised")
     df = df.withColumn("status", status)
@@ -206,6 +212,98 @@ def yield_wilson(linked_by_source: DataFrame) -> DataFrame:
     return agg.select("source", "joint", "n", "x", (F.col("x") / F.col("n")).alias("p"), lo.alias("lower"), hi.alias("upper"))
 
 
+def revised_partial_knees(sequenced: DataFrame, primaries: DataFrame) -> DataFrame:
+    """First knee revisions 2009-01-01..2019-12-31 that a partial knee primary names, with its type as reason_group."""
+    unit = partial_knee_type(F.col("primary_patient_procedure"))
+    named = primaries.where(unit.isNotNull() & F.col("revision_procedure_id").isNotNull()).select("revision_procedure_id", "primary_procedure_id", unit.alias("unit_type"))
+    named = first_per_group(named, ["revision_procedure_id"], ["primary_procedure_id"], cols=["unit_type"])
+    first = sequenced.where((F.col("joint") == "knee") & (F.col("revno") == 1) & F.col("op_date").between(F.lit(COHORT_START).cast("date"), _end()))
+    return first.drop("reason_group").join(named.withColumnRenamed("unit_type", "reason_group"), "revision_procedure_id")
+
+
+def partial_knee_outcomes(linked: DataFrame) -> DataFrame:
+    """Re-revision within two years, early death, complications and stay per type of partial knee and overall.
+
+    ``linked`` has the type as reason_group, next_date, and the columns of the linkage.
+    """
+    early = F.coalesce(F.datediff("next_date", "op_date") < EARLY_FAILURE_DAYS, F.lit(False))
+    again = with_overall(linked, "reason_group", OVERALL).groupBy("grp").agg(F.count_if(early).alias("rerevised_2y"))
+    died = mortality_rate(linked).withColumnsRenamed({"x": "died_90d", "pct": "died_pct", "lower": "died_lower", "upper": "died_upper"})
+    sick = complication_rate(linked).withColumnsRenamed({"n": "n_episode", "x": "any_comp", "pct": "comp_pct", "lower": "comp_lower", "upper": "comp_upper"})
+    stay = stay_summary(linked).select("grp", *(F.col(c).alias(f"los_{c}") for c in ("median", "q1", "q3")))
+    found = died.join(again, "grp").join(sick, "grp", "left").join(stay, "grp", "left").na.fill(0, ["n_episode", "any_comp"])
+    return found.select(
+        "grp", "n", "rerevised_2y", "died_90d", "died_pct", "died_lower", "died_upper",
+        "n_episode", "any_comp", "comp_pct", "comp_lower", "comp_upper", "los_median", "los_q1", "los_q3",
+    )
+
+
+# Measures of a questionnaire pair: the first value, or the second minus the first.
+SCORE_MEASURES = {
+    "score_before": ("q1_score",), "score_after": ("q2_score",), "score_change": ("q1_score", "q2_score"),
+    "utility_before": ("q1_eq5d_index",), "utility_after": ("q2_eq5d_index",), "utility_change": ("q1_eq5d_index", "q2_eq5d_index"),
+}
+
+
+def score_distribution(answered: DataFrame) -> DataFrame:
+    """Mean, spread, median and quartiles of each measure per joint and reason, and per joint overall.
+
+    ``answered`` has joint, reason_group and the questionnaire's scores.  NaN counts as missing.
+    """
+    def measure(first: str, second: str | None = None) -> Column:
+        known = [F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double")) for c in (first, second) if c]
+        return known[-1] - known[0] if second else known[0]
+
+    cells = F.inline(F.array(*(F.struct(F.lit(name).alias("measure"), measure(*columns).alias("value")) for name, columns in SCORE_MEASURES.items())))
+    rows = with_overall(answered, "reason_group", OVERALL).select("joint", "grp", cells)
+    by = ["joint", "grp", "measure"]
+    basic = rows.groupBy(*by).agg(
+        F.count("*").alias("n"), F.count_if(F.col("value").isNull()).alias("missing"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("sd")
+    )
+    quartiles = exact_quantiles(rows, by, "value", {"median": 0.5, "q1": 0.25, "q3": 0.75})
+    return basic.join(quartiles, by, "left").select(*by, "n", "missing", "mean", "sd", "median", "q1", "q3")
+
+
+def stay_by_level(linked: DataFrame, episodes: DataFrame, spells: DataFrame) -> DataFrame:
+    """Length of stay of linked revisions per consultant episode and per hospital spell, by reason group and overall.
+
+    ``episodes`` are best copies with epistart and epiend, ``spells`` the spell summary; a revision's spell is the one
+    that its episode opens.  Unknown and negative lengths are left out.  Means and quartiles are whole days.
+    """
+    probe = linked.where(F.col("epikey").isNotNull()).select("revision_procedure_id", "reason_group", F.col("nn_nid").alias("study_id"), "epikey", "fyear")
+
+    def lengths(level: str, stays: DataFrame, begin: str, end: str) -> DataFrame:
+        own = first_per_group(probe.join(stays, ["study_id", "epikey", "fyear"]), ["revision_procedure_id"], [begin, end], cols=["reason_group", begin, end])
+        return own.select("reason_group", F.lit(level).alias("level"), F.datediff(end, begin).alias("days"))
+
+    opened = spells.withColumnsRenamed({"first_epikey": "epikey", "first_fyear": "fyear"})
+    rows = lengths("episode", episodes, "epistart", "epiend").unionByName(lengths("spell", opened, "admidate_filled", "disdate"))
+    by = ["grp", "level"]
+    counts = with_overall(rows.where("days >= 0"), "reason_group", OVERALL).groupBy(*by, "days").agg(F.count("*").alias("w"))
+    basic = counts.groupBy(*by).agg(F.sum("w").alias("n"), F.bround(F.sum(F.col("w") * F.col("days")) / F.sum("w")).alias("mean"), F.max("days").alias("max"))
+    quartiles = exact_quantiles_from_counts(counts, by, "days", "w", {"median": 0.5, "q1": 0.25, "q3": 0.75})
+    return basic.join(quartiles, by).select(*by, "n", "mean", "median", F.bround("q1").alias("q1"), F.bround("q3").alias("q3"), "max")
+
+
+def primary_attrition(primaries: DataFrame, first: DataFrame, linked: DataFrame, proms: DataFrame) -> DataFrame:
+    """Study flow per joint: supplied, first, alive at the operation, with episode, questionnaire and complete questionnaire."""
+    complete = proms.where("cca").select("proms_serial_no", F.lit(True).alias("complete")).distinct()
+    answered = F.col("proms_serial_no").isNotNull()
+    rows = linked.select("joint", "epikey", "proms_serial_no")
+    rows = rows.where(answered).join(complete, "proms_serial_no", "left").unionByName(rows.where(~answered), allowMissingColumns=True)
+    counts = rows.groupBy("joint").agg(
+        F.count("*").alias("alive"), F.count("epikey").alias("episode"), F.count("proms_serial_no").alias("questionnaire"), F.count("complete").alias("complete")
+    )
+    supplied = primaries.groupBy("joint").agg(F.count("*").alias("supplied"))
+    flow = supplied.join(first.groupBy("joint").agg(F.count("*").alias("first")), "joint", "left").join(counts, "joint", "left").na.fill(0)
+    steps = ["supplied", "first", "alive", "episode", "questionnaire", "complete"]
+    cells = [
+        F.struct(F.lit(i + 1).alias("step"), F.lit(step).alias("label"), F.col(step).alias("remaining"), (F.col(before) - F.col(step)).alias("excluded"))
+        for i, (before, step) in enumerate(zip(["supplied", *steps], steps, strict=False))
+    ]
+    return flow.select("joint", F.inline(F.array(*cells)))
+
+
 def early_failure_crosstab(outcome: DataFrame) -> DataFrame:
     """Reason group by two-year re-revision, with column percentages and a Total row per column."""
     rows = with_overall(outcome, "reason_group", "Total", out="rg")
@@ -222,10 +320,11 @@ def partial_knee_cohort(primaries: DataFrame, sequenced: DataFrame, deaths: Data
         & F.col("primary_op_date").between(F.lit(COHORT_START).cast("date"), F.lit(COHORT_END).cast("date"))
     )
     first_rev = sequenced.filter(F.col("seq") == 1).select(
-        "nn_nid", "joint", "side", F.col("op_date").alias("rev_date"), "reason_group"
+        F.col("nn_nid").alias("__nid"), F.col("joint").alias("__joint"), F.col("side").alias("__side"), F.col("op_date").alias("rev_date"), "reason_group"
     )
-    first_rev = first_rev.groupBy("nn_nid", "joint", "side").agg(F.min_by(F.struct("rev_date", "reason_group"), F.col("rev_date")).alias("__r"))
-    df = cohort.join(first_rev, ["nn_nid", "joint", "side"], "left")
+    first_rev = first_rev.groupBy("__nid", "__joint", "__side").agg(F.min_by(F.struct("rev_date", "reason_group"), F.col("rev_date")).alias("__r"))
+    same_joint = (F.col("nn_nid") == F.col("__nid")) & (F.col("joint") == F.col("__joint")) & F.col("side").eqNullSafe(F.col("__side"))
+    df = cohort.join(first_rev, same_joint, "left")
     df = df.join(deaths.select(F.col("study_id").alias("nn_nid"), "dod"), ["nn_nid"], "left")
     return df.select(
         "primary_procedure_id", "nn_nid", "joint", "side", F.col("primary_op_date").alias("op_date"),
@@ -289,8 +388,6 @@ def partial_knee_years(primaries: DataFrame) -> DataFrame:
 
 def prom_date_problem(linked_primary: DataFrame, proms: DataFrame) -> DataFrame:
     """Classify questionnaire dates of each linked primary against its operation date (0 fine, 1-6 problems)."""
-    from arthrolink.operators.topn import first_per_group
-
     probe = linked_primary.filter(F.col("epikey").isNotNull()).select("primary_procedure_id", "op_date", F.col("epikey").alias("__ek"))
     p = proms.select(F.col("epikey").alias("__pk"), "proms_serial_no", "q1_completed_date", "q2_completed_date")
     cand = probe.join(p, F.col("__ek") == F.col("__pk"), "inner")

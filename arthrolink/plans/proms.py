@@ -17,8 +17,9 @@ MISSING_ITEM = 9
 MISSING_SCALE = 999
 # Procedure codes of hip and knee questionnaires.
 PROM_PROCEDURES = ("HR", "KR")
-# Default responder threshold in score points (revisions); primaries use 8 (hip) and 7 (knee).
+# Least gain in score points of a responder: after revisions, and after primaries by joint.
 RESPONDER_THRESHOLD = 6
+PRIMARY_THRESHOLDS = {"hip": 8, "knee": 7}
 
 
 def clean_proms(raw: DataFrame, threshold: int = RESPONDER_THRESHOLD) -> DataFrame:

@@ -203,6 +203,23 @@ def later_revision_cohorts(sequenced: DataFrame) -> DataFrame:
     return first_per_group(knees, ["nn_nid", "side", "cohort"], ["op_date", "revision_procedure_id"])
 
 
+def caseload(revisions: DataFrame, days: int = 365) -> DataFrame:
+    """How many revisions of the joint the same consultant, and the same unit, did in the ``days`` days before each one.
+
+    Revisions are counted per day first.  The window then runs over days, so the busiest unit costs no more than a
+    row a day, and no pairs of revisions are formed.  Unknown dates, consultants or units give NULL and never count.
+    """
+    out = revisions.select("revision_procedure_id", "joint", "op_date", "consultant", "surgical_unit_id")
+    for who, name in (("consultant", "consultant"), ("surgical_unit_id", "unit")):
+        known = F.col("op_date").isNotNull() & F.col(who).isNotNull() & F.col("joint").isNotNull()
+        before = Window.partitionBy("joint", who).orderBy(F.unix_date("op_date")).rangeBetween(-days, -1)
+        daily = out.where(known).groupBy("joint", who, "op_date").agg(F.count("*").alias("n"))
+        daily = daily.select("joint", who, "op_date", F.coalesce(F.sum("n").over(before), F.lit(0)).alias(f"{name}_{days}d"))
+        # Rows that can't match stay out of the join, where they would all meet in one task.
+        out = out.where(known).join(daily, ["joint", who, "op_date"]).unionByName(out.where(~known), allowMissingColumns=True)
+    return out.select("revision_procedure_id", "op_date", f"consultant_{days}d", f"unit_{days}d")
+
+
 def registry_attrition(sequenced: DataFrame) -> DataFrame:
     """Per joint, revisions left after each cumulative step down to the first-revision cohort."""
     first = first_revision_cohort(sequenced).select("revision_procedure_id").withColumn("__first", F.lit(True))

@@ -35,8 +35,8 @@ EPISODE_SCHEMA = T.StructType(
 EPISODE_DATE_COLS = ["epistart", "epiend", "admidate", "disdate", "elecdate"] + [f"opdate_{i:02d}" for i in range(1, 25)]
 
 TABLES = (
-    "apc_episodes", "joint_primaries", "joint_revisions", "death_records",
-    "prom_records", "prom_bridge", "code_groups",
+    "apc_episodes", "joint_primaries", "joint_revisions", "hip_revision_details", "death_records",
+    "prom_records", "revision_proms", "prom_bridge", "code_groups",
 )
 DECLARED = {"apc_episodes": EPISODE_SCHEMA}
 

@@ -11,19 +11,20 @@ from __future__ import annotations
 import functools
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from arthrolink.llm.workers import map_batches, share_code
 
 WINDOW = 2048
 END_OF_TEXT = 1
-GROUP_DOCUMENTS = 8192
+GROUP_CHARACTERS = 20_000_000
 BATCH_IDS = 1 << 20
 
 # How byte-level tokenizer files split text before they merge bytes.
@@ -48,6 +49,22 @@ def text_encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("file", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
 
+def text_encoder(path: str) -> Callable[[str], list[int]]:
+    """Ids of a text by the vocabulary of ``path``, read once in each process when first needed."""
+
+    @functools.cache
+    def library() -> Tokenizer:
+        return Tokenizer.from_file(path)
+
+    def encode(text: str) -> list[int]:
+        try:
+            return text_encoding(path).encode(text, allowed_special="all")
+        except ValueError:  # the split pattern gives up on white space of a million characters
+            return library().encode(text, add_special_tokens=False).ids
+
+    return encode
+
+
 def token_windows(docs: DataFrame, tokenizer_path: str, window: int = WINDOW, end_id: int = END_OF_TEXT) -> DataFrame:
     """Tokenise whole texts and cut them into pieces of at most ``window`` ids.
 
@@ -57,7 +74,7 @@ def token_windows(docs: DataFrame, tokenizer_path: str, window: int = WINDOW, en
     """
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = functools.partial(text_encoding(tokenizer_path).encode, allowed_special="all")
+        encode = text_encoder(tokenizer_path)
         for batch in batches:
             rows: list[tuple] = []
             held = 0
@@ -125,14 +142,16 @@ def best_fit(lengths: np.ndarray, window: int = WINDOW) -> tuple[np.ndarray, np.
     return sequence, offset
 
 
-def pack(pieces: DataFrame, documents: int, window: int = WINDOW, group_documents: int = GROUP_DOCUMENTS) -> DataFrame:
+def pack(pieces: DataFrame, docs: DataFrame, window: int = WINDOW, group_characters: int = GROUP_CHARACTERS) -> DataFrame:
     """Put pieces (with doc_id, start and length of 1 to ``window``) into sequences of at most ``window`` ids.
 
-    Adds sequence_id and offset; all other columns are carried.  ``documents`` is the number of documents and
-    sets how many groups are packed side by side.  Each id lies in one piece and each piece in one sequence.
+    Adds sequence_id and offset; all other columns are carried.  The size of the texts of ``docs``, whose pieces these
+    are, sets how many groups are packed side by side, so a group is no larger if documents are books.  Each id lies in
+    one piece and each piece in one sequence.
     """
     share_code(pieces.sparkSession)
-    groups = max(1, -(-documents // group_documents))
+    size = docs.agg(F.sum(1 + F.coalesce(F.length(F.col("text").cast("string")), F.lit(0)))).first()[0] or 0
+    groups = max(1, -(-size // group_characters))
 
     def place(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
         group = group.drop_columns("pack_group").sort_by([("doc_id", "ascending"), ("start", "ascending")])
@@ -149,7 +168,7 @@ def packed_sequences(docs: DataFrame, tokenizer_path: str, window: int = WINDOW)
 
     A sequence holds at most ``window`` pieces; pieces lists doc_id, start, length and offset by offset.
     """
-    placed = pack(token_windows(docs, tokenizer_path, window), docs.count(), window)
+    placed = pack(token_windows(docs, tokenizer_path, window), docs, window)
     piece = F.struct("offset", "doc_id", "start", "length", "ids")
     rows = placed.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), F.array_sort(F.collect_list(piece)).alias("held"))
     return rows.select(
@@ -166,4 +185,4 @@ def packed_documents(spark: SparkSession, data_dir: str, tokenizer_path: str | N
     tokenizer_path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     pieces = token_windows(docs, tokenizer_path)
     digests = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return pack(digests, docs.count())
+    return pack(digests, docs)

@@ -152,7 +152,3 @@ def shingles(hashes: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarr
 def characters(data: np.ndarray) -> np.ndarray:
     """Running count of code points: entry i counts those that begin before byte i."""
     return np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
-
-
-def longs(values: np.ndarray) -> pa.Array:
-    return pa.array(values.view(np.int64) if values.dtype == np.uint64 else values.astype(np.int64))

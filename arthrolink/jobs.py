@@ -1917,6 +1917,17 @@ def primary_linkage_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
     return oc.primary_attrition(study.primaries(), lk.first_primary_cohort(study.primaries()), study.linked_first_primary(), study.proms())
 
 
+# First primaries with their questionnaire's gain, judged by 8 points for hips and 7 for knees.
+PRIMARY_RESPONDER_THRESHOLDS_SQL = f"""
+WITH linked AS ({LINK_FIRST_PRIMARY_SQL}),
+complete AS (SELECT DISTINCT proms_serial_no, epikey, change FROM ({PROM_RECORDS_CLEAN_SQL}) WHERE cca)
+SELECT l.primary_procedure_id, l.joint, l.proms_serial_no, l.change,
+    CASE WHEN c.change >= CASE l.joint WHEN 'hip' THEN 8 WHEN 'knee' THEN 7 END THEN 'Yes'
+         WHEN c.change < CASE l.joint WHEN 'hip' THEN 8 WHEN 'knee' THEN 7 END THEN 'No' ELSE '(Missing)' END AS mic01
+FROM linked l LEFT JOIN complete c ON c.proms_serial_no = l.proms_serial_no AND c.epikey = l.epikey AND c.change = l.change
+"""
+
+
 def primary_responder_thresholds(spark: SparkSession, data_dir: str, thresholds: Mapping[str, int] = PRIMARY_THRESHOLDS) -> DataFrame:
     """Responders among first primaries by the least gain that counts for their joint."""
     linked = Study(spark, data_dir).linked_first_primary()

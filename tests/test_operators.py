@@ -114,3 +114,40 @@ def test_segmented_islands_equal_one_window(spark):
         got = sorted(tuple(r) for r in split.select("rid", "isl", "pos").collect())
         assert got == want
         assert any(r[1] is not None for r in got)
+
+
+def test_spells_are_the_same_by_month_and_in_one_task(spark):
+    """Patients, their spells over three months, a whole repeated row and a copy that differs in one other column."""
+    from arthrolink.plans import episodes as ep
+
+    schema = (
+        "epikey long, fyear int, study_id string, procode3 string, provspnops string, epiorder int, epistart date, epiend date, admidate date, "
+        "disdate date, admidate_filled date, admimeth int, admisorc int, disdest int, dismeth string, transit int, epi_valid boolean, diag_01 string"
+    )
+    rows = []
+    for patient in ("a", "b"):
+        for i in range(40):
+            day = dt.date(2015, 1, 20) + dt.timedelta(days=i + i // 3)
+            out = day + dt.timedelta(days=i % 3)
+            rows.append((i, 201415, patient, f"P{i // 10}", f"s{i // 4}", 1, day, out, day - dt.timedelta(days=i % 2), out, day, 81 if i % 3 else 11, 51, 19, "8", 0, i % 7 > 0, "M17"))
+    rows += [rows[3], (*rows[5][:-1], None)]
+    clean = spark.createDataFrame(rows, schema)
+    for build in (
+        lambda by_month: ep.spells(clean, by_month),
+        lambda by_month: ep.cips_summary(ep.chained_spells(ep.spell_summary(ep.spells(clean, by_month)), by_month=by_month)),
+        lambda by_month: ep.spells_simple(clean, by_month=by_month),
+    ):
+        monthly, whole = (build(x) for x in (True, False))
+        assert sorted(map(str, monthly.select(whole.columns).collect())) == sorted(map(str, whole.collect()))
+    assert ep.spells(clean, False).count() == 81
+
+
+def test_spells_of_ordinary_patients_need_one_shuffle(spark):
+    """Numbering, summaries and chains all work on a patient's rows where the removal of repeats left them."""
+    from arthrolink.plans import episodes as ep
+
+    clean = spark.createDataFrame([], "epikey long, fyear int, study_id string, procode3 string, epiorder int, epistart date, epiend date, admidate date, disdate date, "
+                                      "admidate_filled date, admimeth int, admisorc int, disdest int, dismeth string, transit int, epi_valid boolean, diag_01 string")
+    chains = ep.cips_summary(ep.chained_spells(ep.spell_summary(ep.spells(clean, False)), by_month=False))
+    plan = chains._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1

@@ -1,9 +1,11 @@
-"""Quality rules for documents: repetition counts and the perplexity of a character n-gram model.
+"""Quality rules for documents: repetition counts and the perplexity of a byte n-gram model.
 
 The model has one table a language.  Spark counts the n-grams of all documents; a modified Kneser-Ney
-estimate turns the counts into probabilities, stored as sorted arrays of packed n-grams.  Characters are
-folded to 64 symbols, so a language has 64^4 n-grams at most (134 MB) and the tables are safe to broadcast.
+estimate turns the counts into probabilities, stored as sorted arrays of packed n-grams.  Every byte of the
+UTF-8 text counts as it is, so all letters, digits and scripts are told apart.  Text holds few of the possible
+runs of four bytes (most are no UTF-8, and languages use few of the rest), so the tables are broadcast.
 
+The model learns from prose only and scores every document: text full of symbols would teach it that they are usual.
 A document is rejected when its mean surprise leaves the band of its language: text that is much more
 predictable than the language's bulk is boilerplate, text that is much less is noise.
 """
@@ -24,35 +26,19 @@ from arthrolink.llm.text import SPACE, Texts, characters, hash_spans, mix, runs,
 from arthrolink.llm.workers import map_batches
 
 ORDER = 4
-SYMBOL_BITS = 6
+SYMBOL_BITS = 8
 LANGUAGE_SHARE = 0.01
 # Below and above the median, where labelled documents show the smallest sum of junk kept and good text lost (shares).
-BAND_WIDTHS = {"de": (2.5, 3.0), "en": (4.5, 4.0), "es": (2.0, 2.0), "fr": (3.0, 2.5)}
+BAND_WIDTHS = {"de": (3.0, 7.0), "en": (6.0, 5.5), "es": (5.0, 5.0), "fr": (3.5, 6.0)}
 OTHER_WIDTHS = (4.0, 4.0)
 LEAST_WORDS = 50
 
 _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 
 
-def _folded() -> np.ndarray:
-    """Letters keep their case; digits, spaces, line ends, stops, signs and other marks have one symbol each.
-
-    Bytes of other scripts share six symbols: one for first bytes and five for those that follow.
-    """
-    fold = np.full(256, 57, np.uint32)
-    fold[65:91], fold[97:123] = np.arange(26), np.arange(26, 52)
-    fold[48:58], fold[SPACE], fold[10] = 52, 53, 54
-    fold[list(b".,;:")], fold[_SYMBOLS] = 55, 56
-    fold[128:192], fold[192:] = 58 + np.arange(64) % 5, 63
-    return fold
-
-
-FOLD = _folded()
-
-
 def grams(data: np.ndarray) -> np.ndarray:
-    """All runs of ``ORDER`` symbols of one text, packed into integers."""
-    symbols = FOLD[data]
+    """All runs of ``ORDER`` bytes of one text, packed into integers."""
+    symbols = data.astype(np.uint32)
     packed = np.zeros(max(0, len(symbols) - ORDER + 1), np.uint32)
     for k in range(ORDER):
         packed = (packed << np.uint32(SYMBOL_BITS)) | symbols[k : k + len(packed)]
@@ -114,29 +100,39 @@ def kneser_ney(keys: np.ndarray, counts: np.ndarray) -> list[Level]:
     return levels
 
 
+def is_prose(data: np.ndarray) -> bool:
+    """Whether a text has at most one symbol in ten words, as text written for readers does."""
+    n_words = np.count_nonzero(np.diff(SPACE[data], prepend=True, append=True)) // 2
+    return 10 * np.count_nonzero(_SYMBOLS[data]) <= n_words
+
+
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts per language and n-gram of a task's documents."""
-    held: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
+    """Counts per language and n-gram of a task's prose, and how many documents hold the n-gram."""
+    held: dict[int, list[tuple[np.ndarray, np.ndarray, np.ndarray]]] = {}
 
-    def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-        keys, which = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
-        return keys, np.bincount(which, np.concatenate([n for _, n in parts])).astype(np.int64)
+    def merged(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        found, counts, documents = (np.concatenate(x) for x in zip(*parts, strict=True))
+        keys, which = np.unique(found, return_inverse=True)
+        return keys, np.bincount(which, counts).astype(np.int64), np.bincount(which, documents).astype(np.int64)
 
     for batch in batches:
         model = batch.column("model").to_numpy()
         for first, texts in slices(batch.column("text")):
-            for language in np.unique(model[first : first + len(texts)]).tolist():
-                own = np.flatnonzero(model[first : first + len(texts)] == language)
-                found = np.concatenate([grams(texts.data[texts.bounds[i] : texts.bounds[i + 1]]) for i in own])
-                parts = held.setdefault(language, [])
-                parts.append(np.unique(found, return_counts=True))
-                if len(parts) >= 16:
+            for i in range(len(texts)):
+                data = texts.data[texts.bounds[i] : texts.bounds[i + 1]]
+                if not is_prose(data):
+                    continue
+                keys, counts = np.unique(grams(data), return_counts=True)
+                parts = held.setdefault(int(model[first + i]), [])
+                parts.append((keys, counts, np.ones(len(keys), np.int64)))
+                if len(parts) >= 256:
                     parts[:] = [merged(parts)]
     for language, parts in held.items():
-        keys, counts = merged(parts)
+        keys, counts, documents = merged(parts)
         for at in range(0, len(keys), 1 << 16):
             part = slice(at, at + (1 << 16))
-            yield pa.record_batch({"model": pa.array(np.full(len(keys[part]), language, np.int32)), "gram": pa.array(keys[part].astype(np.int32)), "n": pa.array(counts[part])})
+            columns = {"model": np.full(len(keys[part]), language, np.int32), "gram": keys[part].astype(np.int64), "n": counts[part], "documents": documents[part]}
+            yield pa.record_batch({name: pa.array(values) for name, values in columns.items()})
 
 
 def repetition(texts: Texts) -> dict[str, np.ndarray]:
@@ -182,8 +178,9 @@ def language_models(docs: DataFrame) -> tuple[list[str], dict[int, list[Level]]]
     counts = docs.groupBy("lang").count()
     share = counts.withColumn("share", F.col("count") / F.greatest(F.lit(1), F.lit(docs.count())))
     languages = sorted(r.lang for r in share.where(F.col("lang").isNotNull() & (F.col("share") >= LANGUAGE_SHARE)).collect())
-    counted = map_batches(with_model(docs, languages), _count_grams, "model int, gram int, n long")
-    table = counted.groupBy("model", "gram").agg(F.sum("n").alias("n")).toArrow()
+    counted = map_batches(with_model(docs, languages), _count_grams, "model int, gram long, n long, documents long")
+    n = F.when(F.sum("documents") > 1, F.sum("n")).otherwise(1)  # a text that repeats itself is no evidence for its language
+    table = counted.groupBy("model", "gram").agg(n.alias("n")).toArrow()
     model, gram, n = (table.column(c).to_numpy() for c in ("model", "gram", "n"))
     models = {}
     for number in np.unique(model).tolist():

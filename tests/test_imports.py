@@ -99,3 +99,13 @@ def test_row_numbers_over_many_files(spark, tmp_path):
     numbered = delimited.number_rows_by_file(spark.read.parquet(str(tmp_path / "t")), "part")
     for part, n in ((0, 334), (1, 333), (2, 333)):
         assert sorted(r.row_id for r in numbered.where(F.col("part") == part).collect()) == list(range(1, n + 1))
+
+
+def test_rows_already_apart_by_year_are_written_without_a_shuffle(spark, tmp_path):
+    from arthrolink.sources.tables import write_stage
+
+    rows = spark.range(0, 40, 1, 4).selectExpr("id", "int(id / 20) as year")
+    for gather, files in ((True, 2), (False, 4)):
+        kept = write_stage(rows, str(tmp_path / str(gather)), ["year"], gather=gather)
+        assert len(kept.inputFiles()) == files
+        assert kept.count() == 40

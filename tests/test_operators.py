@@ -151,3 +151,21 @@ def test_spells_of_ordinary_patients_need_one_shuffle(spark):
     chains = ep.cips_summary(ep.chained_spells(ep.spell_summary(ep.spells(clean, False)), by_month=False))
     plan = chains._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_repeated_episodes_are_found_by_the_hash_of_their_codes(spark):
+    """A sentinel date counts as unknown; a code in another place makes another row."""
+    from arthrolink.plans import episodes as ep
+    from arthrolink.sources.tables import EPISODE_SCHEMA
+
+    def episode(**values):
+        day = dt.date(2015, 1, 20)
+        row = {"epikey": 1, "fyear": 201415, "study_id": "a", "procode3": "P", "epistat": 3, "epistart": day, "epiend": day, "admidate": day}
+        return tuple((row | values).get(c) for c in EPISODE_SCHEMA.names)
+
+    rows = [episode(diag_01="M17"), episode(diag_01="M17", opdate_03=dt.date(1800, 1, 1)), episode(diag_02="M17"), episode(diag_01="M17", opdate_03=dt.date(2015, 1, 20))]
+    raw = spark.createDataFrame(rows, EPISODE_SCHEMA)
+    hashed = ep.codes_as_hash(raw)
+    assert not {"diag_01", "opertn_24", "opdate_03"} & set(hashed.columns)
+    assert len({r.codes_hash for r in hashed.collect()}) == 3
+    assert ep.EpisodeModel(raw, None).spells().count() == 3

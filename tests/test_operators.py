@@ -8,6 +8,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from arthrolink.operators import codes
 from arthrolink.operators.codes import normalise_prefixes
 from arthrolink.operators.islands import islands, month_segment
 from arthrolink.operators.joins import broadcast_if_small, nearest_link, range_join
@@ -169,3 +170,40 @@ def test_repeated_episodes_are_found_by_the_hash_of_their_codes(spark):
     assert not {"diag_01", "opertn_24", "opdate_03"} & set(hashed.columns)
     assert len({r.codes_hash for r in hashed.collect()}) == 3
     assert ep.EpisodeModel(raw, None).spells().count() == 3
+
+
+def test_chains_compare_no_whole_rows(spark):
+    """Repeats and invalid episodes change no chain, so the chains are the same without a hash of all columns."""
+    from arthrolink.plans import episodes as ep
+    from arthrolink.sources.tables import EPISODE_SCHEMA
+
+    rows = []
+    for i in range(30):
+        start = dt.date(2015, 1, 20) + dt.timedelta(days=i + i // 3)
+        row = {"epikey": i, "fyear": 201415, "study_id": "ab"[i % 2], "procode3": f"P{i // 8}", "epiorder": 1, "epistat": 3 if i % 7 else 1, "epistart": start,
+               "epiend": start + dt.timedelta(days=i % 3), "admidate": start, "disdate": start + dt.timedelta(days=i % 3), "admimeth": "81" if i % 3 else "11",
+               "admisorc": "51", "disdest": "51", "dismeth": "8", "diag_01": "M17"}
+        copies = [row, row, row | {"diag_01": "M16"}][: 1 + i % 3]
+        rows += [tuple(copy.get(c) for c in EPISODE_SCHEMA.names) for copy in copies]
+    model = ep.EpisodeModel(spark.createDataFrame(rows, EPISODE_SCHEMA), None)
+    chains = model.cips()
+    assert "xxhash64" not in chains._jdf.queryExecution().executedPlan().toString()
+    compared = ep.cips_summary(ep.chained_spells(model.spell_summary(), by_month=False))
+    assert sorted(map(str, chains.collect())) == sorted(map(str, compared.collect()))
+    assert chains.where("n_spells > 1").count() > 0
+
+
+def test_codes_outside_all_groups_are_not_expanded(spark, monkeypatch):
+    """The test of first characters changes no tag, and goes where there are too many prefixes to list."""
+    rows = spark.createDataFrame([(1, " M171", "M1", "Z9"), (2, None, "-", "K40"), (3, "I21", "M17", "")], "id int, a string, b string, c string")
+    groups = spark.createDataFrame([("diag", "f", "knee", "M17"), ("diag", "f", "heart", "I2"), ("proc", "f", "other", "K40")], "kind string, family string, group_name string, code_prefix string")
+
+    def tagged():
+        found = codes.tag_rows(rows, ["id"], groups, {"diag": ["a", "b", "c"]})
+        return sorted((r.id, r.group_name) for r in found.collect()), found._jdf.queryExecution().optimizedPlan().toString()
+
+    tags, plan = tagged()
+    assert tags == [(1, "knee"), (3, "heart"), (3, "knee")]
+    assert "M17" in plan
+    monkeypatch.setattr(codes, "TESTED_PREFIXES", 1)
+    assert tagged()[0] == tags

@@ -177,6 +177,7 @@ def repeated_lines(docs: DataFrame, stages: Stages) -> DataFrame:
     places = distinct.select("id", "place").join(linked, "id", "left").withColumn("component", F.coalesce("component", "id"))
     kept = places.groupBy("component").agg(F.min("place").alias("kept"))
     named = stages.keep("kept", places.join(kept, "component").select("id", "kept"))
+    stages.drop(distinct)
     return lines.select("id", "doc_id", "line").join(named, "id").where(F.struct("doc_id", "line") != F.col("kept")).select("doc_id", "line")
 
 

@@ -71,21 +71,26 @@ def linked_groups(
         largest = stages.keep("largest", largest.where("groups > 1").select("bucket", F.col("largest.component").alias("largest"), "largest.some"))
         return stages.keep("mixed", grouped.join(largest, "bucket"))
 
+    def replaced(old: DataFrame, new: DataFrame) -> DataFrame:
+        stages.drop(old)
+        return new
+
     leaders = stages.keep("leaders", buckets.groupBy("bucket").agg(F.min("id").alias("leader"), F.count("*").alias("n")).where("n > 1").drop("n"))
     members = stages.keep("shared", buckets.join(leaders, "bucket"))
     links = linked(members.where("leader != id").select(*ordered("leader", "id")).distinct())
     found = components(links, stages)
     for turn in range(SAMPLED_PASSES):
-        members = mixed(members, found, turn)
+        members = replaced(members, mixed(members, found, turn))
         links = links.union(linked(members.where("component != largest").select(*ordered("some", "id")).distinct()))
         found = components(links, stages)
 
-    members = mixed(members, found, SAMPLED_PASSES)
+    members = replaced(members, mixed(members, found, SAMPLED_PASSES))
     own = members.groupBy("id").agg(F.collect_list("bucket").alias("own"))  # as many as an item has buckets
-    members = stages.keep("members", members.join(own, "id").join(items, "id"))
+    members = replaced(members, stages.keep("members", members.join(own, "id").join(items, "id")))
     outside = members.where("component != largest").select("bucket", *(F.col(c).alias(f"{c}_x") for c in ("id", "component", "own", "sketch")))
     once = F.array_min(F.array_intersect("own", "own_x")) == F.col("bucket")  # a pair may share several buckets
     new = (F.col("component") != F.col("component_x")) & ((F.col("component") == F.col("largest")) | (F.col("id") < F.col("id_x")))
     across = members.join(outside, "bucket").where(new & likely(F.col("sketch"), F.col("sketch_x")) & once).select(*ordered("id", "id_x"))
     more = stages.keep("links", confirm(across.distinct()))
+    stages.drop(members, leaders)
     return found if more.isEmpty() else components(links.union(more), stages)

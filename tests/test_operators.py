@@ -193,6 +193,29 @@ def test_chains_compare_no_whole_rows(spark):
     assert chains.where("n_spells > 1").count() > 0
 
 
+def test_replacement_rows_are_read_once(spark):
+    """The cohort and the choice of best copies share them; a replacement without a start is in the choice only."""
+    from arthrolink.plans import episodes as ep
+    from arthrolink.sources.tables import EPISODE_SCHEMA
+
+    def episode(**values):
+        row = {"fyear": 201415, "study_id": "a", "procode3": "P", "epistat": 3, "epistart": dt.date(2015, 1, 20)}
+        return tuple((row | values).get(c) for c in EPISODE_SCHEMA.names)
+
+    scans = {}
+
+    def stage(name, df):
+        scans[name] = df._jdf.queryExecution().optimizedPlan().toString().count("provspnops")  # read by no step, so only scans name it
+        return df.localCheckpoint()
+
+    rows = [episode(epikey=1, opertn_01="W371"), episode(epikey=2, opertn_01="W371", epistart=None), episode(epikey=3)]
+    groups = spark.createDataFrame([("procedure", "hip_primary", "W37")], "family string, group_name string, code_prefix string")
+    model = ep.EpisodeModel(spark.createDataFrame(rows, EPISODE_SCHEMA), groups, stage)
+    assert [r.epikey for r in model.cohort().collect()] == [1]
+    assert sorted(r.epikey for r in model.best_replacements().collect()) == [1, 2]
+    assert scans["replacement_rows"] == scans["best_replacements"] == 1
+
+
 def test_codes_outside_all_groups_are_not_expanded(spark, monkeypatch):
     """The test of first characters changes no tag, and goes where there are too many prefixes to list."""
     rows = spark.createDataFrame([(1, " M171", "M1", "Z9"), (2, None, "-", "K40"), (3, "I21", "M17", "")], "id int, a string, b string, c string")
